@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.plans import normalise, reports
+from campuslake.plans import normalise, reports, star
 from campuslake.session import configure
 from campuslake.sources.feeds import Feeds
 
@@ -101,3 +101,61 @@ def daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
     return reports.users_per_group(n.users, n.groups)
+
+
+# Star schema
+
+def _star(spark: SparkSession, data_dir: str) -> star.Star:
+    return star.Star(_normalised(spark, data_dir))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_date
+
+
+def dim_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_group
+
+
+def dim_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_subject
+
+
+def dim_auditorium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_auditorium
+
+
+def dim_lesson_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_lesson_time
+
+
+def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).dim_user
+
+
+def fact_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).fact_lessons
+
+
+def bridge_group_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).bridge_group_lesson
+
+
+def fact_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).fact_user_actions
+
+
+def agg_weekly_group_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).agg_weekly_group_metrics()
+
+
+def agg_weekly_group_metrics_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).agg_weekly_group_metrics(corrected=True)
+
+
+def agg_monthly_subject_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).agg_monthly_subject_metrics()
+
+
+def agg_monthly_subject_metrics_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _star(spark, data_dir).agg_monthly_subject_metrics(corrected=True)

@@ -71,7 +71,7 @@ def padded_name(d: str | Column, pattern: str) -> Column:
 
 
 def elapsed_micros(lo: str | Column, hi: str | Column) -> Column:
-    return F.timestampdiff("MICROSECOND", col(lo), col(hi))
+    return F.timestamp_diff("MICROSECOND", col(lo), col(hi))
 
 
 def rounded_minutes(lo: str | Column, hi: str | Column) -> Column:
