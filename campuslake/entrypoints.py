@@ -8,10 +8,12 @@ default parameters; call the functions in `campuslake.plans` directly for others
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campuslake.plans import normalise, reports, star
-from campuslake.session import configure
+from campuslake.plans import jobs, normalise, reports, star, validation
+from campuslake.session import configure, work_dir
 from campuslake.sources.feeds import Feeds
+from campuslake.sources.tables import TableStore
 
 
 def _normalised(spark: SparkSession, data_dir: str) -> normalise.Normalised:
@@ -159,3 +161,57 @@ def agg_monthly_subject_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def agg_monthly_subject_metrics_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, data_dir).agg_monthly_subject_metrics(corrected=True)
+
+
+# Validation and deletes
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_not_null(_normalised(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_unique(_normalised(spark, data_dir))
+
+
+def check_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_predicate(_normalised(spark, data_dir))
+
+
+def check_enum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_enum(_normalised(spark, data_dir))
+
+
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return validation.check_types(Feeds(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_foreign_key(_normalised(spark, data_dir))
+
+
+def feed_duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return validation.feed_duplicate_summary(Feeds(spark, data_dir))
+
+
+def _ids(spark: SparkSession, values: list[int], name: str) -> DataFrame:
+    return spark.createDataFrame([(v,) for v in values], f"{name} bigint")
+
+
+def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the subject with id 1, the group with id 1 and the user with id 1."""
+    n = _normalised(spark, data_dir)
+    store = TableStore(spark, work_dir(spark, "delete_cascade"))
+    first_subject = n.subjects.where(F.col("id") == 1).select("name")
+    return jobs.run_delete_cascade(n, store, first_subject, _ids(spark, [1], "group_id"), _ids(spark, [1], "user_id"))
+
+
+def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the group with id 1, the room with id 1 and slot 7."""
+    n = _normalised(spark, data_dir)
+    store = TableStore(spark, work_dir(spark, "delete_set_null"))
+    return jobs.run_delete_set_null(
+        n, store, _ids(spark, [1], "group_id"), _ids(spark, [1], "auditorium_id"),
+        spark.createDataFrame([(7,)], "lesson_number int"),
+    )
