@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import jobs, normalise, reports, star, validation
+from campuslake.plans import engagement, history, jobs, normalise, reports, star, timetable, validation
 from campuslake.session import configure, work_dir
 from campuslake.sources.feeds import Feeds
 from campuslake.sources.tables import TableStore
@@ -215,3 +215,113 @@ def delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
         n, store, _ids(spark, [1], "group_id"), _ids(spark, [1], "auditorium_id"),
         spark.createDataFrame([(7,)], "lesson_number int"),
     )
+
+
+# Type-2 history
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return history.apply_group_changes(s.dim_user, s.dim_group, s.norm.feeds.group_changes)
+
+
+def apply_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _history(spark, data_dir)
+
+
+def dim_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.dim_user_as_of(_history(spark, data_dir))
+
+
+def check_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.check_scd2_history(_history(spark, data_dir))
+
+
+def actions_by_historical_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    hist = history.apply_group_changes(s.dim_user, s.dim_group, s.norm.feeds.group_changes)
+    return history.actions_by_historical_group(s.norm.user_actions, hist)
+
+
+# Engagement
+
+def rolling_mau(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.rolling_mau(_normalised(spark, data_dir).user_actions)
+
+
+def stickiness_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.stickiness_ratio(engagement.rolling_mau(_normalised(spark, data_dir).user_actions))
+
+
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    return engagement.weekly_retention_cohorts(n.users, n.user_actions)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.user_sessions(_normalised(spark, data_dir).user_actions)
+
+
+def command_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.command_transitions(_normalised(spark, data_dir).user_actions)
+
+
+def command_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.command_response_latency(_normalised(spark, data_dir).user_actions)
+
+
+def hourly_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.hourly_activity_heatmap(_normalised(spark, data_dir).user_actions)
+
+
+def top_commands_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    return engagement.top_commands_per_group(n.user_actions, n.users)
+
+
+def activation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    return engagement.activation_rate(n.users, n.user_actions)
+
+
+def error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.error_rate_daily(_normalised(spark, data_dir).user_actions)
+
+
+def requested_date_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.requested_date_lookahead(_normalised(spark, data_dir).user_actions)
+
+
+# Timetable
+
+def room_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timetable.room_double_bookings(_normalised(spark, data_dir).lessons)
+
+
+def group_timetable_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    return timetable.group_timetable_clashes(n.group_lesson, n.lessons)
+
+
+def room_utilisation_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    return timetable.room_utilisation_weekly(n.auditoriums, n.lessons)
+
+
+def free_room_counts_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return timetable.free_room_counts_by_slot(s.norm.auditoriums, s.norm.lessons, s.dim_lesson_time)
+
+
+def room_capacity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return timetable.room_capacity_shortfall(s.fact_lessons, s.dim_auditorium)
+
+
+def lecture_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    return timetable.lecture_streams(n.groups, n.group_lesson)
+
+
+def group_subject_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return timetable.group_subject_hours(s.norm.group_lesson, s.norm.lessons, s.dim_lesson_time)
