@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import engagement, history, jobs, normalise, reports, star, timetable, validation
+from campuslake.plans import approx, engagement, history, jobs, normalise, reports, star, timetable, validation
 from campuslake.session import configure, work_dir
 from campuslake.sources.feeds import Feeds
 from campuslake.sources.tables import TableStore
@@ -325,3 +325,22 @@ def lecture_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_subject_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     return timetable.group_subject_hours(s.norm.group_lesson, s.norm.lessons, s.dim_lesson_time)
+
+
+# Approximate metrics
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(_normalised(spark, data_dir).user_actions)
+
+
+def approx_command_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_command_users(_normalised(spark, data_dir).user_actions)
+
+
+def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_latency_quantiles(_normalised(spark, data_dir).user_actions)
+
+
+def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return approx.approx_heavy_users(Feeds(spark, data_dir).actions)
