@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.plans import approx, engagement, history, jobs, normalise, reports, star, timetable, validation
+from campuslake.functions.dates import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from campuslake.session import configure, work_dir
 from campuslake.sources.feeds import Feeds
 from campuslake.sources.tables import TableStore
@@ -344,3 +345,30 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return approx.approx_heavy_users(Feeds(spark, data_dir).actions)
+
+
+# Writing jobs
+
+def ingest_normalised_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    store = TableStore(spark, work_dir(spark, "ingest_normalised_tables"))
+    counts, _ok = jobs.ingest_normalised_tables(Feeds(spark, data_dir), store, DEFAULT_LOAD_TS)
+    return counts
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    feeds = Feeds(spark, data_dir)
+    store = TableStore(spark, work_dir(spark, "build_star_schema"))
+    jobs.ingest_normalised_tables(feeds, store, DEFAULT_LOAD_TS)
+    norm = jobs.normalised_from_store(feeds, store, DEFAULT_LOAD_TS)
+    return jobs.build_star_schema(norm, store, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+
+
+def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    feeds = Feeds(spark, data_dir)
+    store = TableStore(spark, work_dir(spark, "report_pack"))
+    jobs.ingest_normalised_tables(feeds, store, DEFAULT_LOAD_TS)
+    norm = jobs.normalised_from_store(feeds, store, DEFAULT_LOAD_TS)
+    return jobs.report_pack(norm, store, DEFAULT_AS_OF)

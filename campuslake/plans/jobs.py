@@ -47,3 +47,179 @@ def run_delete_set_null(
     for name, df in tables.items():
         store.write(name, df)
     return store.read("set_null_changes")
+
+
+def ingest_normalised_tables(feeds, store: TableStore, load_ts: dt.datetime) -> tuple[DataFrame, bool]:
+    """Load the eight normalised tables and a quarantine of rule breaches.
+
+    Feed types are validated first; the tables are written whatever the breaches, and
+    the quarantine table lists them with rule and table names. Ids follow total orders,
+    so a rerun on the same feeds writes identical tables. Returns the row counts of the
+    written tables and whether the quarantine is empty.
+    """
+    norm = Normalised(feeds, load_ts)
+    quarantine = validation.quarantine(feeds, norm)
+    for name in TABLE_ORDER:
+        store.write(name, norm.table(name))
+    store.write("quarantine", quarantine)
+    ok = store.read("quarantine").limit(1).count() == 0
+    if not ok:
+        log.warning("load finished with rule breaches; see the quarantine table under %s", store.root)
+    return _counts({name: store.read(name) for name in TABLE_ORDER}), ok
+
+
+def normalised_from_store(feeds, store: TableStore, load_ts: dt.datetime) -> Normalised:
+    return Normalised.from_tables(feeds, {name: store.read(name) for name in TABLE_ORDER}, load_ts)
+
+
+STAR_ORDER = [
+    "dim_date", "dim_group", "dim_subject", "dim_auditorium", "dim_lesson_time", "dim_user",
+    "fact_lessons", "bridge_group_lesson", "fact_user_actions", "agg_weekly_group_metrics", "agg_monthly_subject_metrics",
+]
+
+
+def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_ts: dt.datetime, corrected: bool = False) -> DataFrame:
+    """Write the eleven star tables, dimensions first, each read back by its dependants.
+
+    Facts whose keys miss a dimension are written to `star_orphans` rather than dropped
+    silently. Dimensions are only extended with members not yet stored, and facts and
+    rollups are rewritten whole, so a rerun adds no duplicates.
+    """
+    from campuslake.plans.star import Star
+
+    star = Star(norm, as_of=as_of, load_ts=load_ts)
+    dims = {
+        "dim_date": star.dim_date, "dim_group": star.dim_group, "dim_subject": star.dim_subject,
+        "dim_auditorium": star.dim_auditorium, "dim_lesson_time": star.dim_lesson_time,
+    }
+    source_ids = {"dim_group": "group_id", "dim_subject": "subject_id", "dim_auditorium": "auditorium_id", "dim_lesson_time": "lesson_number", "dim_date": "date_key"}
+    for name, df in dims.items():
+        _write_dimension(store, name, df, source_ids[name])
+    for name in dims:
+        setattr(star, name, store.read(name))
+    _write_dimension(store, "dim_user", star.dim_user, "user_id")
+    star.dim_user = store.read("dim_user")
+
+    store.write("fact_lessons_by_source", star.fact_lessons_by_source)
+    star.fact_lessons_by_source = store.read("fact_lessons_by_source")
+    store.write("fact_lessons", star.fact_lessons)
+    store.write("bridge_group_lesson", star.bridge_group_lesson)
+    store.write("fact_user_actions", star.fact_user_actions)
+    star.fact_lessons = store.read("fact_lessons")
+    star.bridge_group_lesson = store.read("bridge_group_lesson")
+    star.fact_user_actions = store.read("fact_user_actions")
+    store.write("agg_weekly_group_metrics", star.agg_weekly_group_metrics(corrected))
+    store.write("agg_monthly_subject_metrics", star.agg_monthly_subject_metrics(corrected))
+    store.write("star_orphans", star_orphans(store))
+    return _counts({name: store.read(name) for name in STAR_ORDER})
+
+
+def _write_dimension(store: TableStore, name: str, df: DataFrame, source_id: str) -> None:
+    """Write a dimension, keeping stored members and their keys and adding only new ones."""
+    if not store.has(name):
+        store.write(name, df)
+        return
+    from campuslake.operators.keys import insert_if_absent
+
+    key = [c for c in df.columns if c.endswith("_key")][0]
+    grown = insert_if_absent(store.read(name), df.drop(key), [source_id], [source_id], key)
+    store.write(name, grown)
+
+
+def star_orphans(store: TableStore) -> DataFrame:
+    """Fact rows whose keys are missing from their dimensions."""
+    from campuslake.operators.quality import orphans, union_all
+
+    fl, fua = store.read("fact_lessons"), store.read("fact_user_actions")
+    return union_all([
+        orphans(fl, "fact_lessons", "date_key", store.read("dim_date"), "date_key", "lesson_key"),
+        orphans(fl, "fact_lessons", "subject_key", store.read("dim_subject"), "subject_key", "lesson_key"),
+        orphans(fl, "fact_lessons", "auditorium_key", store.read("dim_auditorium"), "auditorium_key", "lesson_key"),
+        orphans(fl, "fact_lessons", "lesson_time_key", store.read("dim_lesson_time"), "lesson_time_key", "lesson_key"),
+        orphans(fua, "fact_user_actions", "date_key", store.read("dim_date"), "date_key", "action_key"),
+        orphans(fua, "fact_user_actions", "user_key", store.read("dim_user"), "user_key", "action_key"),
+        orphans(fua, "fact_user_actions", "group_key", store.read("dim_group"), "group_key", "action_key"),
+    ])
+
+
+REPORTS = [
+    "dau", "wau", "mau", "top_active_users", "command_popularity", "command_usage_by_hour",
+    "group_weekly_load", "free_auditoriums", "daily_registrations", "users_per_group",
+]
+
+
+def report_pack(norm: Normalised, store: TableStore, as_of: dt.date) -> DataFrame:
+    """Run the ten reports for one as_of and write each; return their row counts."""
+    from campuslake.plans import reports as r
+
+    results = {
+        "dau": r.dau(norm.user_actions, as_of),
+        "wau": r.wau(norm.user_actions, as_of),
+        "mau": r.mau(norm.user_actions, as_of),
+        "top_active_users": r.top_active_users(norm.user_actions, norm.users, norm.groups, as_of),
+        "command_popularity": r.command_popularity(norm.user_actions, as_of),
+        "command_usage_by_hour": r.command_usage_by_hour(norm.user_actions, as_of),
+        "group_weekly_load": r.group_weekly_load(norm.groups, norm.group_lesson, norm.lessons, as_of),
+        "free_auditoriums": r.free_auditoriums(norm.auditoriums, norm.lessons, as_of),
+        "daily_registrations": r.daily_registrations(norm.users, as_of),
+        "users_per_group": r.users_per_group(norm.users, norm.groups),
+    }
+    for name in REPORTS:
+        store.write(name, results[name])
+    counts = table_row_counts({name: store.read(name) for name in REPORTS})
+    return counts.select(F.col("table_name").alias("report_name"), "row_count")
+
+
+def incremental_action_load(store: TableStore, batch_actions: DataFrame, users: DataFrame, batch_name: str) -> DataFrame:
+    """Append a batch of feed actions to the stored action table.
+
+    Batch rows are resolved and deduplicated like the full load; keys already stored are
+    skipped, and new rows are numbered after the stored maximum in load order. The batch
+    is written as one named part: a rerun of an unfinished batch rewrites that part, and
+    a rerun of a committed batch finds every key present and adds nothing.
+    """
+    from campuslake.operators.keys import assign_ids
+    from campuslake.plans.normalise import load_user_actions
+
+    stored = store.read_parts("user_actions")
+    done = set(store.committed_parts("user_actions"))
+    if batch_name in done:
+        return stored
+    fresh = load_user_actions(batch_actions, users).drop("id")
+    key = ["user_id", "action_type", "timestamp"]
+    if stored is not None:
+        present = stored.select(*key)
+        fresh = fresh.alias("f").join(
+            present.alias("p"), [F.col(f"f.{k}").eqNullSafe(F.col(f"p.{k}")) for k in key], "left_anti"
+        )
+        start = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] + 1
+    else:
+        start = 1
+    numbered = assign_ids(fresh, key, start=start).select("id", "user_id", "action_type", "command_name", "timestamp", "metadata")
+    store.write_part("user_actions", batch_name, numbered)
+    return store.read_parts("user_actions")
+
+
+# How each dimension recognises a member it already holds, its key and its source id.
+DIMENSION_MEMBERS = {
+    "subject": ("subject_name", "subject_key", "subject_id"),
+    "auditorium": ("auditorium_id", "auditorium_key", "auditorium_id"),
+    "group": ("group_id", "group_key", "group_id"),
+}
+
+
+def refresh_dimensions(existing: dict[str, DataFrame], incoming: dict[str, DataFrame]) -> DataFrame:
+    """Grow each dimension with members not yet present, keeping existing keys.
+
+    New members are keyed after the current maximum in ascending source id. Returns
+    one row per member afterwards: dimension, member_key, source_id.
+    """
+    from campuslake.operators.keys import insert_if_absent
+    from campuslake.operators.quality import union_all
+
+    out = []
+    for dim, (match, key, source) in DIMENSION_MEMBERS.items():
+        fresh = incoming[dim].drop(key).join(existing[dim].select(match), match, "left_anti")
+        grown = insert_if_absent(existing[dim], fresh, [source], [source], key)
+        out.append(grown.select(F.lit(dim).alias("dimension"), F.col(key).alias("member_key"), F.col(source).cast("long").alias("source_id")))
+    return union_all(out)
