@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import approx, engagement, history, jobs, normalise, reports, star, timetable, validation
+from campuslake.plans import approx, engagement, history, jobs, models, normalise, reports, star, timetable, validation
 from campuslake.functions.dates import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from campuslake.session import configure, work_dir
 from campuslake.sources.feeds import Feeds
@@ -372,3 +372,18 @@ def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.ingest_normalised_tables(feeds, store, DEFAULT_LOAD_TS)
     norm = jobs.normalised_from_store(feeds, store, DEFAULT_LOAD_TS)
     return jobs.report_pack(norm, store, DEFAULT_AS_OF)
+
+
+# Models
+
+def user_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.user_churn_model(_normalised(spark, data_dir).user_actions)
+
+
+def user_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.user_activity_segments(_normalised(spark, data_dir).user_actions)
+
+
+def daily_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return models.daily_activity_anomalies(Feeds(spark, data_dir).actions)

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-FEEDS = ["lesson_time_feed", "auditorium_feed", "user_feed", "lesson_feed", "action_feed", "group_change_feed"]
+FEEDS = ["lesson_time_feed", "auditorium_feed", "user_feed", "lesson_feed", "action_feed", "group_change_feed", "customer", "events"]
 
 
 def data_root() -> str:
