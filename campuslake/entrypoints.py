@@ -63,28 +63,28 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports
 
 def dau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dau(_normalised(spark, data_dir).user_actions)
+    return reports.dau(_normalised(spark, data_dir).actions)
 
 
 def wau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.wau(_normalised(spark, data_dir).user_actions)
+    return reports.wau(_normalised(spark, data_dir).actions)
 
 
 def mau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mau(_normalised(spark, data_dir).user_actions)
+    return reports.mau(_normalised(spark, data_dir).actions)
 
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return reports.top_active_users(n.user_actions, n.users, n.groups)
+    return reports.top_active_users(n.actions, n.users, n.groups)
 
 
 def command_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.command_popularity(_normalised(spark, data_dir).user_actions)
+    return reports.command_popularity(_normalised(spark, data_dir).actions)
 
 
 def command_usage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.command_usage_by_hour(_normalised(spark, data_dir).user_actions)
+    return reports.command_usage_by_hour(_normalised(spark, data_dir).actions)
 
 
 def group_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,26 +240,26 @@ def check_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def actions_by_historical_group(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     hist = history.apply_group_changes(s.dim_user, s.dim_group, s.norm.feeds.group_changes)
-    return history.actions_by_historical_group(s.norm.user_actions, hist)
+    return history.actions_by_historical_group(s.norm.actions, hist)
 
 
 # Engagement
 
 def rolling_mau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.rolling_mau(_normalised(spark, data_dir).user_actions)
+    return engagement.rolling_mau(_normalised(spark, data_dir).actions)
 
 
 def stickiness_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.stickiness_ratio(engagement.rolling_mau(_normalised(spark, data_dir).user_actions))
+    return engagement.stickiness_ratio(engagement.rolling_mau(_normalised(spark, data_dir).actions))
 
 
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return engagement.weekly_retention_cohorts(n.users, n.user_actions)
+    return engagement.weekly_retention_cohorts(n.users, n.actions)
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.user_sessions(_normalised(spark, data_dir).user_actions)
+    return engagement.user_sessions(_normalised(spark, data_dir).actions)
 
 
 def command_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,29 +267,29 @@ def command_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def command_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.command_response_latency(_normalised(spark, data_dir).user_actions)
+    return engagement.command_response_latency(_normalised(spark, data_dir).actions)
 
 
 def hourly_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.hourly_activity_heatmap(_normalised(spark, data_dir).user_actions)
+    return engagement.hourly_activity_heatmap(_normalised(spark, data_dir).actions)
 
 
 def top_commands_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return engagement.top_commands_per_group(n.user_actions, n.users)
+    return engagement.top_commands_per_group(n.actions, n.users)
 
 
 def activation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return engagement.activation_rate(n.users, n.user_actions)
+    return engagement.activation_rate(n.users, n.actions)
 
 
 def error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.error_rate_daily(_normalised(spark, data_dir).user_actions)
+    return engagement.error_rate_daily(_normalised(spark, data_dir).actions)
 
 
 def requested_date_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.requested_date_lookahead(_normalised(spark, data_dir).user_actions)
+    return engagement.requested_date_lookahead(_normalised(spark, data_dir).actions)
 
 
 # Timetable
@@ -331,15 +331,15 @@ def group_subject_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate metrics
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_daily_active_users(_normalised(spark, data_dir).user_actions)
+    return approx.approx_daily_active_users(_normalised(spark, data_dir).actions)
 
 
 def approx_command_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_command_users(_normalised(spark, data_dir).user_actions)
+    return approx.approx_command_users(_normalised(spark, data_dir).actions)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_latency_quantiles(_normalised(spark, data_dir).user_actions)
+    return approx.approx_latency_quantiles(_normalised(spark, data_dir).actions)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,11 +377,11 @@ def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models
 
 def user_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.user_churn_model(_normalised(spark, data_dir).user_actions)
+    return models.user_churn_model(_normalised(spark, data_dir).actions)
 
 
 def user_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.user_activity_segments(_normalised(spark, data_dir).user_actions)
+    return models.user_activity_segments(_normalised(spark, data_dir).actions)
 
 
 def daily_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,12 +106,22 @@ def load_group_lesson(resolved: DataFrame, groups: DataFrame, lessons: DataFrame
     return fed.join(les, cond).select(F.col("f.group_id").alias("group_id"), F.col("l.id").alias("lesson_id")).distinct()
 
 
-def load_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
-    """Actions of known accounts, one per (user, type, instant); smallest command wins."""
+def dedup_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
+    """Actions of known accounts, one per (user, type, instant); smallest command wins.
+
+    The rows of load_user_actions without their id. Reports that need no id read
+    these: a filter on the timestamp then passes through the deduplicating aggregate
+    (it is a grouping key) down to the feed scan.
+    """
     rows = action_feed.join(users.select("tg_id", F.col("id").alias("user_id")), "tg_id").select(
         "user_id", "action_type", "command_name", "timestamp", "metadata"
     )
-    first = first_per_key(rows, ["user_id", "action_type", "timestamp"], ["command_name", "metadata"])
+    return first_per_key(rows, ["user_id", "action_type", "timestamp"], ["command_name", "metadata"])
+
+
+def load_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
+    """Deduplicated actions numbered by (user, type, instant)."""
+    first = dedup_user_actions(action_feed, users)
     return assign_ids(first, ["user_id", "action_type", "timestamp"]).select(
         "id", "user_id", "action_type", "command_name", "timestamp", "metadata"
     )
@@ -158,7 +168,16 @@ class Normalised:
 
     @cached_property
     def user_actions(self) -> DataFrame:
-        return load_user_actions(self.feeds.actions, self.users)
+        return assign_ids(self.actions, ["user_id", "action_type", "timestamp"]).select(
+            "id", "user_id", "action_type", "command_name", "timestamp", "metadata"
+        )
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        """The rows of user_actions without ids, for jobs that do not need them."""
+        if "user_actions" in self.__dict__:
+            return self.__dict__["user_actions"].drop("id")
+        return dedup_user_actions(self.feeds.actions, self.users)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
