@@ -63,28 +63,28 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports
 
 def dau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dau(_normalised(spark, data_dir).actions)
+    return reports.dau(_normalised(spark, data_dir).account_actions)
 
 
 def wau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.wau(_normalised(spark, data_dir).actions)
+    return reports.wau(_normalised(spark, data_dir).account_actions)
 
 
 def mau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mau(_normalised(spark, data_dir).actions)
+    return reports.mau(_normalised(spark, data_dir).account_actions)
 
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return reports.top_active_users(n.actions, n.users, n.groups)
+    return reports.top_active_users(n.account_actions, n.accounts)
 
 
 def command_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.command_popularity(_normalised(spark, data_dir).actions)
+    return reports.command_popularity(_normalised(spark, data_dir).account_actions)
 
 
 def command_usage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.command_usage_by_hour(_normalised(spark, data_dir).actions)
+    return reports.command_usage_by_hour(_normalised(spark, data_dir).account_actions)
 
 
 def group_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +98,11 @@ def free_auditoriums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_registrations(_normalised(spark, data_dir).users)
+    return reports.daily_registrations(_normalised(spark, data_dir).accounts)
 
 
 def users_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    n = _normalised(spark, data_dir)
-    return reports.users_per_group(n.users, n.groups)
+    return reports.users_per_group(_normalised(spark, data_dir).accounts)
 
 
 # Star schema
@@ -246,16 +245,16 @@ def actions_by_historical_group(spark: SparkSession, data_dir: str) -> DataFrame
 # Engagement
 
 def rolling_mau(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.rolling_mau(_normalised(spark, data_dir).actions)
+    return engagement.rolling_mau(_normalised(spark, data_dir).account_actions)
 
 
 def stickiness_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.stickiness_ratio(engagement.rolling_mau(_normalised(spark, data_dir).actions))
+    return engagement.stickiness_ratio(engagement.rolling_mau(_normalised(spark, data_dir).account_actions))
 
 
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return engagement.weekly_retention_cohorts(n.users, n.actions)
+    return engagement.weekly_retention_cohorts(n.accounts, n.account_actions)
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,33 +262,34 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def command_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.command_transitions(_normalised(spark, data_dir).user_actions)
+    return engagement.command_transitions(_normalised(spark, data_dir).account_actions)
 
 
 def command_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.command_response_latency(_normalised(spark, data_dir).actions)
+    return engagement.command_response_latency(_normalised(spark, data_dir).account_actions)
 
 
 def hourly_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.hourly_activity_heatmap(_normalised(spark, data_dir).actions)
+    return engagement.hourly_activity_heatmap(_normalised(spark, data_dir).account_actions)
 
 
 def top_commands_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return engagement.top_commands_per_group(n.actions, n.users)
+    members = n.accounts.join(n.groups.select(F.col("name").alias("group_name"), F.col("id").alias("group_id")), "group_name")
+    return engagement.top_commands_per_group(n.account_actions, members)
 
 
 def activation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return engagement.activation_rate(n.users, n.actions)
+    return engagement.activation_rate(n.accounts, n.account_actions)
 
 
 def error_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.error_rate_daily(_normalised(spark, data_dir).actions)
+    return engagement.error_rate_daily(_normalised(spark, data_dir).account_actions)
 
 
 def requested_date_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.requested_date_lookahead(_normalised(spark, data_dir).actions)
+    return engagement.requested_date_lookahead(_normalised(spark, data_dir).account_actions)
 
 
 # Timetable
@@ -331,15 +331,15 @@ def group_subject_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate metrics
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_daily_active_users(_normalised(spark, data_dir).actions)
+    return approx.approx_daily_active_users(_normalised(spark, data_dir).account_actions)
 
 
 def approx_command_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_command_users(_normalised(spark, data_dir).actions)
+    return approx.approx_command_users(_normalised(spark, data_dir).account_actions)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_latency_quantiles(_normalised(spark, data_dir).actions)
+    return approx.approx_latency_quantiles(_normalised(spark, data_dir).account_actions)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:

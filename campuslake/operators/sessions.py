@@ -48,9 +48,12 @@ def gap_sessions(
     ).drop("_session")
 
 
-def next_event_pairs(events: DataFrame, key: str, ts: str, tiebreak: str, value: str, within_seconds: int) -> DataFrame:
+def next_event_pairs(
+    events: DataFrame, key: str, ts: str, tiebreak: str | None, value: str, within_seconds: int
+) -> DataFrame:
     """(key, from_value, to_value) for each event and the key's next event, when the next
-    one follows within within_seconds. Events are ordered by (ts, tiebreak).
+    one follows within within_seconds. Events are ordered by (ts, tiebreak); pass
+    tiebreak=None when (key, ts) is already unique.
 
     Because a partner lies at most within_seconds later, it is in the same hour slice
     or the next one when within_seconds <= 3600: pairs inside a slice come from `lead`,
@@ -59,8 +62,9 @@ def next_event_pairs(events: DataFrame, key: str, ts: str, tiebreak: str, value:
     if within_seconds > 3600:
         raise ValueError("within_seconds must be at most one hour")
     limit_us = within_seconds * 1_000_000
-    ev = events.select(key, ts, tiebreak, value).withColumn(_SLICE, _slice_of(ts))
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(ts, tiebreak)
+    ties = [tiebreak] if tiebreak else []
+    ev = events.select(key, ts, *ties, value).withColumn(_SLICE, _slice_of(ts))
+    in_slice = Window.partitionBy(key, _SLICE).orderBy(ts, *ties)
     inner = (
         ev.withColumn("_to", F.lead(value).over(in_slice))
         .withColumn("_to_ts", F.lead(ts).over(in_slice))
@@ -68,7 +72,7 @@ def next_event_pairs(events: DataFrame, key: str, ts: str, tiebreak: str, value:
         .where(F.timestamp_diff("MICROSECOND", F.col(ts), F.col("_to_ts")) <= limit_us)
         .select(key, F.col(value).alias("from_value"), F.col("_to").alias("to_value"))
     )
-    order = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"), F.col(value).alias("v"))
+    order = F.struct(F.col(ts).alias("t"), *[F.col(c).alias("k") for c in ties], F.col(value).alias("v"))
     ends = ev.groupBy(key, _SLICE).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     cur = ends.select(key, F.col(_SLICE).alias("_s"), F.col("_last.t").alias("_lt"), F.col("_last.v").alias("from_value"))
     nxt = ends.select(

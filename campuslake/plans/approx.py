@@ -1,8 +1,14 @@
 """Approximate variants of the usage metrics for very large logs.
 
-Distinct counts use HyperLogLog++ (approx_count_distinct), quantiles the Greenwald-Khanna
-sketch (percentile_approx); both merge partial states map-side, so memory per group is
-fixed however many rows it has. Heavy users come from mergeable frequency summaries.
+Distinct counts use the HyperLogLog sketch of hll_sketch_agg, quantiles the
+Greenwald-Khanna sketch (percentile_approx); both merge partial states map-side, so
+memory per group is fixed however many rows it has. Heavy users come from mergeable
+frequency summaries.
+
+The HyperLogLog sketch keeps the hashed values themselves while a group has few of them
+(it switches to registers only past a few hundred), so small groups are counted
+exactly; with 2^DISTINCT_LG_K registers the relative standard error of large groups is
+about 1.04 / sqrt(2^DISTINCT_LG_K), 0.8% for 14, in 2^DISTINCT_LG_K / 2 bytes per group.
 """
 
 from __future__ import annotations
@@ -13,25 +19,30 @@ from pyspark.sql import functions as F
 from campuslake.operators.sketches import heavy_hitters
 from campuslake.plans.engagement import latencies
 
-# Relative standard error asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the number of registers of the distinct-count sketch.
+DISTINCT_LG_K = 14
+
+
+def approx_distinct(col: str):
+    """Estimated number of distinct non-null values of col, from a mergeable sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, DISTINCT_LG_K))
 # Rank accuracy of the quantile sketch: errors stay within 1 / QUANTILE_ACCURACY of n.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_daily_active_users(user_actions: DataFrame) -> DataFrame:
+def approx_daily_active_users(user_actions: DataFrame, user: str = "tg_id") -> DataFrame:
     return (
         user_actions.where(F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("date"))
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("dau_approx"))
+        .agg(approx_distinct(user).alias("dau_approx"))
     )
 
 
-def approx_command_users(user_actions: DataFrame) -> DataFrame:
+def approx_command_users(user_actions: DataFrame, user: str = "tg_id") -> DataFrame:
     return (
         user_actions.where(F.col("action_type") == "COMMAND")
         .groupBy("command_name")
-        .agg(F.count(F.lit(1)).alias("uses"), F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users_approx"))
+        .agg(F.count(F.lit(1)).alias("uses"), approx_distinct(user).alias("users_approx"))
     )
 
 

@@ -153,16 +153,16 @@ def report_pack(norm: Normalised, store: TableStore, as_of: dt.date) -> DataFram
     from campuslake.plans import reports as r
 
     results = {
-        "dau": r.dau(norm.user_actions, as_of),
-        "wau": r.wau(norm.user_actions, as_of),
-        "mau": r.mau(norm.user_actions, as_of),
-        "top_active_users": r.top_active_users(norm.user_actions, norm.users, norm.groups, as_of),
-        "command_popularity": r.command_popularity(norm.user_actions, as_of),
-        "command_usage_by_hour": r.command_usage_by_hour(norm.user_actions, as_of),
+        "dau": r.dau(norm.account_actions, as_of),
+        "wau": r.wau(norm.account_actions, as_of),
+        "mau": r.mau(norm.account_actions, as_of),
+        "top_active_users": r.top_active_users(norm.account_actions, norm.accounts, as_of),
+        "command_popularity": r.command_popularity(norm.account_actions, as_of),
+        "command_usage_by_hour": r.command_usage_by_hour(norm.account_actions, as_of),
         "group_weekly_load": r.group_weekly_load(norm.groups, norm.group_lesson, norm.lessons, as_of),
         "free_auditoriums": r.free_auditoriums(norm.auditoriums, norm.lessons, as_of),
-        "daily_registrations": r.daily_registrations(norm.users, as_of),
-        "users_per_group": r.users_per_group(norm.users, norm.groups),
+        "daily_registrations": r.daily_registrations(norm.accounts, as_of),
+        "users_per_group": r.users_per_group(norm.accounts),
     }
     for name in REPORTS:
         store.write(name, results[name])

@@ -47,22 +47,41 @@ def load_groups(user_feed: DataFrame) -> DataFrame:
     return assign_ids(names, ["name"]).select("id", "name")
 
 
-def load_users(user_feed: DataFrame, groups: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """One user per account: an unknown admin flag first, then admins, then the rest."""
+def load_accounts(user_feed: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """One row per account (tg_id) with the attributes load_users keeps, before numbering.
+
+    Among an account's rows the kept one has an unknown admin flag first, then admins,
+    then the rest; then the smallest group name (empty names count as none, so they
+    sort like NULL, last) and the earliest registration. Ordering by group name is the
+    same as ordering by group id, since groups are numbered by name. Reports that only
+    count or label users read this table and need no user ids.
+    """
     admin_rank = (
         F.when(F.col("is_admin").isNull(), 0).when(F.col("is_admin"), 1).otherwise(2)
     )
-    rows = (
-        user_feed.where(F.col("tg_id").isNotNull())
-        .join(groups.select(F.col("name").alias("group_name"), F.col("id").alias("group_id")), "group_name", "left")
-        .select("tg_id", "group_id", "is_admin", "created_at", admin_rank.alias("_admin_rank"))
+    rows = user_feed.where(F.col("tg_id").isNotNull()).select(
+        "tg_id",
+        F.when(F.col("group_name") != "", F.col("group_name")).alias("group_name"),
+        "is_admin", "created_at", admin_rank.alias("_admin_rank"),
     )
-    first = first_per_key(rows, ["tg_id"], ["_admin_rank", "group_id", "created_at"])
-    users = first.select(
-        "tg_id", "group_id", "is_admin",
+    first = first_per_key(rows, ["tg_id"], ["_admin_rank", "group_name", "created_at"])
+    return first.select(
+        "tg_id", "group_name", "is_admin",
         F.coalesce(F.col("created_at"), lit_ts(load_ts)).alias("created_at"),
     )
-    return assign_ids(users, ["tg_id"]).select("id", "tg_id", "group_id", "is_admin", "created_at")
+
+
+def number_accounts(accounts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The users table: accounts numbered by tg_id, with their group resolved to its id."""
+    numbered = assign_ids(accounts, ["tg_id"])
+    return numbered.join(
+        groups.select(F.col("name").alias("group_name"), F.col("id").alias("group_id")), "group_name", "left"
+    ).select("id", "tg_id", "group_id", "is_admin", "created_at")
+
+
+def load_users(user_feed: DataFrame, groups: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """One user per account: an unknown admin flag first, then admins, then the rest."""
+    return number_accounts(load_accounts(user_feed, load_ts), groups)
 
 
 def load_subjects(lesson_feed: DataFrame) -> DataFrame:
@@ -106,13 +125,31 @@ def load_group_lesson(resolved: DataFrame, groups: DataFrame, lessons: DataFrame
     return fed.join(les, cond).select(F.col("f.group_id").alias("group_id"), F.col("l.id").alias("lesson_id")).distinct()
 
 
-def dedup_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
-    """Actions of known accounts, one per (user, type, instant); smallest command wins.
+def dedup_account_actions(action_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
+    """Actions of known accounts, one per (tg_id, type, instant); smallest command wins.
 
-    The rows of load_user_actions without their id. Reports that need no id read
-    these: a filter on the timestamp then passes through the deduplicating aggregate
-    (it is a grouping key) down to the feed scan.
+    The rows of load_user_actions keyed by account instead of user id. A user id is a
+    one-to-one renaming of a known tg_id, so deduplicating on the account gives the same
+    rows, and reports that only count users need no ids at all. A filter on the
+    timestamp passes through the deduplicating aggregate (it is a grouping key) and
+    the semi join down to the feed scan.
     """
+    known = user_feed.select("tg_id").where(F.col("tg_id").isNotNull())
+    rows = action_feed.join(known, "tg_id", "left_semi").select(
+        "tg_id", "action_type", "command_name", "timestamp", "metadata"
+    )
+    return first_per_key(rows, ["tg_id", "action_type", "timestamp"], ["command_name", "metadata"])
+
+
+def with_user_ids(account_actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Account-keyed actions with the account replaced by its user id."""
+    return account_actions.join(users.select("tg_id", F.col("id").alias("user_id")), "tg_id").select(
+        "user_id", "action_type", "command_name", "timestamp", "metadata"
+    )
+
+
+def dedup_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
+    """Actions of known accounts, one per (user, type, instant); smallest command wins."""
     rows = action_feed.join(users.select("tg_id", F.col("id").alias("user_id")), "tg_id").select(
         "user_id", "action_type", "command_name", "timestamp", "metadata"
     )
@@ -128,11 +165,17 @@ def load_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
 
 
 class Normalised:
-    """The eight normalised tables of one set of feeds, each built on first use."""
+    """The eight normalised tables of one set of feeds, each built on first use.
+
+    Besides the tables it offers two id-free views used by reports that only count or
+    label users: `accounts` (one row per known tg_id) and `account_actions` (the
+    deduplicated actions keyed by tg_id). They skip the numbering passes entirely.
+    """
 
     def __init__(self, feeds: Feeds, load_ts: dt.datetime = DEFAULT_LOAD_TS):
         self.feeds = feeds
         self.load_ts = load_ts
+        self._given: frozenset[str] = frozenset()
 
     @cached_property
     def lesson_time(self) -> DataFrame:
@@ -146,9 +189,17 @@ class Normalised:
     def groups(self) -> DataFrame:
         return load_groups(self.feeds.users)
 
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """tg_id, group_name, is_admin, created_at: the users table without ids."""
+        if "users" in self._given:
+            names = self.groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
+            return self.users.join(names, "group_id", "left").select("tg_id", "group_name", "is_admin", "created_at")
+        return load_accounts(self.feeds.users, self.load_ts)
+
     @cached_property
     def users(self) -> DataFrame:
-        return load_users(self.feeds.users, self.groups, self.load_ts)
+        return number_accounts(self.accounts, self.groups)
 
     @cached_property
     def subjects(self) -> DataFrame:
@@ -172,12 +223,21 @@ class Normalised:
             "id", "user_id", "action_type", "command_name", "timestamp", "metadata"
         )
 
+    @cached_property
+    def account_actions(self) -> DataFrame:
+        """tg_id, action_type, command_name, timestamp, metadata: user_actions without ids."""
+        if "user_actions" in self._given:
+            return self.user_actions.join(
+                self.users.select(F.col("id").alias("user_id"), "tg_id"), "user_id"
+            ).select("tg_id", "action_type", "command_name", "timestamp", "metadata")
+        return dedup_account_actions(self.feeds.actions, self.feeds.users)
+
     @cached_property
     def actions(self) -> DataFrame:
         """The rows of user_actions without ids, for jobs that do not need them."""
         if "user_actions" in self.__dict__:
             return self.__dict__["user_actions"].drop("id")
-        return dedup_user_actions(self.feeds.actions, self.users)
+        return with_user_ids(self.account_actions, self.users)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -191,6 +251,7 @@ class Normalised:
         norm = cls(feeds, load_ts)
         for name, df in tables.items():
             norm.__dict__[name] = df
+        norm._given = frozenset(tables)
         return norm
 
 
