@@ -70,6 +70,27 @@ def assign_ids(
     return out.drop(_PID, _POS, "_ids_off")
 
 
+def ids_are_dense(df: DataFrame, id_col: str = "id") -> bool:
+    """True when the (unique) values of id_col are exactly 1..n for the n rows.
+
+    One aggregate over the column; used to tell whether a table read back from storage
+    still has the gap-free ids its loader gave it.
+    """
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+    return r["n"] == 0 or (r["lo"] == 1 and r["hi"] == r["n"])
+
+
+def key_from_id(df: DataFrame, id_col: str, key_col: str, ids_dense: bool) -> DataFrame:
+    """Add key_col numbering the rows 1..n in id_col order.
+
+    When the ids are already 1..n (ids_dense), the rank of a row is its id, so the key
+    is the id and no numbering pass runs; otherwise the rows are numbered by assign_ids.
+    """
+    if ids_dense:
+        return df.withColumn(key_col, F.col(id_col).cast("long"))
+    return assign_ids(df, [id_col], id_col=key_col)
+
+
 def next_id_after(existing: DataFrame, id_col: str = "id") -> Column:
     """A scalar column: one more than the largest id in `existing`, or 1 when empty."""
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m"))

@@ -85,7 +85,7 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
     silently. Dimensions are only extended with members not yet stored, and facts and
     rollups are rewritten whole, so a rerun adds no duplicates.
     """
-    from campuslake.plans.star import Star
+    from campuslake.plans.star import Star, agg_monthly_subject_metrics, agg_weekly_group_metrics
 
     star = Star(norm, as_of=as_of, load_ts=load_ts)
     dims = {
@@ -105,11 +105,9 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
     store.write("fact_lessons", star.fact_lessons)
     store.write("bridge_group_lesson", star.bridge_group_lesson)
     store.write("fact_user_actions", star.fact_user_actions)
-    star.fact_lessons = store.read("fact_lessons")
-    star.bridge_group_lesson = store.read("bridge_group_lesson")
-    star.fact_user_actions = store.read("fact_user_actions")
-    store.write("agg_weekly_group_metrics", star.agg_weekly_group_metrics(corrected))
-    store.write("agg_monthly_subject_metrics", star.agg_monthly_subject_metrics(corrected))
+    facts, bridge, activity = (store.read(n) for n in ("fact_lessons", "bridge_group_lesson", "fact_user_actions"))
+    store.write("agg_weekly_group_metrics", agg_weekly_group_metrics(bridge, facts, star.dim_user, activity, load_ts, corrected))
+    store.write("agg_monthly_subject_metrics", agg_monthly_subject_metrics(facts, bridge, load_ts, corrected))
     store.write("star_orphans", star_orphans(store))
     return _counts({name: store.read(name) for name in STAR_ORDER})
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.dates import DEFAULT_LOAD_TS, lit_ts
 from campuslake.operators.dedup import first_per_key
-from campuslake.operators.keys import assign_ids
+from campuslake.operators.keys import assign_ids, ids_are_dense
 from campuslake.sources.feeds import Feeds
 
 TABLE_ORDER = [
@@ -242,6 +242,19 @@ class Normalised:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def ids_dense(self, name: str) -> bool:
+        """Whether table `name` has ids 1..n without gaps.
+
+        Tables built here are numbered 1..n by construction; tables handed in (for
+        example read back after deletes) are checked with one aggregate.
+        """
+        if name not in self._given:
+            return True
+        known = self.__dict__.setdefault("_dense", {})
+        if name not in known:
+            known[name] = ids_are_dense(self.table(name))
+        return known[name]
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_ORDER}
 
