@@ -1,9 +1,17 @@
-"""First row per key, as a partial aggregate.
+"""First row per key, as an aggregate.
 
 Keeping one row per key with a window function sends every row of a key to one task,
 so a key holding a third of the rows becomes a third of the work in one task. Taking
 the minimum of a struct whose leading fields are the order instead lets every map task
 reduce its rows to one per key before the shuffle.
+
+That map-side step only pays when keys repeat a lot. A minimum over a struct holding
+strings cannot use Spark's hash aggregate, so the partial step sorts each input split.
+When keys are nearly unique (deduplicating a log on account, type and instant, where
+only exact repeats collide) it removes almost nothing, and `small_groups=True` skips it:
+the rows are hash-partitioned on the key first and the whole aggregate runs after the
+shuffle, spread over all reducers. A busy account does not skew that shuffle as long as
+the key also holds a finely varying column such as the timestamp.
 """
 
 from __future__ import annotations
@@ -14,14 +22,21 @@ from pyspark.sql import functions as F
 from campuslake.operators.ordering import min_key
 
 
-def first_per_key(df: DataFrame, key: list[str], order: list[str | Column]) -> DataFrame:
+def first_per_key(df: DataFrame, key: list[str], order: list[str | Column], small_groups: bool = False) -> DataFrame:
     """One row per distinct `key` (NULLs equal): the first under `order`.
 
     `order` lists columns compared ascending with NULLs last; pass derived Columns for
     other directions. When the order does not cover every column, rows that tie on it
-    must be interchangeable for the result to be repeatable.
+    must be interchangeable for the result to be repeatable. Set `small_groups` when a
+    key has only a few rows (see the module notes).
     """
     payload = [c for c in df.columns if c not in key]
-    best = F.min(F.struct(*min_key(*order), *[F.col(c).alias(c) for c in payload])).alias("_best")
-    out = df.groupBy(*key).agg(best)
-    return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
+    # A payload column that is itself an order column is read back from the order's
+    # value field rather than carried twice in the struct.
+    in_order = {o: f"_v{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    extra = [c for c in payload if c not in in_order]
+    best = F.min(F.struct(*min_key(*order), *[F.col(c).alias(c) for c in extra])).alias("_best")
+    source = df.repartition(*key) if small_groups else df
+    out = source.groupBy(*key).agg(best)
+    fields = [F.col(f"_best.{in_order.get(c, c)}").alias(c) for c in payload]
+    return out.select(*key, *fields).select(*df.columns)

@@ -32,7 +32,7 @@ def load_lesson_time(feed: DataFrame) -> DataFrame:
 
 def load_auditoriums(feed: DataFrame) -> DataFrame:
     """One room per (building, auditorium_number), NULLs equal; ids in that order."""
-    first = first_per_key(feed, ["building", "auditorium_number"], ["name", "floor", "capacity", "type"])
+    first = first_per_key(feed, ["building", "auditorium_number"], ["name", "floor", "capacity", "type"], small_groups=True)
     numbered = assign_ids(first, ["building", "auditorium_number"])
     return numbered.select("id", "name", "auditorium_number", "building", "floor", "capacity", "type")
 
@@ -64,7 +64,7 @@ def load_accounts(user_feed: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS)
         F.when(F.col("group_name") != "", F.col("group_name")).alias("group_name"),
         "is_admin", "created_at", admin_rank.alias("_admin_rank"),
     )
-    first = first_per_key(rows, ["tg_id"], ["_admin_rank", "group_name", "created_at"])
+    first = first_per_key(rows, ["tg_id"], ["_admin_rank", "group_name", "created_at"], small_groups=True)
     return first.select(
         "tg_id", "group_name", "is_admin",
         F.coalesce(F.col("created_at"), lit_ts(load_ts)).alias("created_at"),
@@ -138,7 +138,7 @@ def dedup_account_actions(action_feed: DataFrame, user_feed: DataFrame) -> DataF
     rows = action_feed.join(known, "tg_id", "left_semi").select(
         "tg_id", "action_type", "command_name", "timestamp", "metadata"
     )
-    return first_per_key(rows, ["tg_id", "action_type", "timestamp"], ["command_name", "metadata"])
+    return first_per_key(rows, ["tg_id", "action_type", "timestamp"], ["command_name", "metadata"], small_groups=True)
 
 
 def with_user_ids(account_actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def dedup_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
     rows = action_feed.join(users.select("tg_id", F.col("id").alias("user_id")), "tg_id").select(
         "user_id", "action_type", "command_name", "timestamp", "metadata"
     )
-    return first_per_key(rows, ["user_id", "action_type", "timestamp"], ["command_name", "metadata"])
+    return first_per_key(rows, ["user_id", "action_type", "timestamp"], ["command_name", "metadata"], small_groups=True)
 
 
 def load_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:

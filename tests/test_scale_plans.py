@@ -26,6 +26,33 @@ def test_dense_ids_are_one_to_n(spark):
     assert [r.id for r in ordered] == list(range(1, 5001))
 
 
+def test_dense_ids_stay_consistent_when_columns_are_pruned(spark):
+    # Input whose row order after the shuffle is not fixed, numbered and then narrowed
+    # to a few columns: the counts and the numbering must still agree.
+    df = (
+        spark.range(0, 20000).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
+        .groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"), F.max("g").alias("m"))
+    )
+    rows = assign_ids(df, ["v"]).select("id", "v").collect()
+    assert sorted((r.v, r.id) for r in rows) == [(v, v + 1) for v in range(20000)]
+
+
+def test_small_group_dedup_keeps_the_first_row(spark):
+    from campuslake.operators.dedup import first_per_key
+
+    # Made-up rows: every key has one to three rows with differing payloads.
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 1000).alias("k"), (F.lit(5000) - F.col("id")).cast("string").alias("p"), F.col("id").alias("q")
+    )
+    got = {r.k: (r.p, r.q) for r in first_per_key(df, ["k"], ["p"], small_groups=True).collect()}
+    want = {}
+    for i in range(3000):
+        cand = (str(5000 - i), i)
+        if i % 1000 not in want or cand < want[i % 1000]:
+            want[i % 1000] = cand
+    assert got == want
+
+
 def test_first_per_key_under_a_hot_key(spark):
     from campuslake.operators.dedup import first_per_key
 
