@@ -57,7 +57,7 @@ def load_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalise.table_row_counts(_normalised(spark, data_dir).tables())
+    return normalise.table_row_counts(_normalised(spark, data_dir).row_sets())
 
 
 # Reports

@@ -30,21 +30,29 @@ def load_lesson_time(feed: DataFrame) -> DataFrame:
     return feed.select("lesson_number", "start_time", "end_time").distinct()
 
 
+def room_rows(feed: DataFrame) -> DataFrame:
+    """The rows of load_auditoriums before numbering: one per (building, number)."""
+    return first_per_key(feed, ["building", "auditorium_number"], ["name", "floor", "capacity", "type"], small_groups=True)
+
+
 def load_auditoriums(feed: DataFrame) -> DataFrame:
     """One room per (building, auditorium_number), NULLs equal; ids in that order."""
-    first = first_per_key(feed, ["building", "auditorium_number"], ["name", "floor", "capacity", "type"], small_groups=True)
-    numbered = assign_ids(first, ["building", "auditorium_number"])
+    numbered = assign_ids(room_rows(feed), ["building", "auditorium_number"])
     return numbered.select("id", "name", "auditorium_number", "building", "floor", "capacity", "type")
 
 
-def load_groups(user_feed: DataFrame) -> DataFrame:
-    """Distinct, non-empty group names of the user feed, numbered by name."""
-    names = (
+def group_names(user_feed: DataFrame) -> DataFrame:
+    """Distinct, non-empty group names of the user feed, as `name`."""
+    return (
         user_feed.select(F.col("group_name").alias("name"))
         .where(F.col("name").isNotNull() & (F.col("name") != ""))
         .distinct()
     )
-    return assign_ids(names, ["name"]).select("id", "name")
+
+
+def load_groups(user_feed: DataFrame) -> DataFrame:
+    """Distinct, non-empty group names of the user feed, numbered by name."""
+    return assign_ids(group_names(user_feed), ["name"]).select("id", "name")
 
 
 def load_accounts(user_feed: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
@@ -84,10 +92,14 @@ def load_users(user_feed: DataFrame, groups: DataFrame, load_ts: dt.datetime = D
     return number_accounts(load_accounts(user_feed, load_ts), groups)
 
 
+def subject_names(lesson_feed: DataFrame) -> DataFrame:
+    """Distinct subject names, NULL and empty included, as `name`."""
+    return lesson_feed.select(F.col("subject_name").alias("name")).distinct()
+
+
 def load_subjects(lesson_feed: DataFrame) -> DataFrame:
     """Distinct subject names, NULL and empty included, numbered by name."""
-    names = lesson_feed.select(F.col("subject_name").alias("name")).distinct()
-    return assign_ids(names, ["name"]).select("id", "name")
+    return assign_ids(subject_names(lesson_feed), ["name"]).select("id", "name")
 
 
 def resolve_rooms(lesson_feed: DataFrame, auditoriums: DataFrame) -> DataFrame:
@@ -125,6 +137,31 @@ def load_group_lesson(resolved: DataFrame, groups: DataFrame, lessons: DataFrame
     return fed.join(les, cond).select(F.col("f.group_id").alias("group_id"), F.col("l.id").alias("lesson_id")).distinct()
 
 
+def lesson_link_rows(lesson_feed: DataFrame, rooms: DataFrame, user_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of load_lessons and load_group_lesson without ids, for counting.
+
+    A room id stands for one (building, auditorium_number) of the room table, so the
+    matched pair (NULL when the lesson's room matches no room) identifies the room as
+    well as the id does. A link needs its group among the group names and a lesson
+    whose subject, type, slot and date are set, as the id join requires.
+    """
+    matched = rooms.select(
+        "building", "auditorium_number", F.struct("building", "auditorium_number").alias("_room")
+    )
+    resolved = lesson_feed.join(matched, ["building", "auditorium_number"], "left")
+    tuple_cols = ["subject_name", "lesson_type", "_room", "lesson_number", "lesson_date"]
+    lessons = resolved.select(*tuple_cols).distinct()
+    keyed = F.col("subject_name").isNotNull() & F.col("lesson_type").isNotNull()
+    keyed = keyed & F.col("lesson_number").isNotNull() & F.col("lesson_date").isNotNull()
+    links = (
+        resolved.where(keyed)
+        .join(group_names(user_feed).withColumnRenamed("name", "group_name"), "group_name")
+        .select("group_name", *tuple_cols)
+        .distinct()
+    )
+    return lessons, links
+
+
 def dedup_account_actions(action_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
     """Actions of known accounts, one per (tg_id, type, instant); smallest command wins.
 
@@ -258,6 +295,27 @@ class Normalised:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_ORDER}
 
+    def row_sets(self) -> dict[str, DataFrame]:
+        """For each table, frames with the same rows minus the ids, in TABLE_ORDER.
+
+        Counting these gives the table sizes without any numbering pass. Tables handed
+        in are used as they are.
+        """
+        if self._given:
+            return self.tables()
+        f = self.feeds
+        lessons, links = lesson_link_rows(f.lessons, room_rows(f.auditoriums), f.users)
+        return {
+            "groups": group_names(f.users),
+            "subjects": subject_names(f.lessons),
+            "auditoriums": room_rows(f.auditoriums),
+            "users": self.accounts,
+            "lesson_time": self.lesson_time,
+            "lessons": lessons,
+            "group_lesson": links,
+            "user_actions": self.account_actions,
+        }
+
     @classmethod
     def from_tables(cls, feeds: Feeds, tables: dict[str, DataFrame], load_ts: dt.datetime = DEFAULT_LOAD_TS) -> "Normalised":
         """Wrap tables that were already loaded (for example read back from storage)."""
