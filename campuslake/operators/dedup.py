@@ -29,14 +29,22 @@ def first_per_key(df: DataFrame, key: list[str], order: list[str | Column], smal
     other directions. When the order does not cover every column, rows that tie on it
     must be interchangeable for the result to be repeatable. Set `small_groups` when a
     key has only a few rows (see the module notes).
+
+    Each payload column is its own aggregate. The i-th order column of the first row is
+    the minimum over the first i+1 order fields alone, since the least full tuple starts
+    with the least prefix; other columns take the minimum over the whole order plus the
+    column. Spark drops aggregates nobody reads, so a caller that only needs, say, the
+    first order column never reads or shuffles the later ones.
     """
     payload = [c for c in df.columns if c not in key]
-    # A payload column that is itself an order column is read back from the order's
-    # value field rather than carried twice in the struct.
-    in_order = {o: f"_v{i}" for i, o in enumerate(order) if isinstance(o, str)}
-    extra = [c for c in payload if c not in in_order]
-    best = F.min(F.struct(*min_key(*order), *[F.col(c).alias(c) for c in extra])).alias("_best")
+    fields = min_key(*order)
+    names = [o if isinstance(o, str) else None for o in order]
+    aggs = []
+    for c in payload:
+        if c in names:
+            i = names.index(c)
+            aggs.append(F.min(F.struct(*fields[: 2 * (i + 1)])).getField(f"_v{i}").alias(c))
+        else:
+            aggs.append(F.min(F.struct(*fields, F.col(c).alias("_p"))).getField("_p").alias(c))
     source = df.repartition(*key) if small_groups else df
-    out = source.groupBy(*key).agg(best)
-    fields = [F.col(f"_best.{in_order.get(c, c)}").alias(c) for c in payload]
-    return out.select(*key, *fields).select(*df.columns)
+    return source.groupBy(*key).agg(*aggs).select(*df.columns)
