@@ -74,3 +74,35 @@ def test_first_per_key_under_a_hot_key(spark):
         k = 0 if i < 15000 else i % 50
         want[k] = min(want.get(k, 10**9), 100000 - i)
     assert got == want
+
+
+def test_components_match_union_find_on_a_long_chain(spark):
+    from campuslake.operators.components import min_label_components
+
+    # Made-up graph: a chain of 400 members linked pairwise through containers (far more
+    # rounds than any fixed cap would allow without shortcuts), a star of 300 members in
+    # one container, repeated edges and members with no edge at all.
+    edges = [(i, 10_000 + i) for i in range(400)] + [(i + 1, 10_000 + i) for i in range(399)]
+    edges += [(1000 + i, 20_000) for i in range(300)] + [(1000, 20_000), (5, 10_005)]
+    nodes = list(range(400)) + list(range(1000, 1300)) + [5000, 5001]
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_container = {}
+    for n, c in edges:
+        by_container.setdefault(c, []).append(n)
+    for members in by_container.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            parent[max(a, b)] = min(a, b)
+    want = {n: find(n) for n in nodes}
+    got = min_label_components(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(edges, "node long, container long"),
+    ).collect()
+    assert {r.node: r.component for r in got} == want
