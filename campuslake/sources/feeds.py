@@ -78,9 +78,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one feed stored as Parquet under data_dir, conformed to its declared schema."""
+    """Read one feed stored as Parquet under data_dir with its declared schema.
+
+    The schema is handed to the reader, so no job runs to infer it from the files'
+    footers, and a file whose column types contradict it fails the read.
+    """
     schema = FEED_SCHEMAS[name]
-    return conform(spark.read.parquet(feed_path(data_dir, name)), schema)
+    return conform(spark.read.schema(schema).parquet(feed_path(data_dir, name)), schema)
 
 
 class Feeds:
