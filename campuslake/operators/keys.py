@@ -55,6 +55,7 @@ def assign_ids(
     start: int | Column = 1,
     num_partitions: int | None = None,
     single_task_bytes: int = SINGLE_TASK_BYTES,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add id_col numbering the rows start, start+1, ... in the given order.
 
@@ -62,10 +63,17 @@ def assign_ids(
     result to be repeatable the order must be total: rows that tie on it must be
     identical. `start` may be a literal or a one-row-per-partition-safe Column such as
     a literal derived from a scalar.
+
+    `bounded_by` names a frame known to be at least as large as df, such as the input of
+    a many-to-one join and an aggregate that produced it. Spark estimates a join as the
+    product of its sides, so without it such inputs always take the range path.
     """
     sort = [o if isinstance(o, Column) else ascending(o)[0] for o in order]
     base = start if isinstance(start, Column) else F.lit(start)
-    if estimated_bytes(df) <= single_task_bytes:
+    size = estimated_bytes(df)
+    if bounded_by is not None:
+        size = min(size, estimated_bytes(bounded_by))
+    if size <= single_task_bytes:
         rank = F.row_number().over(Window.orderBy(*sort))
         return df.withColumn(id_col, (base.cast("long") + rank - 1).cast("long"))
     n = _partitions(df, num_partitions)

@@ -112,10 +112,14 @@ LESSON_COLUMNS = ["subject_name", "lesson_type", "auditorium_id", "lesson_number
 LESSON_ORDER = ["lesson_date", "lesson_number", "subject_name", "lesson_type", "auditorium_id"]
 
 
-def load_lessons(resolved: DataFrame) -> DataFrame:
-    """One lesson per distinct (subject, type, room, slot, date), NULLs equal."""
+def load_lessons(resolved: DataFrame, lesson_feed: DataFrame | None = None) -> DataFrame:
+    """One lesson per distinct (subject, type, room, slot, date), NULLs equal.
+
+    A feed row matches at most one room, so there are no more lessons than rows of
+    `lesson_feed` (when given), which bounds the numbering's input size.
+    """
     distinct = resolved.select(*LESSON_COLUMNS).distinct()
-    return assign_ids(distinct, LESSON_ORDER).select("id", *LESSON_COLUMNS)
+    return assign_ids(distinct, LESSON_ORDER, bounded_by=lesson_feed).select("id", *LESSON_COLUMNS)
 
 
 def load_group_lesson(resolved: DataFrame, groups: DataFrame, lessons: DataFrame) -> DataFrame:
@@ -248,7 +252,7 @@ class Normalised:
 
     @cached_property
     def lessons(self) -> DataFrame:
-        return load_lessons(self.resolved_lessons)
+        return load_lessons(self.resolved_lessons, self.feeds.lessons)
 
     @cached_property
     def group_lesson(self) -> DataFrame:
@@ -256,7 +260,9 @@ class Normalised:
 
     @cached_property
     def user_actions(self) -> DataFrame:
-        return assign_ids(self.actions, ["user_id", "action_type", "timestamp"]).select(
+        # One user per account: the numbered rows are no larger than the account-keyed ones.
+        bound = None if "user_actions" in self._given else self.account_actions
+        return assign_ids(self.actions, ["user_id", "action_type", "timestamp"], bounded_by=bound).select(
             "id", "user_id", "action_type", "command_name", "timestamp", "metadata"
         )
 
