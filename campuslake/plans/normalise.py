@@ -285,6 +285,10 @@ class Normalised:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def built_here(self, name: str) -> bool:
+        """Whether table `name` is derived from the feeds here rather than handed in."""
+        return name not in self._given
+
     def ids_dense(self, name: str) -> bool:
         """Whether table `name` has ids 1..n without gaps.
 
