@@ -258,7 +258,8 @@ def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.user_sessions(_normalised(spark, data_dir).actions)
+    n = _normalised(spark, data_dir)
+    return engagement.user_sessions(n.account_actions, user="tg_id", users=n.users)
 
 
 def command_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
