@@ -378,11 +378,13 @@ def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models
 
 def user_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.user_churn_model(_normalised(spark, data_dir).actions)
+    n = _normalised(spark, data_dir)
+    return models.user_churn_model(n.account_actions, user="tg_id", users=n.users)
 
 
 def user_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.user_activity_segments(_normalised(spark, data_dir).actions)
+    n = _normalised(spark, data_dir)
+    return models.user_activity_segments(n.account_actions, user="tg_id", users=n.users)
 
 
 def daily_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
