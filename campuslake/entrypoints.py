@@ -239,7 +239,7 @@ def check_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def actions_by_historical_group(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     hist = history.apply_group_changes(s.dim_user, s.dim_group, s.norm.feeds.group_changes)
-    return history.actions_by_historical_group(s.norm.actions, hist)
+    return history.actions_by_historical_group(s.norm.account_actions, hist, user="tg_id")
 
 
 # Engagement

@@ -74,3 +74,24 @@ def test_history_violations_flags_back_dated_change(spark):
     found = {(r.user_id, r.rule) for r in history_violations(apply_group_changes(users, groups, changes)).collect()}
     assert (3, "inverted") in found
     assert all(uid == 3 for uid, _ in found)
+
+
+def test_actions_credit_the_group_held_on_the_day(spark, odd_dir):
+    from collections import defaultdict
+
+    from campuslake import entrypoints as q
+
+    hist = q.apply_group_changes(spark, odd_dir).collect()
+    versions = defaultdict(list)
+    for r in hist:
+        versions[r.tg_id].append((r.valid_from, r.user_key, r.group_key))
+    users = {r.id: r.tg_id for r in q.load_users(spark, odd_dir).collect()}
+    actions, members = defaultdict(int), defaultdict(set)
+    for r in q.load_user_actions(spark, odd_dir).where("timestamp IS NOT NULL").collect():
+        tg, day = users[r.user_id], r.timestamp.date()
+        held = [v for v in versions[tg] if v[0] is not None and v[0] <= day]
+        group = max(held)[2] if held else min(versions[tg], key=lambda v: (v[0] is None, v))[2]
+        actions[(day, group)] += 1
+        members[(day, group)].add(tg)
+    got = {(r.activity_date, r.group_key): (r.actions, r.active_users) for r in q.actions_by_historical_group(spark, odd_dir).collect()}
+    assert got == {k: (n, len(members[k])) for k, n in actions.items()}
