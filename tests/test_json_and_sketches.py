@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from campuslake import entrypoints as q
 from campuslake.functions.metadata import int_field, json_valid
