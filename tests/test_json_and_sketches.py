@@ -109,7 +109,7 @@ def test_approx_daily_active_users_within_bounds(spark, data_root, actions):
             assert abs(got[day] - n) <= 0.06 * n
 
 
-def test_approx_heavy_users_contract(spark, data_root):
+def test_approx_heavy_users_finds_every_heavy_account(spark, data_root):
     path = os.path.join(data_root, "sf0.01", "action_feed.parquet")
     counts = dict(duckdb.sql(f"SELECT tg_id, count(*) FROM '{path}' WHERE tg_id IS NOT NULL GROUP BY 1").fetchall())
     total = sum(counts.values())
