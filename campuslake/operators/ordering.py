@@ -1,6 +1,6 @@
 """Sort orders with explicit NULL placement.
 
-Spark and PostgreSQL disagree on where NULLs go in a descending sort, so every order in
+SQL engines disagree on where NULLs go in a descending sort, so every order in
 the library states it. `ascending` and `descending` build sort orders for orderBy and
 range partitioning; `min_key` builds the struct fields whose minimum is the first row
 under the same order, which lets "first row per key" run as a partial aggregate.
