@@ -25,7 +25,7 @@ from campuslake.llm.text_batches import bounded, text_slices, texts_of
 from campuslake.llm.token_counts import WORD_START, sentencepiece_model
 
 SLOT_BITS = 20
-STORED_WORDS = 200_000
+STORED_WORDS = 400_000
 BASE = np.uint64(0x100000001B3)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
