@@ -57,7 +57,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         words[i] = len(found), len(set(found))
     total = np.maximum(lengths, 1)[:, None]
     own = np.column_stack([
-        shares / total,
+        np.sqrt(shares / total),
         1 - words[:, 1] / np.maximum(words[:, 0], 1),
         np.log1p(words[:, 0]) / 5,
         (lengths == 0).astype(float),
@@ -74,11 +74,14 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 class LineChain:
     """Weights of the evidence for "good" and the scores of neighbouring labels.
 
-    `links[a, b]` is the score of label a followed by label b, 1 being good.
+    `links[a, b]` is the score of label a followed by label b, 1 being good. `slope` and
+    `shift` turn the log odds of a document's mean marginal into those of its label.
     """
 
     weights: np.ndarray
     links: np.ndarray
+    slope: float = 1.0
+    shift: float = 0.0
 
     def marginals(self, evidence: list[float]) -> list[float]:
         """Probability of "good" for each line of one text, by forward-backward.
@@ -99,7 +102,12 @@ class LineChain:
         return result
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Length-weighted mean marginal of every text."""
+        """Probability that each text is good."""
+        mean = np.clip(self.mean_marginals(texts), 1e-9, 1 - 1e-9)
+        return 1 / (1 + np.exp(-(self.slope * np.log(mean / (1 - mean)) + self.shift)))
+
+    def mean_marginals(self, texts: list[str]) -> np.ndarray:
+        """Length-weighted mean over the lines of every text."""
         features, lengths, counts = line_features(texts)
         evidence = np.exp(np.clip(features @ self.weights, -ODDS_LIMIT, ODDS_LIMIT)).tolist()
         scores, start = np.empty(len(texts)), 0
@@ -110,7 +118,7 @@ class LineChain:
         return scores
 
 
-def fit_line_chain(texts: list[str], good: np.ndarray, steps: int = 150, rate: float = 0.1, penalty: float = 1e-3) -> LineChain:
+def fit_line_chain(texts: list[str], good: np.ndarray, steps: int = 300, rate: float = 0.1, penalty: float = 1e-4) -> LineChain:
     """Maximum likelihood of the chain with every line labelled as its document is.
 
     Documents advance line by line together, longest first, so one step of the
@@ -124,7 +132,7 @@ def fit_line_chain(texts: list[str], good: np.ndarray, steps: int = 150, rate: f
         weights[-1] = 0.0 if not len(good) else (ODDS_LIMIT if good[0] else -ODDS_LIMIT)
         return LineChain(weights, links)
     features, _, counts = line_features(texts)
-    order = np.argsort(-counts, kind="stable")
+    labels_of_texts, order = good.astype(float), np.argsort(-counts, kind="stable")
     starts, counts, good = (np.cumsum(counts) - counts)[order], counts[order], good[order].astype(float)
     active = [int(np.searchsorted(-counts, -t, side="left")) for t in range(counts[0])]
     row = [starts[:n] + t for t, n in enumerate(active)]
@@ -155,7 +163,19 @@ def fit_line_chain(texts: list[str], good: np.ndarray, steps: int = 150, rate: f
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             value += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return LineChain(weights, links)
+    chain = LineChain(weights, links)
+    return _calibrated(chain, np.clip(chain.mean_marginals(texts), 1e-6, 1 - 1e-6), labels_of_texts)
+
+
+def _calibrated(chain: LineChain, mean: np.ndarray, good: np.ndarray, penalty: float = 1e-2) -> LineChain:
+    """Fit slope and shift by Newton steps of a logistic regression."""
+    design = np.column_stack([np.log(mean / (1 - mean)), np.ones(len(mean))])
+    fit = np.array([1.0, 0.0])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(design @ fit, -30, 30)))
+        curve = (design * (chance * (1 - chance) + 1e-6)[:, None]).T @ design / len(mean) + penalty * np.eye(2)
+        fit = fit + np.linalg.solve(curve, design.T @ (good - chance) / len(mean) - penalty * (fit - [1.0, 0.0]))
+    return LineChain(chain.weights, chain.links, max(float(fit[0]), 0.1), float(fit[1]))
 
 
 def score_quality(documents: DataFrame, model: LineChain) -> DataFrame:

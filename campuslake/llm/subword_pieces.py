@@ -25,7 +25,7 @@ from campuslake.llm.text_batches import bounded, text_slices, texts_of
 from campuslake.llm.token_counts import WORD_START, sentencepiece_model
 
 SLOT_BITS = 20
-STORED_WORDS = 400_000
+STORED_WORDS = 200_000
 BASE = np.uint64(0x100000001B3)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -165,7 +165,7 @@ def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, store = piece_table(model), {}
-        for batch in text_slices(batches, "text", 2 << 20):
+        for batch in text_slices(batches, "text", 1 << 20):
             packed = encode_texts(texts_of(batch), table, store)
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
@@ -179,7 +179,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(model)
-        for batch in batches:
+        for batch in text_slices(batches, "piece_ids", 1 << 20):
             column = batch.column("piece_ids")
             sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
             texts = decode_ids(pc.fill_null(column.flatten(), -1).to_numpy(zero_copy_only=False), sizes, table)

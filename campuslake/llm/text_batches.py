@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about max_bytes of text.
+    """Cut record batches so that each slice holds about max_bytes of text, or of a list's numbers.
 
     Working arrays are several times the size of the text, so this bounds a task's
     memory whatever the row count of a batch. A longer single text is a slice alone.
     """
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        values = batch.column(column)
+        sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        width = values.type.value_type.bit_width // 8 if pa.types.is_list(values.type) else 1
+        ends = width * np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             done = int(ends[start - 1]) if start else 0
