@@ -225,7 +225,9 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history(spark, data_dir)
+    s = _star(spark, data_dir)
+    store = TableStore(spark, work_dir(spark, "apply_group_changes"))
+    return jobs.apply_group_changes(store, s.dim_user, s.dim_group, s.norm.feeds.group_changes)
 
 
 def dim_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

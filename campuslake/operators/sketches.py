@@ -1,53 +1,20 @@
-"""Heavy hitters with bounded memory: mergeable Misra-Gries summaries.
+"""Heavy hitters with bounded memory: candidates from a sketch, then exact counts.
 
-Each partition keeps at most k counters (a weighted Misra-Gries summary), which
-undercounts any key by at most n_p / (k + 1) in a partition of n_p rows. Summed over
-partitions a key's estimate is at most n / (k + 1) below its true count, so with
-k + 1 = 2 / share every key holding more than `share` of the rows has an estimate above
-share * n / 2, and at most 2 / share keys can pass that bar. Those candidates, a set of
-proven size, are then counted exactly in a second scan with a broadcast semi join.
+Spark's frequent-items summary keeps a number of counters set by the share, whatever the
+number of distinct keys, and misses no key above it. Its candidates, a set of proven size,
+are then counted exactly in a second scan with a broadcast semi join.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _prune(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def _summaries(key: str, k: int):
-    def summarize(batches):
-        counts: dict = {}
-        for pdf in batches:
-            for value, c in pdf[key].value_counts().items():
-                counts[value] = counts.get(value, 0) + int(c)
-            counts = _prune(counts, k)
-        yield pd.DataFrame({key: list(counts.keys()), "_est": list(counts.values())})
-
-    return summarize
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding more than `share` of the non-NULL rows, with exact counts."""
-    k = int(round(2 / share)) - 1
     rows = df.select(key).where(F.col(key).isNotNull())
-    key_type = rows.schema[key].dataType
-    summary_schema = T.StructType([T.StructField(key, key_type), T.StructField("_est", T.LongType())])
     total = rows.count()
-    estimates = (
-        rows.mapInPandas(_summaries(key, k), summary_schema)
-        .groupBy(key)
-        .agg(F.sum("_est").alias("_est"))
-        .where(F.col("_est") * 2 > F.lit(share * total))
-        .select(key)
-    )
-    exact = rows.join(F.broadcast(estimates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    candidates = rows.stat.freqItems([key], share / 2).select(F.explode(f"{key}_freqItems").alias(key))
+    exact = rows.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     return exact.where(F.col("count") > F.lit(share * total))

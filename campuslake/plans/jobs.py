@@ -12,7 +12,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslake.plans import validation
+from campuslake.operators.keys import continue_ids
+from campuslake.operators.quality import union_all
+from campuslake.plans import history, validation
 from campuslake.plans.normalise import TABLE_ORDER, Normalised, table_row_counts
 from campuslake.sources.tables import TableStore
 
@@ -49,27 +51,37 @@ def run_delete_set_null(
     return store.read("set_null_changes")
 
 
-def ingest_normalised_tables(feeds, store: TableStore, load_ts: dt.datetime) -> tuple[DataFrame, bool]:
+class LoadBreaches(RuntimeError):
+    """A finished load whose quarantine table is not empty."""
+
+
+def ingest_normalised_tables(feeds, store: TableStore, load_ts: dt.datetime, strict: bool = False) -> tuple[DataFrame, bool]:
     """Load the eight normalised tables and a quarantine of rule breaches.
 
-    Feed types are validated first; the tables are written whatever the breaches, and
-    the quarantine table lists them with rule and table names. Ids follow total orders,
-    so a rerun on the same feeds writes identical tables. Returns the row counts of the
-    written tables and whether the quarantine is empty.
+    Feed types are checked first, the other rules on the written tables. All tables become
+    visible together, so a load that stops half way leaves the previous one in place. They
+    are published whatever the breaches, which the quarantine lists with rule and table
+    names. Ids follow total orders, so a rerun on the same feeds writes identical tables.
+    Returns the row counts and whether the quarantine is empty; with `strict`, breaches
+    raise LoadBreaches once everything is published.
     """
+    store.write("feed_breaches", validation.check_types(feeds))
     norm = Normalised(feeds, load_ts)
-    quarantine = validation.quarantine(feeds, norm)
-    for name in TABLE_ORDER:
-        store.write(name, norm.table(name))
-    store.write("quarantine", quarantine)
-    ok = store.read("quarantine").limit(1).count() == 0
+    written = {name: store.write(name, norm.table(name)) for name in TABLE_ORDER}
+    loaded = Normalised.from_tables(feeds, {name: store.spark.read.parquet(path) for name, path in written.items()}, load_ts)
+    written["quarantine"] = store.write("quarantine", validation.quarantine(store.read("feed_breaches"), loaded))
+    store.publish("normalised", written)
+    ok = store.read_release("normalised", "quarantine").isEmpty()
     if not ok:
-        log.warning("load finished with rule breaches; see the quarantine table under %s", store.root)
-    return _counts({name: store.read(name) for name in TABLE_ORDER}), ok
+        message = f"load finished with rule breaches; see the quarantine table under {store.root}"
+        if strict:
+            raise LoadBreaches(message)
+        log.warning(message)
+    return _counts({name: store.read_release("normalised", name) for name in TABLE_ORDER}), ok
 
 
 def normalised_from_store(feeds, store: TableStore, load_ts: dt.datetime) -> Normalised:
-    return Normalised.from_tables(feeds, {name: store.read(name) for name in TABLE_ORDER}, load_ts)
+    return Normalised.from_tables(feeds, {name: store.read_release("normalised", name) for name in TABLE_ORDER}, load_ts)
 
 
 STAR_ORDER = [
@@ -112,21 +124,45 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
     return _counts({name: store.read(name) for name in STAR_ORDER})
 
 
-def _write_dimension(store: TableStore, name: str, df: DataFrame, source_id: str) -> None:
-    """Write a dimension, keeping stored members and their keys and adding only new ones."""
-    if not store.has(name):
-        store.write(name, df)
-        return
-    from campuslake.operators.keys import insert_if_absent
+# What identifies a member of each dimension from one load to the next. Source ids are
+# dense ranks and shift when members are added, so they can't.
+NATURAL_KEYS = {
+    "dim_group": ["group_name"], "dim_subject": ["subject_name"], "dim_auditorium": ["building", "auditorium_number"],
+    "dim_lesson_time": ["lesson_number"], "dim_user": ["tg_id"],
+}
+
 
-    key = [c for c in df.columns if c.endswith("_key")][0]
-    grown = insert_if_absent(store.read(name), df.drop(key), [source_id], [source_id], key)
-    store.write(name, grown)
+def grown_dimension(stored: DataFrame, loaded: DataFrame, natural: list[str], key: str, source_id: str) -> DataFrame:
+    """The stored dimension extended by a new load.
+
+    Members found again keep their key and take the load's attributes and source id, new
+    members are keyed after the current maximum in source id order, and members the load
+    lacks stay without a source id, so that no fact can reach them by a reused id.
+    """
+    known = stored.select(*[F.col(c).alias(f"_{c}") for c in natural], F.col(key).alias("_key"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural]
+    matched = loaded.drop(key).join(known, same, "left").drop(*[f"_{c}" for c in natural])
+    found = matched.where(F.col("_key").isNotNull()).withColumnRenamed("_key", key)
+    fresh = continue_ids(stored, matched.where(F.col("_key").isNull()).drop("_key"), [source_id], key)
+    present = loaded.select(*[F.col(c).alias(f"_{c}") for c in natural])
+    gone = stored.join(present, same, "left_anti")
+    if source_id not in natural:
+        gone = gone.withColumn(source_id, F.lit(None).cast(stored.schema[source_id].dataType))
+    columns = stored.columns
+    return found.select(*columns).unionByName(fresh.select(*columns)).unionByName(gone.select(*columns))
+
+
+def _write_dimension(store: TableStore, name: str, df: DataFrame, source_id: str) -> None:
+    """Write a dimension, keeping stored members and their keys. Date keys are the dates."""
+    if name in NATURAL_KEYS and store.has(name):
+        key = [c for c in df.columns if c.endswith("_key")][0]
+        df = grown_dimension(store.read(name), df, NATURAL_KEYS[name], key, source_id)
+    store.write(name, df)
 
 
 def star_orphans(store: TableStore) -> DataFrame:
     """Fact rows whose keys are missing from their dimensions."""
-    from campuslake.operators.quality import orphans, union_all
+    from campuslake.operators.quality import orphans
 
     fl, fua = store.read("fact_lessons"), store.read("fact_user_actions")
     return union_all([
@@ -206,18 +242,35 @@ DIMENSION_MEMBERS = {
 }
 
 
-def refresh_dimensions(existing: dict[str, DataFrame], incoming: dict[str, DataFrame]) -> DataFrame:
-    """Grow each dimension with members not yet present, keeping existing keys.
+def refresh_dimensions(store: TableStore, existing: dict[str, DataFrame], incoming: dict[str, DataFrame]) -> DataFrame:
+    """Grow each dimension with members not yet present, keeping existing keys, and write it.
 
     New members are keyed after the current maximum in ascending source id. Returns
     one row per member afterwards: dimension, member_key, source_id.
     """
-    from campuslake.operators.keys import insert_if_absent
-    from campuslake.operators.quality import union_all
-
     out = []
     for dim, (match, key, source) in DIMENSION_MEMBERS.items():
         fresh = incoming[dim].drop(key).join(existing[dim].select(match), match, "left_anti")
-        grown = insert_if_absent(existing[dim], fresh, [source], [source], key)
-        out.append(grown.select(F.lit(dim).alias("dimension"), F.col(key).alias("member_key"), F.col(source).cast("long").alias("source_id")))
+        numbered = continue_ids(existing[dim], fresh, [source], key)
+        store.write(f"dim_{dim}", existing[dim].unionByName(numbered.select(*existing[dim].columns)))
+        out.append(store.read(f"dim_{dim}").select(
+            F.lit(dim).alias("dimension"), F.col(key).alias("member_key"), F.col(source).cast("long").alias("source_id")
+        ))
     return union_all(out)
+
+
+def apply_group_changes(store: TableStore, dim_user: DataFrame, dim_group: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply the change feed to the stored user history and write the next snapshot.
+
+    The first run starts from dim_user. Each snapshot is published together with the last
+    seq it contains, so a rerun applies only later changes, and readers see the earlier
+    snapshot until both are complete.
+    """
+    applied = None
+    if store.has_release("user_history"):
+        dim_user = store.read_release("user_history", "dim_user")
+        applied = store.read_release("user_history", "applied_changes").first()["seq"]
+    grown = history.apply_group_changes(dim_user, dim_group, changes, applied)
+    last = changes.agg(F.greatest(F.max("seq"), F.lit(applied).cast("long")).alias("seq"))
+    store.write_release("user_history", {"dim_user": grown, "applied_changes": last})
+    return store.read_release("user_history", "dim_user")

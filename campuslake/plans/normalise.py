@@ -390,13 +390,6 @@ lessons AS (
          subject_name, lesson_type, auditorium_id, lesson_number, lesson_date
   FROM (SELECT DISTINCT subject_name, lesson_type, auditorium_id, lesson_number, lesson_date FROM resolved)
 ),
-group_lesson AS (
-  SELECT DISTINCT g.id AS group_id, l.id AS lesson_id
-  FROM resolved r JOIN groups g ON r.group_name = g.name
-  JOIN lessons l ON l.subject_name = r.subject_name AND l.lesson_type = r.lesson_type
-   AND l.lesson_number = r.lesson_number AND l.lesson_date = r.lesson_date
-   AND l.auditorium_id IS NOT DISTINCT FROM r.auditorium_id
-),
 user_actions AS (
   SELECT row_number() OVER (ORDER BY user_id, action_type NULLS LAST, "timestamp" NULLS LAST) AS id,
          user_id, action_type, command_name, "timestamp", metadata
@@ -406,18 +399,3 @@ user_actions AS (
         FROM action_feed a JOIN users u ON a.tg_id = u.tg_id) WHERE rn = 1
 )
 """
-
-# Reference SQL for table_row_counts: the eight tables' sizes in load order.
-TABLE_ROW_COUNTS_SQL = "WITH " + NORMALISED_TABLES_SQL + """,
-counts AS (
-  SELECT 1 AS pos, 'groups' AS table_name, count(*) AS row_count FROM groups
-  UNION ALL SELECT 2, 'subjects', count(*) FROM subjects
-  UNION ALL SELECT 3, 'auditoriums', count(*) FROM auditoriums
-  UNION ALL SELECT 4, 'users', count(*) FROM users
-  UNION ALL SELECT 5, 'lesson_time', count(*) FROM lesson_time
-  UNION ALL SELECT 6, 'lessons', count(*) FROM lessons
-  UNION ALL SELECT 7, 'group_lesson', count(*) FROM group_lesson
-  UNION ALL SELECT 8, 'user_actions', count(*) FROM user_actions
-)
-SELECT table_name, row_count, table_name || ': ' || CAST(row_count AS VARCHAR) AS line FROM counts ORDER BY pos
-"""

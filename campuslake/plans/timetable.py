@@ -130,11 +130,6 @@ SELECT auditorium_id, lesson_date, lesson_number, count(*) AS lessons, count(DIS
 FROM lessons WHERE auditorium_id IS NOT NULL AND lesson_number IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
 
-GROUP_TIMETABLE_CLASHES_SQL = _N + """
-SELECT gl.group_id, l.lesson_date, l.lesson_number, count(DISTINCT l.id) AS lessons
-FROM group_lesson gl JOIN lessons l ON gl.lesson_id = l.id WHERE l.lesson_number IS NOT NULL
-GROUP BY 1, 2, 3 HAVING count(DISTINCT l.id) >= 2"""
-
 ROOM_UTILISATION_WEEKLY_SQL = _N + """,
 weeks AS (SELECT DISTINCT date_trunc('week', lesson_date)::DATE AS week_start FROM lessons),
 occ AS (SELECT auditorium_id, date_trunc('week', lesson_date)::DATE AS week_start, count(DISTINCT (lesson_date, lesson_number)) AS n
@@ -142,14 +137,6 @@ occ AS (SELECT auditorium_id, date_trunc('week', lesson_date)::DATE AS week_star
 SELECT a.id AS auditorium_id, w.week_start, coalesce(o.n, 0) AS occupied_slots, coalesce(o.n, 0) / 42 AS utilisation
 FROM auditoriums a CROSS JOIN weeks w LEFT JOIN occ o ON o.auditorium_id = a.id AND o.week_start = w.week_start"""
 
-GROUP_SUBJECT_HOURS_SQL = _N + "," + STAR_TABLES_SQL + """
-SELECT gl.group_id, l.subject_name, date_trunc('month', l.lesson_date)::DATE AS month_start, l.lesson_type,
-       count(DISTINCT l.id) AS lessons,
-       sum((hour(CAST(t.end_time AS TIME)) * 60 + minute(CAST(t.end_time AS TIME)))
-         - (hour(CAST(t.start_time AS TIME)) * 60 + minute(CAST(t.start_time AS TIME)))) AS minutes
-FROM group_lesson gl JOIN lessons l ON gl.lesson_id = l.id JOIN dim_lesson_time t ON l.lesson_number = t.lesson_number
-GROUP BY 1, 2, 3, 4"""
-
 FREE_ROOM_COUNTS_BY_SLOT_SQL = _N + "," + STAR_TABLES_SQL + """,
 grid AS (SELECT d.lesson_date, s.lesson_number, b.building FROM (SELECT DISTINCT lesson_date FROM lessons) d
          CROSS JOIN (SELECT lesson_number FROM dim_lesson_time) s CROSS JOIN (SELECT DISTINCT building FROM auditoriums) b)
@@ -158,16 +145,3 @@ SELECT g.lesson_date, g.lesson_number, g.building,
 FROM grid g LEFT JOIN auditoriums a ON a.building IS NOT DISTINCT FROM g.building
   AND NOT EXISTS (SELECT 1 FROM lessons l WHERE l.auditorium_id = a.id AND l.lesson_date = g.lesson_date AND l.lesson_number = g.lesson_number)
 GROUP BY 1, 2, 3"""
-
-ROOM_CAPACITY_SHORTFALL_SQL = _N + "," + STAR_TABLES_SQL + """
-SELECT f.lesson_key, f.auditorium_key, a.capacity, f.total_students, f.total_students - a.capacity AS shortfall
-FROM fact_lessons f JOIN dim_auditorium a ON f.auditorium_key = a.auditorium_key
-WHERE a.capacity IS NOT NULL AND f.total_students > a.capacity"""
-
-LECTURE_STREAMS_SQL = _N + """,
-pairs AS (SELECT DISTINCT a.group_id AS x, b.group_id AS y FROM group_lesson a JOIN group_lesson b ON a.lesson_id = b.lesson_id),
-reach(x, y) AS (
-  WITH RECURSIVE r(x, y) AS (SELECT id, id FROM groups UNION SELECT r.x, p.y FROM r JOIN pairs p ON r.y = p.x)
-  SELECT x, y FROM r),
-comp AS (SELECT x AS group_id, min(y) AS stream_id FROM reach GROUP BY x)
-SELECT group_id, stream_id, count(*) OVER (PARTITION BY stream_id) AS stream_size FROM comp"""

@@ -111,13 +111,16 @@ def check_foreign_key(norm: Normalised) -> DataFrame:
     ])
 
 
-def quarantine(feeds: Feeds, norm: Normalised) -> DataFrame:
-    """All rule breaches in one table: rule family, table and a description of the row."""
+def quarantine(feed_breaches: DataFrame, norm: Normalised) -> DataFrame:
+    """All rule breaches in one table: rule family, table and a description of the row.
+
+    feed_breaches is the result of check_types, which runs before the tables are loaded.
+    """
     def tag(df: DataFrame, rule: str, table: Column, detail: Column) -> DataFrame:
         return df.select(F.lit(rule).alias("rule"), table.alias("table_name"), detail.alias("detail"))
 
     return union_all([
-        tag(check_types(feeds), "check_types", F.col("feed"), F.concat_ws("=", "column_name", "value")),
+        tag(feed_breaches, "check_types", F.col("feed"), F.concat_ws("=", "column_name", "value")),
         tag(check_not_null(norm), "check_not_null", F.col("table_name"), F.concat_ws(" row ", "column_name", F.col("row_id").cast("string"))),
         tag(check_unique(norm), "check_unique", F.col("table_name"), F.concat_ws("=", "key_columns", "key_value")),
         tag(check_predicate(norm), "check_predicate", F.col("table_name"), F.concat_ws(" row ", "rule", F.col("row_id").cast("string"))),
@@ -146,19 +149,24 @@ def delete_cascade(
     """The eight tables after deleting subjects (by name), groups and users (by id).
 
     A subject takes its lessons and their links with it, a group its links, a user
-    their actions. Users of a deleted group stay (their reference is cleared by
-    delete_set_null). Each argument is a one-column DataFrame of keys.
+    their actions. Users of a deleted group stay without a group. Each argument is a
+    one-column DataFrame of keys.
     """
     names = subject_names.toDF("subject_name").where(F.col("subject_name").isNotNull()).distinct()
     gids = group_ids.toDF("group_id").distinct()
     uids = user_ids.toDF("user_id").distinct()
     lessons = norm.lessons.join(names, "subject_name", "left_anti")
     gone_lessons = norm.lessons.join(names, "subject_name", "left_semi").select(F.col("id").alias("lesson_id"))
+    users = (
+        norm.users.join(uids.withColumnRenamed("user_id", "id"), "id", "left_anti")
+        .join(gids.withColumn("_gone", F.lit(True)), "group_id", "left")
+        .withColumn("group_id", F.when(F.col("_gone").isNull(), F.col("group_id")))
+    )
     return {
         "groups": norm.groups.join(gids.withColumnRenamed("group_id", "id"), "id", "left_anti"),
         "subjects": norm.subjects.join(names.withColumnRenamed("subject_name", "name"), "name", "left_anti"),
         "auditoriums": norm.auditoriums,
-        "users": norm.users.join(uids.withColumnRenamed("user_id", "id"), "id", "left_anti"),
+        "users": users.select(*norm.users.columns),
         "lesson_time": norm.lesson_time,
         "lessons": lessons.select(*norm.lessons.columns),
         "group_lesson": norm.group_lesson.join(gone_lessons, "lesson_id", "left_anti").join(gids, "group_id", "left_anti").select(*norm.group_lesson.columns),
@@ -234,23 +242,6 @@ UNION ALL SELECT 'user_actions', 'user_id', id FROM user_actions WHERE user_id I
 UNION ALL SELECT 'user_actions', 'action_type', id FROM user_actions WHERE action_type IS NULL
 UNION ALL SELECT 'user_actions', 'timestamp', id FROM user_actions WHERE "timestamp" IS NULL"""
 
-CHECK_UNIQUE_SQL = _N + """
-SELECT 'lesson_time' AS table_name, 'lesson_number' AS key_columns, CAST(lesson_number AS VARCHAR) AS key_value, count(*) AS occurrences
-  FROM lesson_time WHERE lesson_number IS NOT NULL GROUP BY lesson_number HAVING count(*) > 1
-UNION ALL SELECT 'groups', 'name', name, count(*) FROM groups WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
-UNION ALL SELECT 'subjects', 'name', name, count(*) FROM subjects WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
-UNION ALL SELECT 'auditoriums', 'building,auditorium_number', building || '|' || auditorium_number, count(*) FROM auditoriums
-  WHERE building IS NOT NULL AND auditorium_number IS NOT NULL GROUP BY building, auditorium_number HAVING count(*) > 1
-UNION ALL SELECT 'users', 'tg_id', CAST(tg_id AS VARCHAR), count(*) FROM users WHERE tg_id IS NOT NULL GROUP BY tg_id HAVING count(*) > 1
-UNION ALL SELECT 'group_lesson', 'group_id,lesson_id', CAST(group_id AS VARCHAR) || '|' || CAST(lesson_id AS VARCHAR), count(*)
-  FROM group_lesson GROUP BY group_id, lesson_id HAVING count(*) > 1
-UNION ALL SELECT 'groups', 'id', CAST(id AS VARCHAR), count(*) FROM groups GROUP BY id HAVING count(*) > 1
-UNION ALL SELECT 'subjects', 'id', CAST(id AS VARCHAR), count(*) FROM subjects GROUP BY id HAVING count(*) > 1
-UNION ALL SELECT 'auditoriums', 'id', CAST(id AS VARCHAR), count(*) FROM auditoriums GROUP BY id HAVING count(*) > 1
-UNION ALL SELECT 'users', 'id', CAST(id AS VARCHAR), count(*) FROM users GROUP BY id HAVING count(*) > 1
-UNION ALL SELECT 'lessons', 'id', CAST(id AS VARCHAR), count(*) FROM lessons GROUP BY id HAVING count(*) > 1
-UNION ALL SELECT 'user_actions', 'id', CAST(id AS VARCHAR), count(*) FROM user_actions GROUP BY id HAVING count(*) > 1"""
-
 CHECK_PREDICATE_SQL = _N + """
 SELECT 'groups' AS table_name, 'name_not_empty' AS rule, id AS row_id FROM groups WHERE name = ''
 UNION ALL SELECT 'subjects', 'name_not_empty', id FROM subjects WHERE name = ''
@@ -265,22 +256,6 @@ SELECT 'lessons' AS table_name, id AS row_id, lesson_type AS value FROM lessons
 UNION ALL SELECT 'auditoriums', id, type FROM auditoriums
   WHERE type NOT IN ('CLASSROOM', 'LECTURE_HALL', 'COMPUTER_LAB', 'LABORATORY', 'SEMINAR_ROOM', 'SPORTS_HALL', 'GYM', 'CONFERENCE_ROOM')"""
 
-CHECK_FOREIGN_KEY_SQL = _N + """
-SELECT 'users' AS child_table, 'group_id' AS child_column, id AS row_id, CAST(group_id AS VARCHAR) AS value FROM users
-  WHERE group_id IS NOT NULL AND group_id NOT IN (SELECT id FROM groups)
-UNION ALL SELECT 'lessons', 'subject_name', id, subject_name FROM lessons
-  WHERE subject_name IS NOT NULL AND subject_name NOT IN (SELECT name FROM subjects WHERE name IS NOT NULL)
-UNION ALL SELECT 'lessons', 'auditorium_id', id, CAST(auditorium_id AS VARCHAR) FROM lessons
-  WHERE auditorium_id IS NOT NULL AND auditorium_id NOT IN (SELECT id FROM auditoriums)
-UNION ALL SELECT 'lessons', 'lesson_number', id, CAST(lesson_number AS VARCHAR) FROM lessons
-  WHERE lesson_number IS NOT NULL AND lesson_number NOT IN (SELECT lesson_number FROM lesson_time WHERE lesson_number IS NOT NULL)
-UNION ALL SELECT 'group_lesson', 'group_id', lesson_id, CAST(group_id AS VARCHAR) FROM group_lesson
-  WHERE group_id NOT IN (SELECT id FROM groups)
-UNION ALL SELECT 'group_lesson', 'lesson_id', lesson_id, CAST(lesson_id AS VARCHAR) FROM group_lesson
-  WHERE lesson_id NOT IN (SELECT id FROM lessons)
-UNION ALL SELECT 'user_actions', 'user_id', id, CAST(user_id AS VARCHAR) FROM user_actions
-  WHERE user_id NOT IN (SELECT id FROM users)"""
-
 CHECK_TYPES_SQL = """
 SELECT 'auditorium_feed' AS feed, c AS column_name, v AS value FROM (
   SELECT 'name' AS c, name AS v, 100 AS n FROM auditorium_feed

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d+)$")
 
@@ -93,3 +94,23 @@ class TableStore:
         if not parts:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*[f"{self._table_dir(name)}/part-{p}" for p in parts])
+
+    def publish(self, release: str, folders: dict[str, str]) -> None:
+        """Make written snapshots the current ones of a release, all at once.
+
+        The release is one small table naming each snapshot's folder; its commit is what
+        readers see change.
+        """
+        rows = list(folders.items())
+        self.write(f"releases/{release}", self.spark.createDataFrame(rows, "name string, folder string").coalesce(1))
+
+    def write_release(self, release: str, tables: dict[str, DataFrame]) -> None:
+        self.publish(release, {name: self.write(name, df) for name, df in tables.items()})
+
+    def has_release(self, release: str) -> bool:
+        return self.has(f"releases/{release}")
+
+    def read_release(self, release: str, name: str) -> DataFrame:
+        """A table as of the newest complete release."""
+        folder = self.read(f"releases/{release}").where(F.col("name") == name).first()["folder"]
+        return self.spark.read.parquet(folder)

@@ -23,13 +23,9 @@ ACTION_KEY = ["user_id", "action_type", "timestamp"]
 ACTION_COLUMNS = ["user_id", "action_type", "command_name", "timestamp", "metadata"]
 
 
-def action_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The action feed as a stream of Parquet files, oldest first."""
-    return (
-        spark.readStream.schema(ACTION_FEED)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def action_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The action feed as a stream of Parquet files; a batch takes all files that arrived."""
+    return spark.readStream.schema(ACTION_FEED).parquet(source_dir)
 
 
 def event_time(c: str):
