@@ -90,7 +90,7 @@ class SubwordClassifier:
 
 
 def fit_subword_classifier(
-    texts: list[str], toxic: np.ndarray, width: int = 8, steps: int = 100, rate: float = 6.0, seed: int = 7
+    texts: list[str], toxic: np.ndarray, width: int = 8, steps: int = 200, rate: float = 6.0, seed: int = 7
 ) -> SubwordClassifier:
     """Learn n-gram vectors and softmax together from document labels.
 
