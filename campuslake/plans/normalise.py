@@ -285,6 +285,11 @@ class Normalised:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @property
+    def from_feeds(self) -> bool:
+        """Whether every table is derived from the feeds."""
+        return not self._given
+
     def built_here(self, name: str) -> bool:
         """Whether table `name` is derived from the feeds here rather than handed in."""
         return name not in self._given

@@ -106,3 +106,10 @@ def test_components_match_union_find_on_a_long_chain(spark):
         spark.createDataFrame(edges, "node long, container long"),
     ).collect()
     assert {r.node: r.component for r in got} == want
+
+
+@pytest.mark.parametrize("rollup", [q.agg_weekly_group_metrics, q.agg_monthly_subject_metrics])
+def test_rollups_read_the_lesson_feed_at_most_three_times(spark, data_root, rollup):
+    plan = _plan(rollup(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "lesson_feed" in line]
+    assert 1 <= len(scans) <= 3
