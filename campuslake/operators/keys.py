@@ -12,12 +12,6 @@ Range bounds come from sampling, and the order in which shuffled rows arrive is
 fixed, so two evaluations of the same plan may cut the ranges differently. The tagged
 rows are therefore written once with a reliable checkpoint, and both the counts and the
 numbering read that copy; it also survives the loss of an executor.
-
-Inputs that Spark's own plan statistics (the estimate behind automatic broadcast joins)
-put under SINGLE_TASK_BYTES are numbered by one ordered window in a single task instead:
-over a total order that is deterministic without a checkpoint, and it saves the
-sampling, checkpoint and offset jobs. For joins the estimate multiplies the inputs'
-sizes, so it errs towards the range-partitioned path.
 """
 
 from __future__ import annotations
@@ -38,24 +32,12 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-# Largest estimated input numbered in a single task.
-SINGLE_TASK_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of the optimised plan, in bytes."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
 def assign_ids(
     df: DataFrame,
     order: list[str | Column],
     id_col: str = "id",
     start: int | Column = 1,
     num_partitions: int | None = None,
-    single_task_bytes: int = SINGLE_TASK_BYTES,
-    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add id_col numbering the rows start, start+1, ... in the given order.
 
@@ -63,19 +45,9 @@ def assign_ids(
     result to be repeatable the order must be total: rows that tie on it must be
     identical. `start` may be a literal or a one-row-per-partition-safe Column such as
     a literal derived from a scalar.
-
-    `bounded_by` names a frame known to be at least as large as df, such as the input of
-    a many-to-one join and an aggregate that produced it. Spark estimates a join as the
-    product of its sides, so without it such inputs always take the range path.
     """
     sort = [o if isinstance(o, Column) else ascending(o)[0] for o in order]
     base = start if isinstance(start, Column) else F.lit(start)
-    size = estimated_bytes(df)
-    if bounded_by is not None:
-        size = min(size, estimated_bytes(bounded_by))
-    if size <= single_task_bytes:
-        rank = F.row_number().over(Window.orderBy(*sort))
-        return df.withColumn(id_col, (base.cast("long") + rank - 1).cast("long"))
     n = _partitions(df, num_partitions)
     ranged = (
         df.repartitionByRange(n, *sort)

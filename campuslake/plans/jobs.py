@@ -213,13 +213,13 @@ def incremental_action_load(store: TableStore, batch_actions: DataFrame, users:
     a rerun of a committed batch finds every key present and adds nothing.
     """
     from campuslake.operators.keys import assign_ids
-    from campuslake.plans.normalise import load_user_actions
+    from campuslake.plans.normalise import dedup_user_actions
 
     stored = store.read_parts("user_actions")
     done = set(store.committed_parts("user_actions"))
     if batch_name in done:
         return stored
-    fresh = load_user_actions(batch_actions, users).drop("id")
+    fresh = dedup_user_actions(batch_actions, users)
     key = ["user_id", "action_type", "timestamp"]
     if stored is not None:
         present = stored.select(*key)

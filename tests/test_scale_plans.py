@@ -19,28 +19,22 @@ def test_report_filter_is_pushed_to_scan(spark, data_root):
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
 
 
-# Both numbering paths: one ordered window for small inputs, range partitions otherwise.
-PATHS = pytest.mark.parametrize("single_task_bytes", [1 << 40, 0], ids=["one-task", "ranges"])
-
-
-@PATHS
-def test_dense_ids_are_one_to_n(spark, single_task_bytes):
+def test_dense_ids_are_one_to_n(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v")).repartition(13)
-    ids = assign_ids(df, ["k", "v"], single_task_bytes=single_task_bytes).select("id", "k", "v").collect()
+    ids = assign_ids(df, ["k", "v"]).select("id", "k", "v").collect()
     assert sorted(r.id for r in ids) == list(range(1, 5001))
     ordered = sorted(ids, key=lambda r: (r.k, r.v))
     assert [r.id for r in ordered] == list(range(1, 5001))
 
 
-@PATHS
-def test_dense_ids_stay_consistent_when_columns_are_pruned(spark, single_task_bytes):
+def test_dense_ids_stay_consistent_when_columns_are_pruned(spark):
     # Input whose row order after the shuffle is not fixed, numbered and then narrowed
     # to a few columns: the counts and the numbering must still agree.
     df = (
         spark.range(0, 20000).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
         .groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"), F.max("g").alias("m"))
     )
-    rows = assign_ids(df, ["v"], start=F.lit(1), single_task_bytes=single_task_bytes).select("id", "v").collect()
+    rows = assign_ids(df, ["v"], start=F.lit(1)).select("id", "v").collect()
     assert sorted((r.v, r.id) for r in rows) == [(v, v + 1) for v in range(20000)]
 
 
