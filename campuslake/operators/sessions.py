@@ -55,15 +55,15 @@ def next_event_pairs(
     one follows within within_seconds. Events are ordered by (ts, tiebreak); pass
     tiebreak=None when (key, ts) is already unique.
 
-    Because a partner lies at most within_seconds later, it is in the same hour slice
-    or the next one when within_seconds <= 3600: pairs inside a slice come from `lead`,
-    and across slices from each slice's last and the following slice's first event.
+    Slices are an hour long, or within_seconds if that is more, so a partner is in the same
+    slice or the next one: pairs inside a slice come from `lead`, and across slices from
+    each slice's last and the following slice's first event.
     """
-    if within_seconds > 3600:
-        raise ValueError("within_seconds must be at most one hour")
     limit_us = within_seconds * 1_000_000
+    slice_us = max(limit_us, 3_600_000_000)
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
     ties = [tiebreak] if tiebreak else []
-    ev = events.select(key, ts, *ties, value).withColumn(_SLICE, _slice_of(ts))
+    ev = events.select(key, ts, *ties, value).withColumn(_SLICE, F.floor(since / slice_us))
     in_slice = Window.partitionBy(key, _SLICE).orderBy(ts, *ties)
     inner = (
         ev.withColumn("_to", F.lead(value).over(in_slice))
@@ -76,7 +76,7 @@ def next_event_pairs(
     ends = ev.groupBy(key, _SLICE).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     cur = ends.select(key, F.col(_SLICE).alias("_s"), F.col("_last.t").alias("_lt"), F.col("_last.v").alias("from_value"))
     nxt = ends.select(
-        key, (F.col(_SLICE) - F.expr("INTERVAL 1 HOUR")).alias("_s"),
+        key, (F.col(_SLICE) - 1).alias("_s"),
         F.col("_first.t").alias("_ft"), F.col("_first.v").alias("to_value"),
     )
     across = (

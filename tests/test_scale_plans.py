@@ -107,3 +107,25 @@ def test_rollups_read_the_lesson_feed_at_most_three_times(spark, data_root, roll
     plan = _plan(rollup(spark, os.path.join(data_root, "sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "lesson_feed" in line]
     assert 1 <= len(scans) <= 3
+
+
+@pytest.mark.parametrize("within", [60, 3_600, 20_000])
+def test_next_event_pairs_match_a_walk_over_each_key(spark, within):
+    from collections import defaultdict
+
+    from campuslake.operators.sessions import next_event_pairs
+
+    # Made-up events: three keys, gaps from seconds to hours.
+    events = spark.range(0, 600).select(
+        (F.col("id") % 3).alias("k"), F.col("id").cast("string").alias("v"),
+        F.timestamp_seconds(F.lit(1_780_000_000) + F.col("id") * F.col("id") * 7 % 900_001).cast("timestamp_ntz").alias("t"),
+    )
+    by_key = defaultdict(list)
+    for r in events.collect():
+        by_key[r.k].append((r.t, r.v))
+    want = [
+        (k, a[1], b[1]) for k, rows in by_key.items() for a, b in zip(sorted(rows), sorted(rows)[1:])
+        if (b[0] - a[0]).total_seconds() <= within
+    ]
+    got = [tuple(r) for r in next_event_pairs(events, "k", "t", "v", "v", within).collect()]
+    assert sorted(got) == sorted(want)
