@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import approx, engagement, history, jobs, models, normalise, reports, star, timetable, validation
+from campuslake.plans import approx, engagement, history, jobs, models, normalise, notices, references, reports, room_moves, star, timetable, validation
 from campuslake.functions.dates import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from campuslake.session import configure, work_dir
 from campuslake.sources.feeds import Feeds
@@ -195,6 +195,11 @@ def feed_duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.feed_duplicate_summary(Feeds(spark, data_dir))
 
 
+def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return references.unmatched_references(Feeds(spark, data_dir))
+
+
 def _ids(spark: SparkSession, values: list[int], name: str) -> DataFrame:
     return spark.createDataFrame([(v,) for v in values], f"{name} bigint")
 
@@ -331,6 +336,19 @@ def group_subject_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.group_subject_hours(s.norm.group_lesson, s.norm.lessons, s.dim_lesson_time)
 
 
+def group_day_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    rooms = normalise.room_rows(n.feeds.auditoriums)
+    _, links = normalise.lesson_link_rows(n.feeds.lessons, rooms, n.feeds.users)
+    timetables = notices.group_day_timetable(links, rooms, star.valid_slots(n.lesson_time))
+    return jobs.publish_timetables(TableStore(spark, work_dir(spark, "group_day_timetable")), timetables)
+
+
+def room_reassignment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return room_moves.room_reassignment_plan(s.fact_lessons, s.dim_auditorium)
+
+
 # Approximate metrics
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campuslake.operators.ordering import col
 
-# The semester the reference calendar covers, both ends included.
+# The semester the calendar covers by default, both ends included.
 SEMESTER_START = dt.date(2026, 5, 1)
 SEMESTER_END = dt.date(2026, 9, 30)
 # The reporting date and load time used when a job is not given one.

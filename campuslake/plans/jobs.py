@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,39 +98,82 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
     silently. Dimensions are only extended with members not yet stored, and facts and
     rollups are rewritten whole, so a rerun adds no duplicates.
     """
-    from campuslake.plans.star import Star, agg_monthly_subject_metrics, agg_weekly_group_metrics
+    def put(name: str, df: DataFrame) -> DataFrame:
+        if name in NATURAL_KEYS and store.has(name):
+            df = grown_dimension(store.read(name), df, NATURAL_KEYS[name], DIMENSION_KEYS[name], SOURCE_IDS[name])
+        store.write(name, df)
+        return store.read(name)
 
-    star = Star(norm, as_of=as_of, load_ts=load_ts)
-    dims = {
-        "dim_date": star.dim_date, "dim_group": star.dim_group, "dim_subject": star.dim_subject,
-        "dim_auditorium": star.dim_auditorium, "dim_lesson_time": star.dim_lesson_time,
-    }
-    source_ids = {"dim_group": "group_id", "dim_subject": "subject_id", "dim_auditorium": "auditorium_id", "dim_lesson_time": "lesson_number", "dim_date": "date_key"}
-    for name, df in dims.items():
-        _write_dimension(store, name, df, source_ids[name])
-    for name in dims:
-        setattr(star, name, store.read(name))
-    _write_dimension(store, "dim_user", star.dim_user, "user_id")
-    star.dim_user = store.read("dim_user")
-
-    store.write("fact_lessons_by_source", star.fact_lessons_by_source)
-    star.fact_lessons_by_source = store.read("fact_lessons_by_source")
-    store.write("fact_lessons", star.fact_lessons)
-    store.write("bridge_group_lesson", star.bridge_group_lesson)
-    store.write("fact_user_actions", star.fact_user_actions)
-    facts, bridge, activity = (store.read(n) for n in ("fact_lessons", "bridge_group_lesson", "fact_user_actions"))
-    store.write("agg_weekly_group_metrics", agg_weekly_group_metrics(bridge, facts, star.dim_user, activity, load_ts, corrected))
-    store.write("agg_monthly_subject_metrics", agg_monthly_subject_metrics(facts, bridge, load_ts, corrected))
+    _store_star(norm, put, as_of, load_ts, corrected)
     store.write("star_orphans", star_orphans(store))
     return _counts({name: store.read(name) for name in STAR_ORDER})
 
 
+def _store_star(norm: Normalised, put: Callable[[str, DataFrame], DataFrame], as_of: dt.date, load_ts: dt.datetime, corrected: bool) -> None:
+    """Store each star table with `put`, which returns it as stored, for those that build on it."""
+    from campuslake.plans.star import Star, agg_monthly_subject_metrics, agg_weekly_group_metrics
+
+    star = Star(norm, as_of=as_of, load_ts=load_ts)
+    for name in ["dim_date", "dim_group", "dim_subject", "dim_auditorium", "dim_lesson_time", "dim_user", "fact_lessons_by_source"]:
+        setattr(star, name, put(name, getattr(star, name)))
+    facts = put("fact_lessons", star.fact_lessons)
+    bridge = put("bridge_group_lesson", star.bridge_group_lesson)
+    activity = put("fact_user_actions", star.fact_user_actions)
+    put("agg_weekly_group_metrics", agg_weekly_group_metrics(bridge, facts, star.dim_user, activity, load_ts, corrected))
+    put("agg_monthly_subject_metrics", agg_monthly_subject_metrics(facts, bridge, load_ts, corrected))
+
+
+def rebuild_warehouse(feeds, store: TableStore, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
+    """Build all normalised and star tables afresh and open each to SQL under its name.
+
+    The nineteen tables replace the previous ones together, once all are stored. Returns
+    layer, table_name and row_count, counted in SQL by those names.
+    """
+    folders = {}
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        folders[name] = store.write(name, df)
+        return store.spark.read.parquet(folders[name])
+
+    norm = Normalised(feeds, load_ts)
+    for name in TABLE_ORDER:  # a table builds on the stored copies of those before it
+        setattr(norm, name, put(name, norm.table(name)))
+    _store_star(Normalised.from_tables(feeds, norm.tables(), load_ts), put, as_of, load_ts, corrected=False)
+    layers = {"normalised": TABLE_ORDER, "star": STAR_ORDER}
+    store.publish("warehouse", {name: folders[name] for names in layers.values() for name in names})
+    open_warehouse(store)
+    return union_all([
+        store.spark.sql(f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM `{name}`")
+        for layer, names in layers.items() for name in names
+    ])
+
+
+def open_warehouse(store: TableStore) -> None:
+    """Make every table of the newest warehouse a view of its name in this session."""
+    for name, folder in store.release_folders("warehouse").items():
+        store.spark.read.parquet(folder).createOrReplaceTempView(name)
+
+
+def publish_timetables(store: TableStore, timetables: DataFrame) -> DataFrame:
+    """Store the groups' daily timetables by date, so that a day's answers are read alone."""
+    store.write_by_day("group_day_timetable", timetables, "lesson_date", ["group_name"])
+    return store.read("group_day_timetable", timetables.schema).select(*timetables.columns)
+
+
 # What identifies a member of each dimension from one load to the next. Source ids are
 # dense ranks and shift when members are added, so they can't.
 NATURAL_KEYS = {
     "dim_group": ["group_name"], "dim_subject": ["subject_name"], "dim_auditorium": ["building", "auditorium_number"],
     "dim_lesson_time": ["lesson_number"], "dim_user": ["tg_id"],
 }
+DIMENSION_KEYS = {
+    "dim_group": "group_key", "dim_subject": "subject_key", "dim_auditorium": "auditorium_key", "dim_lesson_time": "lesson_time_key",
+    "dim_user": "user_key",
+}
+SOURCE_IDS = {
+    "dim_group": "group_id", "dim_subject": "subject_id", "dim_auditorium": "auditorium_id", "dim_lesson_time": "lesson_number",
+    "dim_user": "user_id",
+}
 
 
 def grown_dimension(stored: DataFrame, loaded: DataFrame, natural: list[str], key: str, source_id: str) -> DataFrame:
@@ -152,14 +196,6 @@ def grown_dimension(stored: DataFrame, loaded: DataFrame, natural: list[str], ke
     return found.select(*columns).unionByName(fresh.select(*columns)).unionByName(gone.select(*columns))
 
 
-def _write_dimension(store: TableStore, name: str, df: DataFrame, source_id: str) -> None:
-    """Write a dimension, keeping stored members and their keys. Date keys are the dates."""
-    if name in NATURAL_KEYS and store.has(name):
-        key = [c for c in df.columns if c.endswith("_key")][0]
-        df = grown_dimension(store.read(name), df, NATURAL_KEYS[name], key, source_id)
-    store.write(name, df)
-
-
 def star_orphans(store: TableStore) -> DataFrame:
     """Fact rows whose keys are missing from their dimensions."""
     from campuslake.operators.quality import orphans

@@ -5,15 +5,18 @@ Parquet has no row-level updates, so every change writes a new snapshot of a tab
 are in place, and readers take the newest version that has it: a reader never sees a
 half-written snapshot, and the previous one stays readable until the new one is done.
 Appends go to `<root>/<table>/part-<name>/` folders read together, which lets a
-restarted job replace an unfinished part without touching committed ones.
+restarted job replace an unfinished part without touching committed ones. A table kept by
+day has one folder per date, and a release can replace some of them and keep the others.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d+)$")
 
@@ -69,12 +72,21 @@ class TableStore:
     def has(self, name: str) -> bool:
         return bool(self.committed_versions(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed snapshot of the table."""
+    def write_by_day(self, name: str, df: DataFrame, day: str, within: list[str]) -> str:
+        """Write a snapshot with one folder per date of column `day`.
+
+        Rows are ranged by date and then by `within`, so that a date has few files and a
+        busy one is written by several tasks.
+        """
+        return self.write(name, df.repartitionByRange(day, *within), partition_by=[day])
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The newest committed snapshot of the table; give the schema if it may hold no file."""
         versions = self.committed_versions(name)
         if not versions:
             raise FileNotFoundError(f"no committed snapshot of {name} under {self.root}")
-        return self.spark.read.parquet(f"{self._table_dir(name)}/v{versions[-1]}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self._table_dir(name)}/v{versions[-1]}")
 
     def write_part(self, name: str, part: str, df: DataFrame) -> str:
         """Write (or rewrite) one named part of an append-only table."""
@@ -110,6 +122,17 @@ class TableStore:
     def has_release(self, release: str) -> bool:
         return self.has(f"releases/{release}")
 
+    def release_folders(self, release: str) -> dict[str, str]:
+        """The folder of each table, or table and date, in the newest complete release."""
+        if not self.has_release(release):
+            return {}
+        return {r["name"]: r["folder"] for r in self.read(f"releases/{release}").collect()}
+
+    def read_days(self, folders: dict[str, str], name: str, days: list[dt.date], schema: T.StructType) -> DataFrame:
+        """The rows of some dates of a table, given the release's folders; other dates aren't touched."""
+        paths = [folders[f"{name}/{d}"] for d in days if f"{name}/{d}" in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read_release(self, release: str, name: str) -> DataFrame:
         """A table as of the newest complete release."""
         folder = self.read(f"releases/{release}").where(F.col("name") == name).first()["folder"]
