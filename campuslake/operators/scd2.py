@@ -76,15 +76,18 @@ def history_violations(history: DataFrame) -> DataFrame:
         "user_id", "user_key", "valid_from", "valid_to", "is_current",
         F.when(non_empty, end).alias("_end"),
     )
-    rows = rows.withColumn(
-        "_covered_to", F.max("_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_prev_to", F.lag("valid_to").over(ordered)).withColumn("_has_prev", F.row_number().over(ordered) > 1)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    day_before = F.date_sub("valid_from", 1)
+    # A gap before an earlier version is that version's own, so days are checked from there on.
+    rows = rows.withColumn("_covered_to", F.max("_end").over(earlier)).withColumn(
+        "_checked_to", F.max(F.greatest("_end", day_before)).over(earlier)
+    )
     per_user = rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count(F.when(F.col("is_current"), 1)).alias("_currents"),
         F.max((F.col("valid_to") < F.col("valid_from")).cast("int")).alias("_inverted"),
         F.max((non_empty & (F.col("valid_from") <= F.col("_covered_to"))).cast("int")).alias("_overlap"),
-        F.max((F.col("_has_prev") & (F.col("valid_from") > F.date_add("_prev_to", 1))).cast("int")).alias("_gap"),
+        F.max((day_before > F.col("_checked_to")).cast("int")).alias("_gap"),
     )
     broken = F.filter(
         F.array(

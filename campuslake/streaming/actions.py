@@ -9,8 +9,11 @@ rewrites the same part instead of adding a second copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campuslake.functions.metadata import int_field
 from campuslake.operators.dedup import first_per_key
@@ -111,39 +114,62 @@ def hourly_command_counts(spark: SparkSession, source_dir: str, store: TableStor
     _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
+SESSION_EVENTS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("action_type", T.StringType()), T.StructField("timestamp", T.TimestampNTZType()),
+])
+SESSION_PIECES = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("session_start", T.TimestampNTZType()), T.StructField("session_end", T.TimestampNTZType()),
+    T.StructField("actions", T.LongType()), T.StructField("commands", T.LongType()),
+])
+
+
 def user_sessions(spark: SparkSession, source_dir: str, users: DataFrame, store: TableStore, checkpoint: str, gap_minutes: int = 30) -> None:
     """Gap sessions kept up to date as actions arrive, late ones included.
 
-    Each batch stores its new actions, then recomputes the sessions of the users it
-    touched from their stored actions, so a late action that bridges two sessions merges
-    them. Sessions are written per batch; the newest batch touching a user holds them.
+    Actions and the sessions' pieces, cut at midnight, are stored by date. A batch merges its
+    actions into the dates they fall on and cuts only those dates again; `close_sessions`
+    joins the pieces. Both tables change together, and a repeated batch changes nothing.
     """
     accounts = users.select("tg_id", F.col("id").alias("user_id"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = f"{batch_id:012d}"
-        known = batch.where(F.col("timestamp").isNotNull()).join(accounts, "tg_id").select(*ACTION_COLUMNS)
-        store.write_part("session_events", part, first_per_key(known, ACTION_KEY, ["command_name", "metadata"]))
-        events = store.read_parts("session_events")
-        touched = known.select("user_id").distinct()
-        mine = first_per_key(events.join(touched, "user_id", "left_semi"), ACTION_KEY, ["command_name", "metadata"])
-        sessions = gap_sessions(
-            mine, "user_id", "timestamp", gap_minutes * 60,
+        known = batch.where(F.col("timestamp").isNotNull()).join(accounts, "tg_id").select(*SESSION_EVENTS.names)
+        days = [r.day for r in known.select(F.to_date("timestamp").alias("day")).distinct().collect()]
+        if not days:
+            return
+        folders = store.release_folders("sessions")
+        events = store.read_days(folders, "session_events", days, SESSION_EVENTS).unionByName(known).distinct()
+        written = store.write_by_day("session_events", events.withColumn("day", F.to_date("timestamp")), "day", ["user_id", "timestamp"])
+        stored = spark.read.parquet(written).withColumn("user_day", F.struct("user_id", "day"))
+        pieces = gap_sessions(
+            stored, "user_day", "timestamp", gap_minutes * 60,
             {"commands": F.when(F.col("action_type") == "COMMAND", 1).otherwise(0).cast("long")},
-        )
-        store.write_part("session_versions", part, sessions.withColumn("_batch", F.lit(batch_id)))
+        ).select("user_day.*", "session_start", "session_end", F.col("events").alias("actions"), "commands")
+        cut = store.write_by_day("session_pieces", pieces, "day", ["user_id"])
+        folders |= {f"session_events/{d}": f"{written}/day={d}" for d in days}
+        folders |= {f"session_pieces/{d}": f"{cut}/day={d}" for d in days}
+        store.publish("sessions", folders)
 
     _run(action_stream(spark, source_dir).writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def current_sessions(store: TableStore) -> DataFrame:
-    versions = store.read_parts("session_versions")
-    newest = versions.groupBy("user_id").agg(F.max("_batch").alias("_batch"))
-    s = versions.join(newest, ["user_id", "_batch"])
-    return s.select(
-        "user_id", "session_start", "session_end", F.col("events").alias("actions"), F.col("commands").cast("long").alias("commands"),
-        F.floor(F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / 1_000_000).cast("long").alias("duration_seconds"),
-    )
+def close_sessions(store: TableStore, until: dt.datetime | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Write the sessions no action after `until` can extend, or all once the stream has ended."""
+    folders = store.release_folders("sessions")
+    days = [dt.date.fromisoformat(name.split("/")[1]) for name in folders if name.startswith("session_pieces/")]
+    pieces = store.read_days(folders, "session_pieces", days, SESSION_PIECES)
+    by_user = Window.partitionBy("user_id").orderBy("session_start")
+    gap = gap_minutes * 60_000_000
+    apart = F.timestamp_diff("MICROSECOND", F.lag("session_end").over(by_user), F.col("session_start")) > gap
+    numbered = pieces.withColumn("_starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_session", F.sum("_starts").over(by_user))
+    sessions = numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("actions").alias("actions"), F.sum("commands").alias("commands"),
+    ).withColumn("duration_seconds", F.floor(F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / 1_000_000).cast("long"))
+    if until is not None:
+        sessions = sessions.where(F.timestamp_diff("MICROSECOND", F.col("session_end"), F.lit(until).cast("timestamp_ntz")) > gap)
+    store.write("closed_sessions", sessions.drop("_session"))
+    return store.read("closed_sessions")
 
 
 def dedup_with_watermark(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, delay: str = "1 hour") -> None:
@@ -168,28 +194,33 @@ def dedup_with_watermark(spark: SparkSession, source_dir: str, store: TableStore
     _run(rows.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
 
 
-def latency_alerts(
-    spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
-    threshold_ms: int = 300, window: str = "5 minutes", delay: str = "10 minutes",
+def latency_by_window(
+    spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, window: str = "5 minutes", delay: str = "10 minutes"
 ) -> None:
-    """Alert on five-minute windows whose median API latency exceeds threshold_ms.
+    """Keep the median API latency of each window up to date.
 
-    Windows are closed by the event-time watermark and then emitted once (append mode).
+    A window is written whenever it changes, so an alert neither waits for the window to
+    close nor misses the last windows of the input. The watermark bounds the state: calls
+    more than `delay` late are left out.
     """
-    calls = (
+    medians = (
         action_stream(spark, source_dir)
         .where((F.col("action_type") == "API_CALL") & F.col("timestamp").isNotNull())
         .select(event_time("timestamp").alias("_event_time"), int_field("metadata", "latency_ms").alias("latency_ms"))
         .where(F.col("latency_ms").isNotNull())
         .withWatermark("_event_time", delay)
         .groupBy(F.window("_event_time", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("calls"), F.percentile_approx("latency_ms", 0.5, 1000).alias("median_ms"))
-        .where(F.col("median_ms") > threshold_ms)
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), F.col("w.end").cast("timestamp_ntz").alias("window_end"), "calls",
-                F.col("median_ms").cast("long").alias("median_ms"), F.lit(threshold_ms).cast("long").alias("threshold_ms"))
+        .agg(F.count(F.lit(1)).alias("calls"), F.percentile_approx("latency_ms", 0.5, 1000).cast("long").alias("median_ms"))
+        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), F.col("w.end").cast("timestamp_ntz").alias("window_end"), "calls", "median_ms")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_part("latency_alerts", f"{batch_id:012d}", batch)
+        store.write_part("latency_windows", f"{batch_id:012d}", batch.withColumn("_batch", F.lit(batch_id)))
+
+    _run(medians.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+
 
-    _run(calls.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+def latency_alerts(store: TableStore, threshold_ms: int = 300) -> DataFrame:
+    """The windows whose median latency, as last written, exceeds threshold_ms."""
+    current = latest_by_key(store.read_parts("latency_windows"), ["window_start", "window_end"], ["calls", "median_ms"])
+    return current.where(F.col("median_ms") > threshold_ms).withColumn("threshold_ms", F.lit(threshold_ms).cast("long"))

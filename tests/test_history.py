@@ -95,3 +95,15 @@ def test_actions_credit_the_group_held_on_the_day(spark, odd_dir):
         members[(day, group)].add(tg)
     got = {(r.activity_date, r.group_key): (r.actions, r.active_users) for r in q.actions_by_historical_group(spark, odd_dir).collect()}
     assert got == {k: (n, len(members[k])) for k, n in actions.items()}
+
+
+def test_a_gap_is_a_day_no_version_covers(spark):
+    day = "date'2026-06-{:02}'".format
+    versions = {
+        1: [(1, 5), (8, None)], 2: [(1, 5), (6, None)], 3: [(1, 10), (3, 4), (8, None)], 4: [(10, 8), (12, None)], 5: [(1, 5), (10, 8), (10, None)],
+    }
+    rows = " UNION ALL ".join(
+        f"SELECT {user}L AS user_id, {n}L AS user_key, {day(a)} AS valid_from, {day(b) if b else 'CAST(NULL AS DATE)'} AS valid_to, {b is None} AS is_current"
+        for user, spans in versions.items() for n, (a, b) in enumerate(spans)
+    )
+    assert {r.user_id for r in history_violations(spark.sql(rows)).where("rule = 'gap'").collect()} == {1, 4, 5}
