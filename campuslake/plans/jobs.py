@@ -244,7 +244,7 @@ def incremental_action_load(store: TableStore, batch_actions: DataFrame, users:
     """Append a batch of feed actions to the stored action table.
 
     Batch rows are resolved and deduplicated like the full load; keys already stored are
-    skipped, and new rows are numbered after the stored maximum in load order. The batch
+    skipped (only stored rows of the batch's time span are read for that), and new rows are numbered after the stored maximum in load order. The batch
     is written as one named part: a rerun of an unfinished batch rewrites that part, and
     a rerun of a committed batch finds every key present and adds nothing.
     """
@@ -258,7 +258,9 @@ def incremental_action_load(store: TableStore, batch_actions: DataFrame, users:
     fresh = dedup_user_actions(batch_actions, users)
     key = ["user_id", "action_type", "timestamp"]
     if stored is not None:
-        present = stored.select(*key)
+        span = batch_actions.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).first()
+        within = F.col("timestamp").between(F.lit(span["first"]).cast("timestamp_ntz"), F.lit(span["last"]).cast("timestamp_ntz"))
+        present = stored.where(within | F.col("timestamp").isNull()).select(*key)
         fresh = fresh.alias("f").join(
             present.alias("p"), [F.col(f"f.{k}").eqNullSafe(F.col(f"p.{k}")) for k in key], "left_anti"
         )
