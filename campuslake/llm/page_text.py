@@ -5,7 +5,8 @@ a page's marked article is hashed, subtrees are counted per host, and those that
 across many different pages are deleted. What a page marks as its article (`article`,
 `main`) is never a template, however often its paragraphs recur, and is all that remains
 of such a page. Elements that declare themselves as menus, adverts, forms, comments and
-the like go everywhere, so hosts with few pages are clean as well.
+the like go everywhere, so hosts with few pages are clean as well. A class, id or role says
+so only beside and inside the article: it removes neither the article nor what is around it.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ DECLARED = set(
     " alert popup modal newsletter subscribe sidebar complementary menu navbar nav navigation breadcrumb breadcrumbs"
     " pagination search comment comments disqus replies social share sharing related footer contentinfo".split()
 )
+# Names of a reader's comment or a list of them, unlike those of an article open to comments.
+COMMENT = re.compile(r"(?:^|\s)comments?(?:[-_](?:\d+|area|body|content|item|list|section|text|thread))?(?!\S)")
 
 
 class Page:
@@ -54,16 +57,18 @@ class Page:
         self.source = source
         self.parents, self.names, self.spans = [-1], [""], [[0, len(source)]]
         self.dropped, self.main = [False], [False]
-        self.blocks: list[tuple[int, str]] = []
-        self._pieces: list[str] = []
+        # The innermost article, main or comment around each element, whether its words
+        # declare it to be something else, and how many such elements it is in.
+        self._part, self._declared, self._depth = [""], [False], [0]
+        self._marks: dict[str, list[int]] = {"article": [], "main": []}
+        # Text with its element; None ends a block.
+        self._pieces: list[tuple[int, str | None]] = []
         self._read()
+        self._drop_declared()
 
     def _flush(self, node: int) -> None:
-        if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            self._pieces = []
-            if text:
-                self.blocks.append((node, text))
+        if self._pieces and self._pieces[-1][1] is not None:
+            self._pieces.append((node, None))
 
     def _read(self) -> None:
         source, stack, at = self.source, [0], 0
@@ -104,29 +109,73 @@ class Page:
 
     def _text(self, node: int, text: str) -> None:
         if text and not self.dropped[node]:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append((node, text))
 
     def _open(self, stack: list[int], name: str, attributes: str, start: int) -> None:
         parent = stack[-1]
-        main = self.main[parent] or name in ("article", "main")
-        dropped = self.dropped[parent] or name in DROPPED
+        part, dropped = self._part[parent], self.dropped[parent] or name in DROPPED
         said = {} if dropped or not attributes else {
             found[1].lower(): (found[2] or found[3] or found[4] or "").lower() for found in ATTRIBUTE.finditer(attributes)
         }
-        if said:
-            main = main or said.get("role") == "main"
-            words = set(re.split(r"[\s_-]+", " ".join(said.values())))
-            dropped = name not in ("html", "body") and (not words.isdisjoint(DECLARED) or "header" in words and not main)
+        values = " ".join(said.values())
+        marks = ""
+        if name == "main" or said.get("role") == "main":
+            marks = "main"
+        elif part in ("", "main"):
+            if values and name not in ("html", "body") and COMMENT.search(values):
+                part = "comment"
+            elif name == "article":
+                marks = "article"
+        if marks and part != "article":
+            part = marks
+            if not dropped:
+                self._marks[marks].append(len(self.names))
+        main = self.main[parent] or bool(marks)
+        declared = False
+        if values and not marks and name not in ("html", "body"):
+            words = set(re.split(r"[\s_-]+", values))
+            declared = not words.isdisjoint(DECLARED) or "header" in words and not main
         self.parents.append(parent)
         self.names.append(name)
         self.spans.append([start, len(self.source)])
         self.dropped.append(dropped or name == "header" and not main)
         self.main.append(main)
+        self._part.append(part)
+        self._declared.append(declared)
+        self._depth.append(self._depth[parent] + declared)
         stack.append(len(self.names) - 1)
 
     def _close(self, stack: list[int], end: int) -> None:
         self.spans[stack.pop()][1] = end
 
+    def _drop_declared(self) -> None:
+        """Drop elements by their words, except those around the article.
+
+        Of several articles, those in the fewest declared elements decide: others are
+        comments or teasers in a part of the page beside them.
+        """
+        around = set()
+        for marks in self._marks.values():
+            fewest = min((self._depth[node] for node in marks), default=0)
+            for node in [node for node in marks if self._depth[node] == fewest]:
+                while self._depth[node] and node not in around:
+                    around.add(node)
+                    node = self.parents[node]
+        for node, parent in enumerate(self.parents[1:], 1):
+            self.dropped[node] |= self.dropped[parent] or self._declared[node] and node not in around
+
+    def blocks(self) -> Iterator[tuple[int, str]]:
+        """Text blocks in page order, each with the element that it ends in."""
+        pieces: list[str] = []
+        for node, piece in self._pieces:
+            if piece is not None:
+                if not self.dropped[node]:
+                    pieces.append(html.unescape(piece))
+            elif pieces:
+                if text := " ".join("".join(pieces).split()):
+                    yield node, text
+                pieces = []
+
     def subtrees(self) -> dict[int, int]:
         """Hash of the source of every element that neither is in nor holds an article."""
         holds = set()
@@ -148,7 +197,7 @@ class Page:
             if parent in gone:
                 gone.add(node)
         marked = any(main and not dropped for main, dropped in zip(self.main, self.dropped, strict=True))
-        return "\n\n".join(text for node, text in self.blocks if node not in gone and (self.main[node] or not marked))
+        return "\n\n".join(text for node, text in self.blocks() if node not in gone and (self.main[node] or not marked))
 
 
 def host_of(url: str | None) -> str:

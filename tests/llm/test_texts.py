@@ -23,6 +23,20 @@ def test_article_blocks():
     assert page_text.Page(source).text(set()) == "A & B\n\nOne two three\n\nFour five six\n\nx\n\ny"
 
 
+@pytest.mark.parametrize(("source", "text"), [
+    ('<article class="post tag-search"><p>Story</p><div class="share">Share</div></article><div class="promo">Buy</div>', "Story"),
+    ('<div class="has-sidebar"><article><p>Story</p></article><div class="sidebar">Links</div></div>', "Story"),
+    ('<div class="with-header"><main id="search"><div class="has-sidebar"><article>Story</article></div></main></div>', "Story"),
+    ('<div role="main" class="notice">Story</div>', "Story"),
+    ('<article class="promo">One</article><article class="comments-open">Two</article>', "One\n\nTwo"),
+    ('<article>Story</article><div class="related"><article>Other</article></div><article class="comment-body">Nice</article>', "Story"),
+    ('<main><p>Story</p><section id="comments"><article>Nice</article></section></main>', "Story"),
+])
+def test_words_do_not_remove_the_article(source, text):
+    # Made-up pages whose classes and ids name parts beside the article.
+    assert page_text.Page(f"<body>{source}</body>").text(set()) == text
+
+
 def test_templates_are_learned_per_host(spark):
     def page(i, site):
         return f"<body><div><p>{site} welcomes you</p></div><div><p>Story {i} of {site}</p><p>Shared words</p></div></body>"
