@@ -163,6 +163,9 @@ class Page:
                     node = self.parents[node]
         for node, parent in enumerate(self.parents[1:], 1):
             self.dropped[node] |= self.dropped[parent] or self._declared[node] and node not in around
+        self.marked = any(main and not dropped for main, dropped in zip(self.main, self.dropped, strict=True))
+        if not self.marked:
+            self.main = [False] * len(self.main)
 
     def blocks(self) -> Iterator[tuple[int, str]]:
         """Text blocks in page order, each with the element that it ends in."""
@@ -196,8 +199,7 @@ class Page:
         for node, parent in enumerate(self.parents):
             if parent in gone:
                 gone.add(node)
-        marked = any(main and not dropped for main, dropped in zip(self.main, self.dropped, strict=True))
-        return "\n\n".join(text for node, text in self.blocks() if node not in gone and (self.main[node] or not marked))
+        return "\n\n".join(text for node, text in self.blocks() if node not in gone and self.main[node] == self.marked)
 
 
 def host_of(url: str | None) -> str:
@@ -210,23 +212,20 @@ def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in text_slices(batches, "html"):
         rows = []
         for page_id, url, source in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html")), strict=True):
-            host, content = host_of(url), xxhash.xxh64_intdigest(source or "") - (1 << 63)
-            rows += [(page_id, host, content, subtree) for subtree in {None, *Page(source or "").subtrees().values()}]
+            page, host, content = Page(source or ""), host_of(url), xxhash.xxh64_intdigest(source or "") - (1 << 63)
+            rows += [(page_id, host, content, subtree, page.marked) for subtree in {None, *page.subtrees().values()}]
         columns = list(zip(*rows, strict=True))
+        types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()), strict=True)],
-            names=["page_id", "host", "content", "subtree"],
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["page_id", "host", "content", "subtree", "marked"]
         )
 
 
-def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """host and subtree of what recurs on enough different pages of a host.
+def site_templates(listed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """host and subtree of what recurs on enough different pages of a host, from the listed subtrees.
 
     Exact copies of a page count once, or a page posted many times would erase itself.
     """
-    listed = bounded(pages.select("page_id", "url", "html")).mapInArrow(
-        _list_subtrees, "page_id long, host string, content long, subtree long"
-    )
     counts = listed.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
     hosts = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
     often = counts.where((F.col("count") >= min_pages) & F.col("subtree").isNotNull())
@@ -243,11 +242,14 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     spark = pages.sparkSession
     folder = work_dir(spark, "page-text")
     pages = pages.select("page_id", "url", "html")
-    site_templates(pages, min_pages, min_share).write.parquet(f"{folder}/templates")
+    bounded(pages).mapInArrow(
+        _list_subtrees, "page_id long, host string, content long, subtree long, marked boolean"
+    ).write.parquet(f"{folder}/subtrees")
+    listed = spark.read.parquet(f"{folder}/subtrees")
+    site_templates(listed, min_pages, min_share).write.parquet(f"{folder}/templates")
     # Only pages without a marked article still hold template subtrees. What they hold is
     # written first, so that the size of the file decides how the pages are joined to it.
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s>]|role\s*=\s*.?main"), F.lit(True))
-    held = bounded(pages.where(~marked)).mapInArrow(_list_subtrees, "page_id long, host string, content long, subtree long")
+    held = listed.where(~F.col("marked"))
     held.join(spark.read.parquet(f"{folder}/templates"), ["host", "subtree"]).groupBy("page_id").agg(
         F.collect_set("subtree").alias("templates")
     ).write.parquet(f"{folder}/held")

@@ -53,6 +53,16 @@ def test_templates_are_learned_per_host(spark):
     assert page_text.extract_main_text(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("extra", [
+    '<article class="comment-body">Nice {}</article>', "<script>'<main>{}</main>'</script>", "<!-- <main>{}</main> -->", "<aside><article>{}</article></aside>",
+])
+def test_templates_go_where_no_article_counts(spark, extra):
+    # Made-up pages with an element in their source that looks like a marked article.
+    rows = [(i, "http://a.example/", f"<body><div>Welcome</div><p>Story {i}</p>{extra.format(i)}</body>") for i in range(12)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Story {i}" for i in range(12)}
+
+
 def test_token_counts_equal_the_library(spark):
     docs = spark.createDataFrame([*enumerate(ODD_TEXTS), (99, None)], "doc_id long, text string")
     library = token_counts.sentencepiece_model(queries.tokenizer_path())
