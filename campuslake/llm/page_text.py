@@ -208,36 +208,35 @@ def host_of(url: str | None) -> str:
 
 
 def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and distinct subtree, and one with a null subtree per page."""
+    """One row per page and distinct subtree."""
     for batch in text_slices(batches, "html"):
         rows = []
         for page_id, url, source in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html")), strict=True):
             page, host, content = Page(source or ""), host_of(url), xxhash.xxh64_intdigest(source or "") - (1 << 63)
-            rows += [(page_id, host, content, subtree, page.marked) for subtree in {None, *page.subtrees().values()}]
-        columns = list(zip(*rows, strict=True))
+            rows += [(page_id, host, content, subtree, page.marked) for subtree in set(page.subtrees().values())]
+        columns = zip(*rows, strict=True) if rows else [()] * 5
         types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["page_id", "host", "content", "subtree", "marked"]
         )
 
 
-def site_templates(listed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def site_templates(listed: DataFrame, min_pages: int) -> DataFrame:
     """host and subtree of what recurs on enough different pages of a host, from the listed subtrees.
 
-    Exact copies of a page count once, or a page posted many times would erase itself.
+    Exact copies of a page count once, or a page posted many times would erase itself. The
+    number of pages doesn't grow with the host: a section's menu is on few pages of a large one.
     """
     counts = listed.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
-    hosts = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
-    often = counts.where((F.col("count") >= min_pages) & F.col("subtree").isNotNull())
-    return often.join(hosts, "host").where(F.col("count") >= min_share * F.col("pages")).select("host", "subtree")
+    return counts.where(F.col("count") >= min_pages).select("host", "subtree")
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """page_id, url and text of every page; text is empty where nothing remains.
 
     White space within a block becomes one space and blocks are joined by an empty line.
     A null page is empty; a null or odd url belongs to the host without a name. Templates
-    are subtrees on at least min_pages different pages and min_share of a host's pages.
+    are subtrees on at least min_pages different pages of a host.
     """
     spark = pages.sparkSession
     folder = work_dir(spark, "page-text")
@@ -246,7 +245,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
         _list_subtrees, "page_id long, host string, content long, subtree long, marked boolean"
     ).write.parquet(f"{folder}/subtrees")
     listed = spark.read.parquet(f"{folder}/subtrees")
-    site_templates(listed, min_pages, min_share).write.parquet(f"{folder}/templates")
+    site_templates(listed, min_pages).write.parquet(f"{folder}/templates")
     # Only pages without a marked article still hold template subtrees. What they hold is
     # written first, so that the size of the file decides how the pages are joined to it.
     held = listed.where(~F.col("marked"))

@@ -63,6 +63,14 @@ def test_templates_go_where_no_article_counts(spark, extra):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Story {i}" for i in range(12)}
 
 
+def test_a_section_menu_on_a_large_host_is_a_template(spark):
+    # Made-up host on which one page in 200 has the menu.
+    menu = "<div>Section menu</div>"
+    rows = [(i, "http://a.example/", f"<body>{menu * (i % 200 == 0)}<p>Story {i}</p></body>") for i in range(2_400)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Story {i}" for i in range(2_400)}
+
+
 def test_token_counts_equal_the_library(spark):
     docs = spark.createDataFrame([*enumerate(ODD_TEXTS), (99, None)], "doc_id long, text string")
     library = token_counts.sentencepiece_model(queries.tokenizer_path())
