@@ -194,33 +194,52 @@ def dedup_with_watermark(spark: SparkSession, source_dir: str, store: TableStore
     _run(rows.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
 
 
-def latency_by_window(
-    spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, window: str = "5 minutes", delay: str = "10 minutes"
-) -> None:
-    """Keep the median API latency of each window up to date.
-
-    A window is written whenever it changes, so an alert neither waits for the window to
-    close nor misses the last windows of the input. The watermark bounds the state: calls
-    more than `delay` late are left out.
+LATENCY_CALLS = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("latency_ms", T.LongType()), T.StructField("batch", T.LongType()),
+])
+LATENCY_WINDOWS = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("calls", T.LongType()), T.StructField("median_ms", T.LongType()),
+])
+
+
+def latency_by_window(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, window: str = "5 minutes") -> None:
+    """Keep the median API latency of each window up to date, however late its calls arrive.
+
+    Calls and medians are stored by the date their window starts on. A batch merges its calls
+    into those dates and computes only their windows again, so an alert neither waits for a
+    window to close nor misses the last ones. A repeated batch replaces its own calls.
     """
-    medians = (
-        action_stream(spark, source_dir)
-        .where((F.col("action_type") == "API_CALL") & F.col("timestamp").isNotNull())
-        .select(event_time("timestamp").alias("_event_time"), int_field("metadata", "latency_ms").alias("latency_ms"))
-        .where(F.col("latency_ms").isNotNull())
-        .withWatermark("_event_time", delay)
-        .groupBy(F.window("_event_time", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("calls"), F.percentile_approx("latency_ms", 0.5, 1000).cast("long").alias("median_ms"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), F.col("w.end").cast("timestamp_ntz").alias("window_end"), "calls", "median_ms")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_part("latency_windows", f"{batch_id:012d}", batch.withColumn("_batch", F.lit(batch_id)))
+        new = (
+            batch.where((F.col("action_type") == "API_CALL") & F.col("timestamp").isNotNull())
+            .select(F.window("timestamp", window).alias("w"), int_field("metadata", "latency_ms").alias("latency_ms"))
+            .where(F.col("latency_ms").isNotNull())
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "latency_ms", F.lit(batch_id).cast("long").alias("batch"))
+        )
+        days = [r.day for r in new.select(F.to_date("window_start").alias("day")).distinct().collect()]
+        if not days:
+            return
+        folders = store.release_folders("latency")
+        before = store.read_days(folders, "latency_calls", days, LATENCY_CALLS).where(F.col("batch") != batch_id)
+        calls = before.unionByName(new).withColumn("day", F.to_date("window_start"))
+        written = store.write_by_day("latency_calls", calls, "day", ["window_start", "latency_ms"])
+        medians = spark.read.parquet(written).groupBy("day", "window_start", "window_end").agg(
+            F.count(F.lit(1)).alias("calls"), F.percentile_approx("latency_ms", 0.5, 1000).cast("long").alias("median_ms")
+        )
+        computed = store.write_by_day("latency_windows", medians, "day", ["window_start"])
+        folders |= {f"latency_calls/{d}": f"{written}/day={d}" for d in days}
+        folders |= {f"latency_windows/{d}": f"{computed}/day={d}" for d in days}
+        store.publish("latency", folders)
 
-    _run(medians.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    _run(action_stream(spark, source_dir).writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def latency_alerts(store: TableStore, threshold_ms: int = 300) -> DataFrame:
-    """The windows whose median latency, as last written, exceeds threshold_ms."""
-    current = latest_by_key(store.read_parts("latency_windows"), ["window_start", "window_end"], ["calls", "median_ms"])
+    """The windows whose median latency over all calls so far exceeds threshold_ms."""
+    folders = store.release_folders("latency")
+    days = [dt.date.fromisoformat(name.split("/")[1]) for name in folders if name.startswith("latency_windows/")]
+    current = store.read_days(folders, "latency_windows", days, LATENCY_WINDOWS)
     return current.where(F.col("median_ms") > threshold_ms).withColumn("threshold_ms", F.lit(threshold_ms).cast("long"))

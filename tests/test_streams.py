@@ -56,3 +56,20 @@ def test_alerts_cover_the_last_window_and_are_withdrawn(spark, deliver, tmp_path
     slow, fast = '{"latency_ms": 900}', '{"latency_ms": 20}'
     assert alerts(deliver(("API_CALL", at(10, 1), slow), ("API_CALL", at(10, 6), slow))) == [(at(10, 0), 1, 900), (at(10, 5), 1, 900)]
     assert alerts(deliver(("API_CALL", at(10, 2), fast), ("API_CALL", at(10, 3), fast))) == [(at(10, 5), 1, 900)]
+
+
+def test_calls_days_late_count_in_their_window(spark, deliver, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def alerts(inbox):
+        streams.latency_by_window(spark, inbox, store, str(tmp_path / "progress"))
+        return sorted((r["window_start"], r["calls"], r["median_ms"]) for r in streams.latency_alerts(store).collect())
+
+    slow, fast = '{"latency_ms": 900}', '{"latency_ms": 20}'
+    first = deliver(("API_CALL", at(10, 1), slow), ("API_CALL", at(10, 6), fast), ("API_CALL", at(9, 0, 18), slow))
+    assert alerts(first) == [(at(10, 0), 1, 900), (at(9, 0, 18), 1, 900)]
+    before = store.release_folders("latency")
+    late = deliver(("API_CALL", at(10, 2), fast), ("API_CALL", at(10, 7), slow), ("API_CALL", at(10, 7), slow))
+    assert alerts(late) == [(at(10, 5), 3, 900), (at(9, 0, 18), 1, 900)]
+    after = store.release_folders("latency")
+    assert {name for name in after if after[name] != before[name]} == {"latency_calls/2026-06-16", "latency_windows/2026-06-16"}
