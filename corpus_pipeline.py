@@ -7,26 +7,33 @@ Parquet table that the one before it wrote, so a lost executor repeats one stage
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campuslake.llm import queries
 from campuslake.llm.decontaminate import find_benchmark_passages
 from campuslake.llm.simhash import near_duplicates
 from campuslake.llm.subword_pieces import decode_pieces, encode_pieces
 from campuslake.llm.text_batches import keep_where
+from campuslake.operators.dedup import first_per_key
 from campuslake.session import configure, work_dir
 
 
+def document_key() -> Column:
+    """doc_id, or where it is null a number from the text, larger than any id in use."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+
+
 def without(documents: DataFrame, removed: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among the removed ones.
+    """Documents whose key is not among the doc_ids of the removed ones.
 
     The ids are written first: from the size of the file Spark decides whether they can be
     sent to every task or both sides have to be shuffled.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "removed")
-    removed.select("doc_id").distinct().write.parquet(folder)
-    return documents.join(spark.read.parquet(folder), "doc_id", "left_anti").select(*documents.columns)
+    removed.select(F.col("doc_id").alias("_removed")).distinct().write.parquet(folder)
+    return documents.join(spark.read.parquet(folder), document_key() == F.col("_removed"), "left_anti")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +49,24 @@ def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """The document with the smallest doc_id of each near-duplicate group, in one row.
+
+    Only rows whose doc_id repeats are compared with each other; all others stay in place.
+    """
+    folder = work_dir(spark, "groups")
+    near_duplicates(docs.withColumn("doc_id", document_key())).groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies")
+    ).where("copies > 1 or doc_id <> component_id").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    repeated = found.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    copies = docs.withColumn("_key", document_key()).join(repeated, "_key", "left_semi")
+    once = first_per_key(copies, ["_key"], docs.columns).select(*docs.columns)
+    return without(docs, found).unionByName(once)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    return without(docs, find_benchmark_passages(docs, queries.table(spark, sf_dir, "benchmark")))
+    return without(docs, find_benchmark_passages(docs.withColumn("doc_id", document_key()), queries.table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
