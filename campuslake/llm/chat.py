@@ -42,8 +42,9 @@ def token_cost(text: Column) -> Column:
 
 def _placed_turns(conversations: DataFrame) -> DataFrame:
     """Every turn with its cost and the summed cost of the turns before it."""
+    # Inside a struct a null conv_id equals another, so its turns pass the joins.
     turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        F.struct("conv_id").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).withColumns({"stretch": F.coalesce(F.floor(F.col("turn") / STRETCH_TURNS), F.lit(-(1 << 62))), "cost": token_cost(F.col("text"))})
     before = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = (
@@ -60,7 +61,7 @@ def chat_windows(conversations: DataFrame, budget: int = 4_096, history: int = 5
     """Training windows of all conversations.
 
     Turns are ordered by `turn` (null first), then role and text; repeated rows stay. A null
-    role or text is empty. Only a system turn that opens the conversation is repeated.
+    role or text is empty, and turns with a null conv_id are one conversation. Only a system turn that opens the conversation is repeated.
     Returns conv_id, window (its place in the conversation), text, repeated (how many
     turns at its start were in earlier windows) and loss_spans (start from 1 and length,
     in characters of text, of every assistant text to learn). `budget` covers the window
@@ -104,7 +105,7 @@ def chat_windows(conversations: DataFrame, budget: int = 4_096, history: int = 5
         return F.struct((done["at"] + F.length(p["text"])).alias("at"), spans.alias("spans"))
 
     return windows.select(
-        "conv_id", "window",
+        "conv_id.conv_id", "window",
         F.concat(F.coalesce("system", F.lit("")), F.array_join(F.transform("parts", lambda p: p["text"]), "")).alias("text"),
         (F.size(F.filter("parts", lambda p: p["repeated"])) + F.col("system").isNotNull().cast("int")).alias("repeated"),
         F.aggregate("parts", start, add, lambda done: done["spans"]).alias("loss_spans"),

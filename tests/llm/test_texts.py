@@ -104,6 +104,7 @@ def test_chat_windows_read_back(spark, budget, history):
         roles = ["system"] * (conv % 3 == 0) + ["user", "assistant"] * rng.randrange(1, 30)
         rows += [(conv, t, r, "".join(rng.choices(["<|end|>", "<\\|", "\\", "<", "|", "word ", "é𝄞", "\n"], k=rng.randrange(40)))) for t, r in enumerate(roles)]
     rows += [(50, None, None, None), (50, 1, "assistant", "twice"), (50, 1, "assistant", "twice"), (51, 0, "system", "alone")]
+    rows += [(None, 0, "system", "nameless"), *((None, t, "assistant", f"answer {t} " * 5) for t in range(1, 9))]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("window", F.lit("clash"))
     windows = chat.chat_windows(frame, budget, history)
     found = {r["conv_id"]: r for r in chat.conversation_digests(windows).collect()}
