@@ -4,11 +4,13 @@ By the q-gram lemma a passage of m characters with at most k edits still shares
 k * q of its q-grams with the text, all on nearby diagonals (place in the text minus place
 in the passage). So q-grams found in the benchmark are counted per passage and diagonal
 band, bands overlap by half so that no match is cut in two, and only regions that reach the
-bound are aligned.
+bound are aligned. Passages shorter than a q-gram are looked up as whole words, unedited.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,8 @@ GRAM = 12
 EDIT_SHARE = 15
 FILTER_BITS = 22
 BLOCK_BYTES = 8 << 20
+# Chinese and Japanese characters: written without spaces, each may begin or end a word.
+UNSPACED = ((0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32000))
 
 
 def plain(text: str) -> bytes:
@@ -112,21 +116,51 @@ class PassageIndex:
         return [(text, self.ids[passage], edits) for (text, passage), edits in best.items()]
 
 
+class WordIndex:
+    """Passages too short for a q-gram, by their number of characters."""
+
+    def __init__(self, ids: list[int], passages: list[bytes]) -> None:
+        self.ids: dict[str, set[int]] = defaultdict(set)
+        for number, passage in zip(ids, passages, strict=True):
+            self.ids[passage.decode()].add(number)
+        self.sorted = {n: np.array(sorted(p for p in self.ids if len(p) == n)) for n in {len(p) for p in self.ids}}
+        self.joins = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(0x110000)])
+        for low, high in UNSPACED:
+            self.joins[low:high] = False
+
+    def matches(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
+        """Text number, passage id and 0 edits of every passage that stands between word boundaries."""
+        lines = [text.decode() for text in texts]
+        codes = np.frombuffer("\n".join(["", *lines, "\n" * GRAM]).encode("utf-32-le"), dtype=np.uint32)
+        starts = np.cumsum([1, *(len(line) + 1 for line in lines)])
+        word = self.joins[codes]
+        border = np.concatenate([[True], ~(word[1:] & word[:-1])])
+        found = set()
+        for length, passages in self.sorted.items():
+            places = np.flatnonzero(border[:-length] & border[length:])
+            parts = np.lib.stride_tricks.sliding_window_view(codes, length)[places].view(f"<U{length}")[:, 0]
+            nearest = passages[np.minimum(np.searchsorted(passages, parts), len(passages) - 1)]
+            hits = np.flatnonzero(nearest == parts)
+            owners = np.searchsorted(starts, places[hits], side="right") - 1
+            found |= {(text, item) for text, part in set(zip(owners.tolist(), parts[hits].tolist(), strict=True)) for item in self.ids[part]}
+        return [(text, item, 0) for text, item in sorted(found)]
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and edits for every benchmark item found in a document.
 
     Case and white space are ignored, and about one edit in EDIT_SHARE characters is
-    allowed. Null and empty texts match nothing, and items shorter than a q-gram identify
-    nothing. The benchmark is indexed in blocks of BLOCK_BYTES, one pass over the documents
+    allowed. Items shorter than a q-gram must occur as whole words without an edit. Null and
+    empty texts match nothing. The benchmark is indexed in blocks of BLOCK_BYTES, one pass over the documents
     each, so that what travels to the executors is bounded however large it grows.
     """
-    items = benchmark.select("item_id", "text").where(F.length("text") >= GRAM)
+    items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     schema, results = "doc_id long, item_id long, edits int", []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        kept = sorted((row["item_id"] or 0, text) for row in own if len(text := plain(row["text"])) >= GRAM)
+        kept = sorted((row["item_id"] or 0, text) for row in own if (text := plain(row["text"])))
         if kept:
             results.append(_search(documents, [k[0] for k in kept], [k[1] for k in kept], schema))
     if not results:
@@ -139,9 +173,14 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
 
 def _search(documents: DataFrame, ids: list[int], passages: list[bytes], schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(ids, passages)
+        indexes = []
+        for index, short in ((PassageIndex, False), (WordIndex, True)):
+            own = [(item, passage) for item, passage in zip(ids, passages, strict=True) if (len(passage) < GRAM) == short]
+            if own:
+                indexes.append(index(*map(list, zip(*own, strict=True))))
         for batch in text_slices(batches, "text", 2 << 20):
-            found = index.matches([plain(text) for text in texts_of(batch)])
+            texts = [plain(text) for text in texts_of(batch)]
+            found = [match for index in indexes for match in index.matches(texts)]
             rows, items, edits = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(edits, pa.int32())],

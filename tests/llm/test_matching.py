@@ -98,6 +98,16 @@ def test_passages_match_full_alignment(spark):
     assert decontaminate.find_benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    # Made-up items of under 12 characters.
+    items = ["什么是引力波", "Who am  I?", "cat", "猫", "été", "cat", " "]
+    texts = ["请问什么是引力波呢", "so, who am i? a concatenation", "“Cat” (été)", "黑猫来了", "étés cats", None, "the cat"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(tuple(r) for r in decontaminate.find_benchmark_passages(docs, bench).collect())
+    assert found == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (2, 4, 0), (2, 5, 0), (3, 3, 0), (6, 2, 0), (6, 5, 0)]
+
+
 def test_top_products_match_all_products(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(400, 12)) * rng.exponential(size=(400, 1))
