@@ -7,11 +7,15 @@ Parquet. Tokenizer files are found in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.llm import chat, decontaminate, language, page_text, quality, simhash, subword_pieces, token_counts, top_products, toxicity
+from campuslake.llm import (
+    boosted_rules, chat, collocations, decontaminate, language, manifest, page_text, quality, simhash, subword_pieces, token_counts,
+    top_products, toxicity,
+)
 from campuslake.llm.samples import in_fold, training_texts
 from campuslake.session import configure
 
@@ -23,6 +27,7 @@ TOXIC_FROM = 0.7
 QUALITY_SAMPLE = 600
 TOXICITY_SAMPLE = 800
 LANGUAGE_SAMPLE = 500
+RULES_SAMPLE = 1_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +108,36 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     scored = toxicity.score_toxicity(documents, toxicity_model(documents, table(spark, data_dir, "labels")))
     return scored.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def rules_model(documents: DataFrame, labels: DataFrame) -> boosted_rules.BoostedTrees:
+    """Fitted without the fifth of the labels that is held out."""
+    sample = training_texts(documents, labels.where(~in_fold("doc_id", 5, 0)), "quality", RULES_SAMPLE)
+    return boosted_rules.fit_rules(sample["text"].tolist(), sample["label"].to_numpy())
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it passes the fixed and the learned quality rules."""
+    documents = table(spark, data_dir, "documents")
+    judged = boosted_rules.apply_rules(documents, rules_model(documents, table(spark, data_dir, "labels")))
+    short_or_repetitive = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.withColumn("base_failed", short_or_repetitive).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= GOOD_FROM))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those seen 100 times or more."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"), min_count=100, keep=2_000)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle root and proof of every document, and what a third of them give once their text is lower-cased."""
+    documents = table(spark, data_dir, "documents")
+    text = F.when(in_fold("doc_id", 3, 0), F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    leaves = documents.select(
+        "doc_id", "lang", *[manifest.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), t).alias(name) for name, t in (("leaf", F.col("text")), ("seen", text))]
+    )
+    proven = manifest.build_manifest(leaves, "lang", [F.asc_nulls_first("doc_id")], "leaf").withColumn("folded_root", manifest.fold(F.col("seen"), F.col("path")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
