@@ -7,16 +7,17 @@ shorter phrase is the flow through its node: the edges that begin with it, plus
 corrections from pieces that end inside it. Where all of a node's flow runs into one longer
 phrase the path has no branch, and the node is compacted into that phrase.
 
-A phrase can only be frequent if its neighbouring words are. Words and word pairs are
-therefore counted first, and frequent ones set a bit in a table of fixed size. An edge
-ends at a pair whose bit is unset, which changes no frequent count but keeps most of the rare
-edges out of the shuffle. Two pairs on one bit only cost a few edges more.
+A phrase can only be frequent if all words, pairs and triples in it are. Those are counted
+first, and frequent ones set a bit in tables of fixed size. An edge ends where a bit is
+unset, which changes no frequent count but keeps most of the rare edges out of the
+shuffle. Two entries on one bit only cost a few edges more.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -31,9 +32,10 @@ from campuslake.session import work_dir
 
 LONGEST = 5
 UNKNOWN = "und"
-SLICE_BYTES = 8 << 20
-# Bits of the table of frequent words and pairs, and of a part that Spark aggregates.
-TABLE_BITS = 26
+SLICE_BYTES = 4 << 20
+# The tables have 2**PAIR_BITS and 2**TRIPLE_BITS bits and are put together from parts of 2**PART_BITS.
+PAIR_BITS = 26
+TRIPLE_BITS = 24
 PART_BITS = 15
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # A byte that no UTF-8 text holds stands for the end of a piece.
@@ -88,53 +90,113 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
 
-def frequent_bits(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A table of 2**TABLE_BITS bits, set for every word and pair seen at least min_count times."""
-    frequent = bounded(texts).mapInArrow(_count_neighbours, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    place = F.shiftrightunsigned("key", 64 - TABLE_BITS) + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    table = np.zeros((1 << (TABLE_BITS - PART_BITS), 1 << (PART_BITS - 3)), dtype=np.uint8)
+def _table(parts: DataFrame, size_bits: int) -> np.ndarray:
+    """The whole table, from rows of part (from 0) and bits."""
+    table = np.zeros((1 << (size_bits - PART_BITS), 1 << (PART_BITS - 3)), dtype=np.uint8)
     for row in parts.collect():
-        table[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+        table[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return table.ravel()
 
 
-def edges_of(ids: np.ndarray, common: np.ndarray, follows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set; its highest bits say which one that is."""
+    place = keys >> np.uint64(61 - (len(table).bit_length() - 1))
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A table of all words and pairs of neighbours seen at least min_count times."""
+    frequent = bounded(texts).mapInArrow(_count_neighbours, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    place = F.shiftrightunsigned("key", 64 - PAIR_BITS) + 1
+    part = (F.bitmap_bucket_number(place) - 1).alias("part")
+    return _table(frequent.groupBy(part).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")), PAIR_BITS)
+
+
+@dataclass
+class Neighbours:
+    """The words of a slice: which are common, and which follow on the one before as a frequent pair."""
+
+    lang: str
+    texts: list[bytes]
+    pairs: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.words, distinct, self.ids = numbered_words(self.texts)
+        self.hashes = word_hashes(self.lang, distinct)
+        self.common = is_set(self.pairs, self.hashes)[self.ids] & (self.ids > 0)
+        self.follows = np.append(self.common[:-1] & self.common[1:], False)
+        near = np.flatnonzero(self.follows)
+        self.follows[near] = is_set(self.pairs, self.keys(near, 2))
+        # Places of three words of which both pairs are frequent.
+        self.threes = np.flatnonzero(self.follows[:-1] & self.follows[1:])
+
+    def keys(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the words from each place on."""
+        keys = self.hashes[self.ids[at]]
+        for step in range(1, length):
+            keys = keys * MIX + self.hashes[self.ids[at + step]]
+        return keys
+
+
+def frequent_triples(texts: DataFrame, pairs: np.ndarray, min_count: int) -> np.ndarray:
+    """A table of all triples seen at least min_count times.
+
+    Every task counts into one array, whose cells stop at 255: enough to tell, as long as
+    the sums are only held against that much.
+    """
+    enough, cells = min(min_count, 255), 1 << PART_BITS
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = np.zeros(1 << TRIPLE_BITS, dtype=np.uint8)
+        for lang, own in by_language(batches):
+            near = Neighbours(lang, own, pairs)
+            places, n = np.unique(near.keys(near.threes, 3) >> np.uint64(64 - TRIPLE_BITS), return_counts=True)
+            tallies[places] = np.minimum(tallies[places] + n, 255)
+        filled = np.flatnonzero(tallies.reshape(-1, cells).any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(filled, pa.int64()), pa.array([tallies[i * cells : (i + 1) * cells].tobytes() for i in filled], pa.binary())], names=["part", "cells"]
+        )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: defaultdict[int, np.ndarray] = defaultdict(lambda: np.zeros(cells, dtype=np.int64))
+        for batch in batches:
+            for part, tallies in zip(batch.column("part").to_pylist(), batch.column("cells").to_pylist(), strict=True):
+                sums[part] += np.frombuffer(tallies, dtype=np.uint8)
+        bits = [np.packbits(total >= enough, bitorder="little").tobytes() for total in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(bits, pa.binary())], names=["part", "bits"])
+
+    tallied = bounded(texts).mapInArrow(tally, "part long, cells binary")
+    return _table(tallied.repartition("part").mapInArrow(add, "part long, bits binary"), TRIPLE_BITS)
+
+
+def edges_of(near: Neighbours, triples: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Length, one place and count of every distinct edge.
 
     An edge starts at each common word and takes in up to LONGEST words while each
-    follows on the one before. Nodes are numbered exactly: the edges of a length are told apart
-    by the number of the node they leave and their last word.
+    follows on the ones before. Nodes are numbered exactly: edges of one length are told
+    apart by the number of the node they leave and by their last word.
     """
-    at = np.flatnonzero(common[ids])
-    node = ids[at]
+    third = np.zeros(len(near.ids), dtype=bool)
+    third[near.threes] = is_set(triples, near.keys(near.threes, 3))
+    at = np.flatnonzero(near.common)
+    node = near.ids[at]
     for length in range(1, LONGEST + 1):
-        on = follows[at + length - 1] if length < LONGEST else np.zeros(len(at), dtype=bool)
+        on = near.follows[at] if length == 1 else third[at + length - 2] & (length < LONGEST)
         _, first, counts = np.unique(node[~on], return_index=True, return_counts=True)
         yield length, at[~on][first], counts
         at = at[on]
-        node = np.unique(node[on] * (ids.max(initial=0) + 1) + ids[at + length], return_inverse=True)[1]
+        node = np.unique(node[on] * (near.ids.max(initial=0) + 1) + near.ids[at + length], return_inverse=True)[1]
 
 
-def count_edges(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+def count_edges(texts: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
     """lang, phrase and n of every edge, counted per slice; a null phrase counts all words."""
 
-    def is_set(keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(64 - TABLE_BITS)
-        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in by_language(batches):
-            words, distinct, ids = numbered_words(texts)
-            hashes = word_hashes(lang, distinct)
-            common = is_set(hashes)
-            common[0] = False
-            follows = np.append(common[ids[:-1]] & common[ids[1:]], False)
-            near = np.flatnonzero(follows)
-            follows[near] = is_set(hashes[ids[near]] * MIX + hashes[ids[near + 1]])
-            phrases, counts = [None], [np.array([np.count_nonzero(ids)])]
-            for length, places, n in edges_of(ids, common, follows):
-                phrases += [b" ".join(words[p : p + length]) for p in places.tolist()]
+        for lang, own in by_language(batches):
+            near = Neighbours(lang, own, pairs)
+            phrases, counts = [None], [np.array([np.count_nonzero(near.ids)])]
+            for length, places, n in edges_of(near, triples):
+                phrases += [b" ".join(near.words[p : p + length]) for p in places.tolist()]
                 counts.append(n)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts), pa.int64())],
@@ -162,7 +224,9 @@ def mine_collocations(documents: DataFrame, min_count: int = 100, keep: int = 2_
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    edges = written(count_edges(texts, frequent_bits(texts, min_count)).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges")
+    pairs = frequent_pairs(texts, min_count)
+    found = count_edges(texts, pairs, frequent_triples(texts, pairs, min_count))
+    edges = written(found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges")
     totals = written(edges.where("phrase is null").select("lang", "n"), "totals")
     words = F.size(F.split("phrase", " "))
     begins = F.expr("transform(sequence(1, size(split(phrase, ' '))), k -> substring_index(phrase, ' ', k))")

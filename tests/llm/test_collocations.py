@@ -62,20 +62,21 @@ def test_phrases_match_a_full_count(spark):
     assert collocations.mine_collocations(frame.limit(0)).count() == 0
 
 
-def test_a_full_table_changes_nothing(spark):
-    """With every bit set no pair ends an edge early, and all counts stay the same."""
-    rows = made_up_rows()
-    frame = spark.createDataFrame(rows, SCHEMA)
-    full = np.full(1 << (collocations.TABLE_BITS - 3), 255, dtype=np.uint8)
-
-    def flows(bits):
-        total = Counter()
-        for r in collocations.count_edges(frame, bits).collect():
+def test_full_tables_change_nothing(spark):
+    """With every bit set nothing ends an edge early, and all frequent counts stay the same."""
+    frame = spark.createDataFrame(made_up_rows(), SCHEMA)
+    full = [np.full(1 << (bits - 3), 255, dtype=np.uint8) for bits in (collocations.PAIR_BITS, collocations.TRIPLE_BITS)]
+
+    def flows(pairs, triples):
+        total, rows = Counter(), collocations.count_edges(frame, pairs, triples).collect()
+        for r in rows:
             words = (r["phrase"] or "").split(" ")
             total.update({(r["lang"], *words[:k]): r["n"] for k in range(1, len(words) + 1)})
-        return {p: n for p, n in total.items() if n >= 9}
+        return {p: n for p, n in total.items() if n >= 9}, len(rows)
 
-    assert flows(full) == flows(collocations.frequent_bits(frame, 9))
+    pairs = collocations.frequent_pairs(frame, 9)
+    (every, most), (frequent, fewer) = flows(*full), flows(pairs, collocations.frequent_triples(frame, pairs, 9))
+    assert every == frequent and fewer < most
 
 
 def test_scores_beyond_64_bits(spark):
