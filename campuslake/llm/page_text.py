@@ -1,34 +1,36 @@
 """Main text of web pages by removing each site's template.
 
-A site repeats its menus, notices and footers on many pages. Every element subtree outside
-a page's marked article is hashed, subtrees are counted per host, and those that recur
-across many different pages are deleted. What a page marks as its article (`article`,
-`main`) is never a template, however often its paragraphs recur, and is all that remains
-of such a page. Elements that declare themselves as menus, adverts, forms, comments and
-the like go everywhere, so hosts with few pages are clean as well. A class, id or role says
-so only beside and inside the article: it removes neither the article nor what is around it.
+A site repeats its menus, notices and footers on many pages. Every element outside a page's
+marked article is hashed with all it holds, the hashes are counted per host, and elements
+that recur across many different pages are deleted. Menus often list other links on
+every page, and boxes beside an article other teasers. So elements that are mostly links, and
+named ones on pages with an article, also count by their tags and names alone.
+
+What a page marks as its article (`article`, `main`) is never a template, however often its
+paragraphs recur. Beside it only paragraphs can carry on the story. Elements that
+declare themselves as menus, adverts, forms, comments and the like go everywhere, so hosts
+with few pages are clean as well; the article and what is around it never do.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm.text_batches import bounded, text_slices
 from campuslake.session import work_dir
 
-TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]*(?:"[^"]*"|'[^']*'))*+[^"'>]*+|[^>]*)>""", re.DOTALL
-)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HOST = re.compile(r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", re.IGNORECASE)
+# A quote opens a value only after an equals sign; anywhere else it is a letter like any other.
+TAG = re.compile(r"""<!--|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]++|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""")
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title iframe noscript xmp noframes template".split())
@@ -40,83 +42,106 @@ BLOCKS = set(
 # Opening one of these ends an open element of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 DROPPED = set("head nav footer aside form button select dialog menu search svg object canvas audio video".split()) | RAW
-# Words in class, id or role that declare an element to be something other than the text.
+# Beside a marked article, text inside these may belong to the story.
+STORY = {"p", "blockquote", "pre"}
+# Names in class, id or role that declare an element to be something other than the text,
 DECLARED = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice"
     " alert popup modal newsletter subscribe sidebar complementary menu navbar nav navigation breadcrumb breadcrumbs"
     " pagination search comment comments disqus replies social share sharing related footer contentinfo".split()
 )
+# also with these words beside them: `share-buttons`, but not `market-share`.
+NEUTRAL = set(
+    "area bar block body box btn button buttons container content form header icon icons inner item items link links list main"
+    " module outer panel post posts row section slot text thread top bottom left right unit widget wrap wrapper".split()
+)
 # Names of a reader's comment or a list of them, unlike those of an article open to comments.
 COMMENT = re.compile(r"(?:^|\s)comments?(?:[-_](?:\d+|area|body|content|item|list|section|text|thread))?(?!\S)")
 
 
+def declares(names: str, header: bool) -> bool:
+    """Whether one of the names consists of words for furniture; numbers count as neutral."""
+    for name in names.split():
+        words = {word for word in re.split(r"[_-]+", name) if word and not word.isdigit()}
+        if not words.isdisjoint(DECLARED) and words <= DECLARED | NEUTRAL or header and "header" in words and words <= NEUTRAL:
+            return True
+    return False
+
+
 class Page:
-    """Text blocks of one page, and its elements with their place in the source."""
+    """Text blocks of one page, and its elements with what they hold.
+
+    Reading takes time in proportion to the source, however tags are nested or left open.
+    """
 
     def __init__(self, source: str) -> None:
-        self.source = source
-        self.parents, self.names, self.spans = [-1], [""], [[0, len(source)]]
+        self.parents, self.names, self.said = [-1], [""], [""]
         self.dropped, self.main = [False], [False]
-        # The innermost article, main or comment around each element, whether its words
+        # The innermost article, main or comment around each element, whether its names
         # declare it to be something else, and how many such elements it is in.
         self._part, self._declared, self._depth = [""], [False], [0]
         self._marks: dict[str, list[int]] = {"article": [], "main": []}
         # Text with its element; None ends a block.
         self._pieces: list[tuple[int, str | None]] = []
-        self._read()
+        self._stack, self._open_names = [0], Counter()
+        self._read(source)
         self._drop_declared()
 
-    def _flush(self, node: int) -> None:
+    def _flush(self) -> None:
         if self._pieces and self._pieces[-1][1] is not None:
-            self._pieces.append((node, None))
+            self._pieces.append((self._stack[-1], None))
 
-    def _read(self) -> None:
-        source, stack, at = self.source, [0], 0
-        while tag := TAG.search(source, at):
-            self._text(stack[-1], source[at : tag.start()])
+    def _read(self, source: str) -> None:
+        at, last = 0, source.rfind(">") + 1
+        while tag := TAG.search(source, at, last):
+            self._text(source[at : tag.start()])
             at = tag.end()
+            if tag[0] == "<!--":
+                end = source.find("-->", at)
+                at = end + 3 if end >= 0 else len(source)
+                continue
             name = (tag[2] or "").lower()
             if not name:
                 continue
             if name in BLOCKS:
-                self._flush(stack[-1])
+                self._flush()
             if tag[1]:
-                if self._inside(stack, name):
-                    while self.names[stack[-1]] != name:
-                        self._close(stack, tag.start())
-                    self._close(stack, tag.end())
-                continue
-            if name in VOID:
-                self._text(stack[-1], " ")
-                continue
-            if name in BLOCKS and self._inside(stack, "p"):
-                while self.names[stack[-1]] != "p":
-                    self._close(stack, tag.start())
-                self._close(stack, tag.start())
-            if self.names[stack[-1]] in ENDS.get(name, ()):
-                self._close(stack, tag.start())
-            self._open(stack, name, tag[3], tag.start())
-            if name in RAW:
-                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source)
-                self._close(stack, at)
-        self._text(stack[-1], source[at:])
-        self._flush(stack[-1])
-
-    def _inside(self, stack: list[int], name: str) -> bool:
-        names = self.names
-        return names[stack[-1]] == name or name in [names[node] for node in stack]
-
-    def _text(self, node: int, text: str) -> None:
-        if text and not self.dropped[node]:
-            self._pieces.append((node, text))
-
-    def _open(self, stack: list[int], name: str, attributes: str, start: int) -> None:
-        parent = stack[-1]
+                self._close(name)
+            elif name in VOID:
+                self._text(" ")
+            else:
+                if name in BLOCKS:
+                    self._close("p")
+                if self.names[self._stack[-1]] in ENDS.get(name, ()):
+                    self._close(self.names[self._stack[-1]])
+                self._open(name, tag[3])
+                if name in RAW:
+                    end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(source, at)
+                    at = end.end() if end else len(source)
+                    self._close(name)
+        self._text(source[at:])
+        self._flush()
+
+    def _text(self, text: str) -> None:
+        if text and not self.dropped[self._stack[-1]]:
+            self._pieces.append((self._stack[-1], text))
+
+    def _close(self, name: str) -> None:
+        """Close the innermost element of this name, if any, and all it holds."""
+        while self._open_names[name]:
+            closed = self.names[self._stack.pop()]
+            self._open_names[closed] -= 1
+            if closed == name:
+                break
+
+    def _open(self, name: str, attributes: str) -> None:
+        parent = self._stack[-1]
         part, dropped = self._part[parent], self.dropped[parent] or name in DROPPED
-        said = {} if dropped or not attributes else {
-            found[1].lower(): (found[2] or found[3] or found[4] or "").lower() for found in ATTRIBUTE.finditer(attributes)
-        }
+        said: dict[str, str] = {}
+        if attributes and not dropped:
+            for found in ATTRIBUTE.finditer(attributes):
+                if (key := found[1].lower()) in ("class", "id", "role"):
+                    said.setdefault(key, (found[2] or found[3] or found[4] or "").lower())
         values = " ".join(said.values())
         marks = ""
         if name == "main" or said.get("role") == "main":
@@ -131,25 +156,20 @@ class Page:
             if not dropped:
                 self._marks[marks].append(len(self.names))
         main = self.main[parent] or bool(marks)
-        declared = False
-        if values and not marks and name not in ("html", "body"):
-            words = set(re.split(r"[\s_-]+", values))
-            declared = not words.isdisjoint(DECLARED) or "header" in words and not main
+        declared = bool(values) and not marks and name not in ("html", "body") and declares(values, not main)
         self.parents.append(parent)
         self.names.append(name)
-        self.spans.append([start, len(self.source)])
+        self.said.append(f"{said.get('class', '')} {said.get('role', '')}".strip())
         self.dropped.append(dropped or name == "header" and not main)
         self.main.append(main)
         self._part.append(part)
         self._declared.append(declared)
         self._depth.append(self._depth[parent] + declared)
-        stack.append(len(self.names) - 1)
-
-    def _close(self, stack: list[int], end: int) -> None:
-        self.spans[stack.pop()][1] = end
+        self._open_names[name] += 1
+        self._stack.append(len(self.names) - 1)
 
     def _drop_declared(self) -> None:
-        """Drop elements by their words, except those around the article.
+        """Drop elements by their names, except those around the article.
 
         Of several articles, those in the fewest declared elements decide: others are
         comments or teasers in a part of the page beside them.
@@ -166,69 +186,88 @@ class Page:
         self.marked = any(main and not dropped for main, dropped in zip(self.main, self.dropped, strict=True))
         if not self.marked:
             self.main = [False] * len(self.main)
+        self._story = [False] * len(self.names)
+        for node, parent in enumerate(self.parents[1:], 1):
+            self._story[node] = self._story[parent] or self.main[node] or self.names[node] in STORY
 
-    def blocks(self) -> Iterator[tuple[int, str]]:
-        """Text blocks in page order, each with the element that it ends in."""
+    def blocks(self, gone: set[int]) -> Iterator[str]:
+        """Text blocks in page order, without elements that are dropped or gone."""
         pieces: list[str] = []
         for node, piece in self._pieces:
-            if piece is not None:
-                if not self.dropped[node]:
-                    pieces.append(html.unescape(piece))
-            elif pieces:
+            if piece is None:
                 if text := " ".join("".join(pieces).split()):
-                    yield node, text
+                    yield text
                 pieces = []
+            elif not self.dropped[node] and node not in gone and (self._story[node] or not self.marked):
+                pieces.append(html.unescape(piece))
+
+    def subtrees(self) -> dict[int, set[int]]:
+        """Hashes of every element with text that neither is in nor holds an article.
 
-    def subtrees(self) -> dict[int, int]:
-        """Hash of the source of every element that neither is in nor holds an article."""
-        holds = set()
-        for node, main in enumerate(self.main):
-            while main and node >= 0 and node not in holds:
-                holds.add(node)
-                node = self.parents[node]
-        return {
-            node: xxhash.xxh64_intdigest(self.source[slice(*self.spans[node])]) - (1 << 63)
-            for node, name in enumerate(self.names)
-            if node and node not in holds and name not in ("html", "head", "body")
-        }
+        From the innermost out, each element is hashed from its own text and the hashes of
+        what it holds: once with all text and once with tags and names only. The second
+        counts where over half of the text is in links, or the element is named and the
+        page has an article elsewhere.
+        """
+        size = len(self.names)
+        texts, inner, shapes = ([[] for _ in range(size)] for _ in range(3))
+        chars, linked, holds = [0] * size, [0] * size, list(self.main)
+        for node, piece in self._pieces:
+            if piece and not self.dropped[node] and not self.main[node] and (text := " ".join(piece.split())):
+                texts[node].append(text)
+                chars[node] += len(text)
+        result = {}
+        for node in range(size - 1, 0, -1):
+            parent, name = self.parents[node], self.names[node]
+            holds[parent] |= holds[node]
+            if holds[node] or not chars[node]:
+                continue
+            if name == "a":
+                linked[node] = chars[node]
+            opening = f"{name} {self.said[node]}"
+            whole = xxhash.xxh64_intdigest(repr((opening, texts[node], inner[node])))
+            shape = xxhash.xxh64_intdigest(repr((opening, sorted(set(shapes[node])))), 1)
+            if name not in ("html", "body"):
+                by_shape = 2 * linked[node] > chars[node] or self.marked and self.said[node]
+                result[node] = {whole - (1 << 63), shape - (1 << 63)} if by_shape else {whole - (1 << 63)}
+            inner[parent].append(whole)
+            shapes[parent].append(shape)
+            chars[parent] += chars[node]
+            linked[parent] += linked[node]
+        return result
 
     def text(self, templates: set[int]) -> str:
-        """Blocks of the article, or of the whole page where none is marked, in page order."""
-        hashes = self.subtrees() if templates else {}
-        gone = {node for node, value in hashes.items() if value in templates}
-        for node, parent in enumerate(self.parents):
-            if parent in gone:
-                gone.add(node)
-        return "\n\n".join(text for node, text in self.blocks() if node not in gone and self.main[node] == self.marked)
+        """What remains of the page without its site's templates, in page order."""
+        gone = {node for node, hashes in self.subtrees().items() if not hashes.isdisjoint(templates)} if templates else set()
+        if gone:
+            for node, parent in enumerate(self.parents):
+                if parent in gone:
+                    gone.add(node)
+        return "\n\n".join(self.blocks(gone))
 
 
-def host_of(url: str | None) -> str:
-    found = HOST.match(url or "")
-    return found[1].lower() if found else ""
+def host_of(url: Column) -> Column:
+    return F.coalesce(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(""))
 
 
 def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and distinct subtree."""
+    """One row per page and distinct hash."""
     for batch in text_slices(batches, "html"):
-        rows = []
-        for page_id, url, source in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html")), strict=True):
-            page, host, content = Page(source or ""), host_of(url), xxhash.xxh64_intdigest(source or "") - (1 << 63)
-            rows += [(page_id, host, content, subtree, page.marked) for subtree in set(page.subtrees().values())]
-        columns = zip(*rows, strict=True) if rows else [()] * 5
-        types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
+        found = [sorted(set().union(*Page(source or "").subtrees().values())) for source in batch.column("html").to_pylist()]
+        rows = pa.array([i for i, hashes in enumerate(found) for _ in hashes], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["page_id", "host", "content", "subtree", "marked"]
+            [batch.column("host").take(rows), batch.column("content").take(rows), pa.array([h for hashes in found for h in hashes], pa.int64())],
+            names=["host", "content", "subtree"],
         )
 
 
 def site_templates(listed: DataFrame, min_pages: int) -> DataFrame:
-    """host and subtree of what recurs on enough different pages of a host, from the listed subtrees.
+    """host and subtree of what recurs on enough different pages of a host, from the distinct listed subtrees.
 
     Exact copies of a page count once, or a page posted many times would erase itself. The
     number of pages doesn't grow with the host: a section's menu is on few pages of a large one.
     """
-    counts = listed.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
-    return counts.where(F.col("count") >= min_pages).select("host", "subtree")
+    return listed.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).select("host", "subtree")
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
@@ -236,20 +275,19 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
 
     White space within a block becomes one space and blocks are joined by an empty line.
     A null page is empty; a null or odd url belongs to the host without a name. Templates
-    are subtrees on at least min_pages different pages of a host.
+    are elements on at least min_pages different pages of a host.
     """
     spark = pages.sparkSession
     folder = work_dir(spark, "page-text")
-    pages = pages.select("page_id", "url", "html")
-    bounded(pages).mapInArrow(
-        _list_subtrees, "page_id long, host string, content long, subtree long, marked boolean"
-    ).write.parquet(f"{folder}/subtrees")
+    # A page is known by its host and source, so rows without an id or with a repeated one are safe.
+    pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("content"))
+    bounded(pages.select("host", "content", "html")).mapInArrow(_list_subtrees, "host string, content long, subtree long").distinct().write.parquet(
+        f"{folder}/subtrees"
+    )
     listed = spark.read.parquet(f"{folder}/subtrees")
     site_templates(listed, min_pages).write.parquet(f"{folder}/templates")
-    # Only pages without a marked article still hold template subtrees. What they hold is
-    # written first, so that the size of the file decides how the pages are joined to it.
-    held = listed.where(~F.col("marked"))
-    held.join(spark.read.parquet(f"{folder}/templates"), ["host", "subtree"]).groupBy("page_id").agg(
+    # What pages hold is written first, so that the size of the file decides how they are joined to it.
+    listed.join(spark.read.parquet(f"{folder}/templates"), ["host", "subtree"]).groupBy("host", "content").agg(
         F.collect_set("subtree").alias("templates")
     ).write.parquet(f"{folder}/held")
 
@@ -263,5 +301,5 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
 
-    found = pages.join(spark.read.parquet(f"{folder}/held"), "page_id", "left")
+    found = pages.join(spark.read.parquet(f"{folder}/held"), ["host", "content"], "left")
     return bounded(found.select("page_id", "url", "html", "templates")).mapInArrow(extract, "page_id long, url string, text string")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ def test_article_blocks():
     ('<article class="promo">One</article><article class="comments-open">Two</article>', "One\n\nTwo"),
     ('<article>Story</article><div class="related"><article>Other</article></div><article class="comment-body">Nice</article>', "Story"),
     ('<main><p>Story</p><section id="comments"><article>Nice</article></section></main>', "Story"),
+    ('<article><p class="x"">Story</p><p class="y"">More</p></article>', "Story\n\nMore"),
+    ('<article><p title=it\'s>One</p><p data-id="comments" title=">">Two</p></article>', "One\n\nTwo"),
+    ('<article><p class="related-work">A</p><p class="social-science">B</p><p class="image-notice">C</p></article>', "A\n\nB\n\nC"),
+    ('<article><p>Story</p><div class="share-buttons">Share</div></article><p>continues</p><p class="ad">Buy</p>', "Story\n\ncontinues"),
 ])
 def test_words_do_not_remove_the_article(source, text):
     # Made-up pages whose classes and ids name parts beside the article.
@@ -53,6 +58,32 @@ def test_templates_are_learned_per_host(spark):
     assert page_text.extract_main_text(frame.limit(0)).count() == 0
 
 
+def test_templates_go_beside_a_marked_article(spark):
+    """A box with other text on every page goes by its tags and names, a story's plain paragraphs stay."""
+    # Made-up pages; the teasers and links differ from page to page.
+    def page(i):
+        links = "".join(f'<li><a href="/{i + k}">Topic {i + k}</a></li>' for k in range(i % 3 + 2))
+        return (
+            f'<body><ul>{links}</ul><article><p>Story {i}</p><p>Shared words</p></article><p>goes on {i}</p>'
+            f'<div class="more"><p>Teaser {i}</p></div><p>All rights reserved</p></body>'
+        )
+
+    rows = [(i, "http://a.example/", page(i)) for i in range(12)] + [(None, "http://a.example/", page(12)), (90, "http://b.example/", page(13))]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r["page_id"]: r["text"] for r in found.collect()}
+    assert texts.pop(90) == "Story 13\n\nShared words\n\ngoes on 13\n\nTeaser 13\n\nAll rights reserved"
+    assert texts == {i if i < 12 else None: f"Story {i}\n\nShared words\n\ngoes on {i}" for i in range(13)}
+
+
+@pytest.mark.parametrize("source", ["a <b " * 200_000, "<div>" * 150_000 + "deep", '<p a="' * 150_000, "<!--" * 200_000, "<p>a</i>" * 120_000], ids=["no end", "nested", "open quotes", "comments", "stray ends"])
+def test_broken_pages_take_time_in_proportion(source):
+    start = time.process_time()
+    page = page_text.Page(source)
+    page.subtrees()
+    page.text({1})
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("extra", [
     '<article class="comment-body">Nice {}</article>', "<script>'<main>{}</main>'</script>", "<!-- <main>{}</main> -->", "<aside><article>{}</article></aside>",
 ])
