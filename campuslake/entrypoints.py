@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import approx, engagement, history, jobs, models, normalise, notices, references, reports, room_moves, star, timetable, validation
+from campuslake.plans import approx, engagement, history, jobs, models, normalise, notices, references, reports, room_moves, star, timetable, usage_replies, validation
 from campuslake.functions.dates import DEFAULT_AS_OF, DEFAULT_LOAD_TS
 from campuslake.session import configure, work_dir
 from campuslake.sources.feeds import Feeds
@@ -88,13 +88,12 @@ def command_usage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    n = _normalised(spark, data_dir)
-    return reports.group_weekly_load(n.groups, n.group_lesson, n.lessons)
+    return reports.group_weekly_load(_normalised(spark, data_dir).group_lessons)
 
 
 def free_auditoriums(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalised(spark, data_dir)
-    return reports.free_auditoriums(n.auditoriums, n.lessons)
+    return reports.free_auditoriums(n.rooms, n.room_bookings)
 
 
 def daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,6 +348,12 @@ def room_reassignment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return room_moves.room_reassignment_plan(s.fact_lessons, s.dim_auditorium)
 
 
+def my_stats_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    n = _normalised(spark, data_dir)
+    store = TableStore(spark, work_dir(spark, "my_stats_replies"))
+    return usage_replies.store_replies(store, usage_replies.my_stats_replies(n.account_actions, n.accounts))
+
+
 # Approximate metrics
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

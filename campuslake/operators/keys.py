@@ -16,6 +16,8 @@ numbering read that copy; it also survives the loss of an executor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,22 +40,21 @@ def assign_ids(
     id_col: str = "id",
     start: int | Column = 1,
     num_partitions: int | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add id_col numbering the rows start, start+1, ... in the given order.
 
     `order` holds column names (ascending, NULLs last) or explicit sort orders. For the
     result to be repeatable the order must be total: rows that tie on it must be
     identical. `start` may be a literal or a one-row-per-partition-safe Column such as
-    a literal derived from a scalar.
+    a literal derived from a scalar. `reduce` is applied to the rows once ranged: rows
+    equal in `order` are then together, so grouping by the same columns needs no further shuffle.
     """
     sort = [o if isinstance(o, Column) else ascending(o)[0] for o in order]
     base = start if isinstance(start, Column) else F.lit(start)
     n = _partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn(_PID, F.spark_partition_id())
-    )
+    ranged = df.repartitionByRange(n, *sort)
+    ranged = (reduce(ranged) if reduce else ranged).sortWithinPartitions(*sort).withColumn(_PID, F.spark_partition_id())
     ensure_checkpoint_dir(df.sparkSession)
     tagged = ranged.withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)

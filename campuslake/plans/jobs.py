@@ -12,11 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campuslake.operators.keys import continue_ids
-from campuslake.operators.quality import union_all
-from campuslake.plans import history, validation
-from campuslake.plans.normalise import TABLE_ORDER, Normalised, table_row_counts
+from campuslake.operators.quality import orphans, union_all
+from campuslake.plans import history, star_rules, validation
+from campuslake.plans.normalise import TABLE_ORDER, Normalised, load_auditoriums, load_groups, load_users, table_row_counts
 from campuslake.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -96,17 +97,53 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
 
     Facts whose keys miss a dimension are written to `star_orphans` rather than dropped
     silently. Dimensions are only extended with members not yet stored, and facts and
-    rollups are rewritten whole, so a rerun adds no duplicates.
+    rollups are rewritten whole, so a rerun adds no duplicates. All tables become visible
+    together: until then readers of `star_table`, and a repeated run, see the previous star.
     """
+    stored, folders = store.release_folders("star"), {}
+
     def put(name: str, df: DataFrame) -> DataFrame:
-        if name in NATURAL_KEYS and store.has(name):
-            df = grown_dimension(store.read(name), df, NATURAL_KEYS[name], DIMENSION_KEYS[name], SOURCE_IDS[name])
-        store.write(name, df)
-        return store.read(name)
+        if name in NATURAL_KEYS and name in stored:
+            df = grown_dimension(read_folder(store, name, stored[name]), df, NATURAL_KEYS[name], DIMENSION_KEYS[name], SOURCE_IDS[name])
+        folders[name] = write_folder(store, name, df)
+        return read_folder(store, name, folders[name])
 
     _store_star(norm, put, as_of, load_ts, corrected)
-    store.write("star_orphans", star_orphans(store))
-    return _counts({name: store.read(name) for name in STAR_ORDER})
+    folders["star_orphans"] = store.write("star_orphans", star_orphans({name: read_folder(store, name, folders[name]) for name in STAR_ORDER}))
+    store.publish("star", folders)
+    return _counts({name: star_table(store, name) for name in STAR_ORDER})
+
+
+# Facts are stored with a folder per date_key, so that a report on one month reads that month only.
+# Given here is what spreads a busy date over several tasks, and the schema for a fact without rows.
+DATED_FACTS = {
+    "fact_lessons": (
+        "lesson_key", "lesson_key long, date_key int, subject_key long, auditorium_key long, lesson_time_key long, lesson_type string,"
+        " total_groups long, total_students long, is_online boolean, load_date timestamp_ntz",
+    ),
+    "fact_user_actions": (
+        "action_key", "action_key long, date_key int, user_key long, group_key long, action_type string, total_actions long,"
+        " total_commands long, total_api_calls long, unique_commands_used long, session_duration_minutes int, load_date timestamp_ntz",
+    ),
+}
+
+
+def write_folder(store: TableStore, name: str, df: DataFrame) -> str:
+    """Write the next snapshot of a warehouse table and return its folder."""
+    return store.write_by_day(name, df, "date_key", [DATED_FACTS[name][0]]) if name in DATED_FACTS else store.write(name, df)
+
+
+def read_folder(store: TableStore, name: str, folder: str) -> DataFrame:
+    """A warehouse table from one snapshot's folder, columns in their declared order."""
+    if name not in DATED_FACTS:
+        return store.spark.read.parquet(folder)
+    schema = T.StructType.fromDDL(DATED_FACTS[name][1])
+    return store.spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
+def star_table(store: TableStore, name: str) -> DataFrame:
+    """A table of the newest complete star."""
+    return read_folder(store, name, store.release_folders("star")[name])
 
 
 def _store_star(norm: Normalised, put: Callable[[str, DataFrame], DataFrame], as_of: dt.date, load_ts: dt.datetime, corrected: bool) -> None:
@@ -132,8 +169,8 @@ def rebuild_warehouse(feeds, store: TableStore, as_of: dt.date, load_ts: dt.date
     folders = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        folders[name] = store.write(name, df)
-        return store.spark.read.parquet(folders[name])
+        folders[name] = write_folder(store, name, df)
+        return read_folder(store, name, folders[name])
 
     norm = Normalised(feeds, load_ts)
     for name in TABLE_ORDER:  # a table builds on the stored copies of those before it
@@ -151,7 +188,28 @@ def rebuild_warehouse(feeds, store: TableStore, as_of: dt.date, load_ts: dt.date
 def open_warehouse(store: TableStore) -> None:
     """Make every table of the newest warehouse a view of its name in this session."""
     for name, folder in store.release_folders("warehouse").items():
-        store.spark.read.parquet(folder).createOrReplaceTempView(name)
+        read_folder(store, name, folder).createOrReplaceTempView(name)
+
+
+DEFAULTED_COLUMNS = {"users": ["is_admin", "created_at"], "auditoriums": ["type"]}
+
+
+def load_partial_exports(store: TableStore, users: DataFrame, rooms: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """Store users and auditoriums from exports whose missing columns hold their defaults.
+
+    Returns how often each value of a column with a default occurs in the stored tables:
+    table_name, column_name, value (a time as its date) and row_count.
+    """
+    groups = load_groups(users)
+    store.write_release("partial_exports", {"users": load_users(users, groups, load_ts), "auditoriums": load_auditoriums(rooms)})
+    counts = []
+    for table, columns in DEFAULTED_COLUMNS.items():
+        stored = store.read_release("partial_exports", table)
+        for c in columns:
+            value = F.to_date(c) if stored.schema[c].dataType == T.TimestampNTZType() else F.col(c)
+            rows = stored.groupBy(value.cast("string").alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
+            counts.append(rows.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "value", "row_count"))
+    return union_all(counts)
 
 
 def publish_timetables(store: TableStore, timetables: DataFrame) -> DataFrame:
@@ -196,19 +254,11 @@ def grown_dimension(stored: DataFrame, loaded: DataFrame, natural: list[str], ke
     return found.select(*columns).unionByName(fresh.select(*columns)).unionByName(gone.select(*columns))
 
 
-def star_orphans(store: TableStore) -> DataFrame:
-    """Fact rows whose keys are missing from their dimensions."""
-    from campuslake.operators.quality import orphans
-
-    fl, fua = store.read("fact_lessons"), store.read("fact_user_actions")
+def star_orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """Star rows whose keys are missing from their dimensions, for every declared reference."""
     return union_all([
-        orphans(fl, "fact_lessons", "date_key", store.read("dim_date"), "date_key", "lesson_key"),
-        orphans(fl, "fact_lessons", "subject_key", store.read("dim_subject"), "subject_key", "lesson_key"),
-        orphans(fl, "fact_lessons", "auditorium_key", store.read("dim_auditorium"), "auditorium_key", "lesson_key"),
-        orphans(fl, "fact_lessons", "lesson_time_key", store.read("dim_lesson_time"), "lesson_time_key", "lesson_key"),
-        orphans(fua, "fact_user_actions", "date_key", store.read("dim_date"), "date_key", "action_key"),
-        orphans(fua, "fact_user_actions", "user_key", store.read("dim_user"), "user_key", "action_key"),
-        orphans(fua, "fact_user_actions", "group_key", store.read("dim_group"), "group_key", "action_key"),
+        orphans(tables[name], name, column, tables[parent], column, tables[name].columns[0])
+        for name, column, parent in star_rules.references(tables)
     ])
 
 
@@ -229,8 +279,8 @@ def report_pack(norm: Normalised, store: TableStore, as_of: dt.date) -> DataFram
         "top_active_users": r.top_active_users(norm.account_actions, norm.accounts, as_of),
         "command_popularity": r.command_popularity(norm.account_actions, as_of),
         "command_usage_by_hour": r.command_usage_by_hour(norm.account_actions, as_of),
-        "group_weekly_load": r.group_weekly_load(norm.groups, norm.group_lesson, norm.lessons, as_of),
-        "free_auditoriums": r.free_auditoriums(norm.auditoriums, norm.lessons, as_of),
+        "group_weekly_load": r.group_weekly_load(norm.group_lessons, as_of),
+        "free_auditoriums": r.free_auditoriums(norm.rooms, norm.room_bookings, as_of),
         "daily_registrations": r.daily_registrations(norm.accounts, as_of),
         "users_per_group": r.users_per_group(norm.accounts),
     }

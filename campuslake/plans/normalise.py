@@ -178,8 +178,11 @@ def dedup_account_actions(action_feed: DataFrame, user_feed: DataFrame) -> DataF
     return first_per_key(rows, ["tg_id", "action_type", "timestamp"], ["command_name", "metadata"], small_groups=True)
 
 
+ACTION_KEY = ["user_id", "action_type", "timestamp"]
+
+
 def with_user_ids(account_actions: DataFrame, users: DataFrame) -> DataFrame:
-    """Account-keyed actions with the account replaced by its user id."""
+    """Actions of known accounts with the account replaced by its user id."""
     return account_actions.join(users.select("tg_id", F.col("id").alias("user_id")), "tg_id").select(
         "user_id", "action_type", "command_name", "timestamp", "metadata"
     )
@@ -187,18 +190,19 @@ def with_user_ids(account_actions: DataFrame, users: DataFrame) -> DataFrame:
 
 def dedup_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
     """Actions of known accounts, one per (user, type, instant); smallest command wins."""
-    rows = action_feed.join(users.select("tg_id", F.col("id").alias("user_id")), "tg_id").select(
-        "user_id", "action_type", "command_name", "timestamp", "metadata"
-    )
-    return first_per_key(rows, ["user_id", "action_type", "timestamp"], ["command_name", "metadata"], small_groups=True)
+    rows = with_user_ids(action_feed, users)
+    return first_per_key(rows, ACTION_KEY, ["command_name", "metadata"], small_groups=True)
 
 
 def load_user_actions(action_feed: DataFrame, users: DataFrame) -> DataFrame:
-    """Deduplicated actions numbered by (user, type, instant)."""
-    first = dedup_user_actions(action_feed, users)
-    return assign_ids(first, ["user_id", "action_type", "timestamp"]).select(
-        "id", "user_id", "action_type", "command_name", "timestamp", "metadata"
-    )
+    """The rows of dedup_user_actions numbered by (user, type, instant).
+
+    Both need equal keys together and one shuffle by ranges of the key serves both, so the
+    metadata text, most of the log's size, moves only once.
+    """
+    rows = with_user_ids(action_feed, users)
+    first = assign_ids(rows, ACTION_KEY, reduce=lambda ranged: first_per_key(ranged, ACTION_KEY, ["command_name", "metadata"]))
+    return first.select("id", "user_id", "action_type", "command_name", "timestamp", "metadata")
 
 
 class Normalised:
@@ -254,11 +258,33 @@ class Normalised:
     def group_lesson(self) -> DataFrame:
         return load_group_lesson(self.resolved_lessons, self.groups, self.lessons)
 
+    @cached_property
+    def group_lessons(self) -> DataFrame:
+        """group_name, lesson_type and lesson_date of every row of group_lesson, without ids."""
+        if self._given:
+            names = self.groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
+            linked = self.group_lesson.join(self.lessons.withColumnRenamed("id", "lesson_id"), "lesson_id").join(names, "group_id")
+        else:
+            linked = lesson_link_rows(self.feeds.lessons, room_rows(self.feeds.auditoriums), self.feeds.users)[1]
+        return linked.select("group_name", "lesson_type", "lesson_date")
+
+    @cached_property
+    def rooms(self) -> DataFrame:
+        """The auditoriums, known by building and number instead of an id."""
+        return self.auditoriums.drop("id") if self._given else room_rows(self.feeds.auditoriums)
+
+    @cached_property
+    def room_bookings(self) -> DataFrame:
+        """Building, number, date and slot of the lessons that name a room."""
+        lessons = self.feeds.lessons
+        if self._given:
+            rooms = self.auditoriums.select(F.col("id").alias("auditorium_id"), "building", "auditorium_number")
+            lessons = self.lessons.join(rooms, "auditorium_id")
+        return lessons.select("building", "auditorium_number", "lesson_date", "lesson_number")
+
     @cached_property
     def user_actions(self) -> DataFrame:
-        return assign_ids(self.actions, ["user_id", "action_type", "timestamp"]).select(
-            "id", "user_id", "action_type", "command_name", "timestamp", "metadata"
-        )
+        return load_user_actions(self.feeds.actions, self.users)
 
     @cached_property
     def account_actions(self) -> DataFrame:

@@ -7,10 +7,14 @@ more than the feed's own columns and later projections prune further.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campuslake.functions.dates import DEFAULT_LOAD_TS
+
 LESSON_TIME_FEED = T.StructType([
     T.StructField("lesson_number", T.IntegerType()),
     T.StructField("start_time", T.StringType()),
@@ -68,6 +72,14 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def column_defaults(name: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> dict[str, object]:
+    """What a column holds in every row of an export that lacks it; other columns are null then.
+
+    A null in a column that the export has is a value like any other and stays null.
+    """
+    return {"user_feed": {"is_admin": False, "created_at": load_ts}, "auditorium_feed": {"type": "CLASSROOM"}}.get(name, {})
+
+
 def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
