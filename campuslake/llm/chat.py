@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 STRETCH_TURNS = 4_096
-TURN_OVERHEAD = 5
+# A cautious estimate: real texts in Latin letters have more bytes a token, and a turn's control strings fewer tokens.
+BYTES_PER_TOKEN = 2.2
+TURN_OVERHEAD = 20
 
 
 def escape(text: Column) -> Column:
@@ -36,16 +38,17 @@ def formatted(role: Column, text: Column) -> Column:
 
 
 def token_cost(text: Column) -> Column:
-    """Estimated tokens of a turn: a quarter of its bytes, and its control strings."""
-    return (F.ceil(F.octet_length(text) / 4) + TURN_OVERHEAD).cast("long")
+    """Estimated tokens of a turn with its control strings."""
+    return (F.ceil(F.octet_length(text) / BYTES_PER_TOKEN) + TURN_OVERHEAD).cast("long")
 
 
-def _placed_turns(conversations: DataFrame) -> DataFrame:
+def _placed_turns(conversations: DataFrame, tokens: str | None) -> DataFrame:
     """Every turn with its cost and the summed cost of the turns before it."""
     # Inside a struct a null conv_id equals another, so its turns pass the joins.
     turns = conversations.select(
-        F.struct("conv_id").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumns({"stretch": F.coalesce(F.floor(F.col("turn") / STRETCH_TURNS), F.lit(-(1 << 62))), "cost": token_cost(F.col("text"))})
+        F.struct("conv_id").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        (F.col(tokens).cast("long") if tokens else F.lit(None).cast("long")).alias("cost"),
+    ).withColumns({"stretch": F.coalesce(F.floor(F.col("turn") / STRETCH_TURNS), F.lit(-(1 << 62))), "cost": F.coalesce("cost", token_cost(F.col("text")))})
     before = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = (
         turns.groupBy("conv_id", "stretch").agg(F.sum("cost").alias("total"))
@@ -57,20 +60,24 @@ def _placed_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def chat_windows(conversations: DataFrame, budget: int = 4_096, history: int = 512) -> DataFrame:
+def chat_windows(conversations: DataFrame, budget: int = 4_096, history: int = 512, tokens: str | None = None) -> DataFrame:
     """Training windows of all conversations.
 
     Turns are ordered by `turn` (null first), then role and text; repeated rows stay. A null
     role or text is empty, and turns with a null conv_id are one conversation. Only a system turn that opens the conversation is repeated.
     Returns conv_id, window (its place in the conversation), text, repeated (how many
     turns at its start were in earlier windows) and loss_spans (start from 1 and length,
-    in characters of text, of every assistant text to learn). `budget` covers the window
-    with its history; a system turn comes on top.
+    in characters of text, of every assistant text to learn). `budget` covers the whole
+    window, history and system turn included; only a turn that is too long by itself or beside the system turn exceeds it.
+    `tokens` names a column with each turn's exact number of tokens, control strings
+    included; without it, or where it is null, the number is estimated from the text.
     """
-    placed = _placed_turns(conversations)
+    placed = _placed_turns(conversations, tokens)
     opening = (F.col("place") == 0) & (F.col("role") == "system")
     openings = placed.where(opening).select("conv_id", formatted(F.col("role"), F.col("text")).alias("system"))
-    room = budget - history
+    opened = placed.where(opening).select("conv_id", F.col("cost").alias("system_cost"))
+    placed = placed.join(opened, "conv_id", "left").withColumn("room", F.greatest(budget - history - F.coalesce("system_cost", F.lit(0)), F.lit(1)))
+    room = F.col("room")
     cell = F.floor((F.col("place") + F.col("cost") - 1) / room)
     together = Window.partitionBy("conv_id", "cell")
     own = Window.partitionBy("conv_id", "cell", "apart")
@@ -89,9 +96,14 @@ def chat_windows(conversations: DataFrame, budget: int = 4_096, history: int = 5
         F.when(again, F.struct(F.col("next").alias("window"), F.lit(True).alias("repeated"))),
     )
     windows = (
-        cut.select("conv_id", part.alias("part"), F.explode(F.array_compact(uses)).alias("use"))
+        cut.select("conv_id", part.alias("part"), "cost", "room", F.explode(F.array_compact(uses)).alias("use"))
         .groupBy("conv_id", F.col("use.window").alias("window"))
-        .agg(F.array_sort(F.collect_list(F.struct("part.*", "use.repeated"))).alias("parts"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("part.*", "use.repeated"))).alias("parts"),
+            (F.sum(F.when(~F.col("use.repeated"), F.col("cost"))) <= F.max("room")).alias("fits"),
+        )
+        # A turn too long for its room stands without history.
+        .withColumn("parts", F.filter("parts", lambda p: F.col("fits") | ~p["repeated"]))
         .where(F.exists("parts", lambda p: ~p["repeated"]))
         .join(openings, "conv_id", "left")
         .withColumn("system", F.when(F.col("window") > 0, F.col("system")))
