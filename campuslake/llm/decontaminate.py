@@ -13,18 +13,23 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslake.llm.text_batches import bounded, text_slices, texts_of
+from campuslake.llm.text_batches import bounded, keep_where, text_slices, texts_of
 
 GRAM = 12
 EDIT_SHARE = 15
 FILTER_BITS = 22
+# Repeats of up to so many characters are cut to the length that any passage can span.
+PERIODS = (1, 2, 3, 4)
+PAIR_BLOCK = 1 << 20
 BLOCK_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 # Chinese and Japanese characters: written without spaces, each may begin or end a word.
 UNSPACED = ((0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32000))
 
@@ -68,6 +73,27 @@ def edits_within(passage: bytes, region: bytes, budget: int) -> int | None:
     return int(cost.min())
 
 
+def shortened(text: bytes, reach: int) -> bytes:
+    """The text with every long repeat (`-----`, `=-=-=-`) cut to `reach` bytes and a few more.
+
+    Any part of up to `reach` bytes occurs before if and only if it does after, so no
+    match is lost or gained, and a line of a million dashes costs no more than a short one.
+    """
+    for period in PERIODS:
+        if len(text) <= 2 * (reach + period):
+            break
+        data = np.frombuffer(text, dtype=np.uint8)
+        same, step = data[period:] == data[:-period], reach // 2
+        if same[: len(same) // step * step].reshape(-1, step).all(axis=1).any():
+            ends = np.flatnonzero(np.concatenate([[True], ~same, [True]]))
+            kept = np.ones(len(data), dtype=bool)
+            spare = (np.diff(ends) - 1 - reach) // period * period
+            for run in np.flatnonzero(spare > 0):
+                kept[ends[run] + period : ends[run] + period + spare[run]] = False
+            text = data[kept].tobytes()
+    return text
+
+
 @dataclass
 class PassageIndex:
     """The q-grams of a block of benchmark passages, sorted by hash."""
@@ -84,38 +110,67 @@ class PassageIndex:
         self.offset = np.concatenate([np.arange(len(p)) for p in parts])[order]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
-        lengths = np.array([len(p) for p in self.passages])
+        self.lengths = lengths = np.array([len(p) for p in self.passages])
         self.budgets = np.array([edit_budget(n) for n in lengths.tolist()])
         self.bounds = lengths - GRAM + 1 - self.budgets * GRAM
+        self.reach = int((lengths + 4 * (self.budgets + 1)).max()) + GRAM
+        self.letters = np.stack([np.bincount(np.frombuffer(p, dtype=np.uint8), minlength=256) for p in self.passages])
 
     def matches(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """Text number, passage id and edits of every passage found in a text."""
+        texts = [shortened(text, self.reach) for text in texts]
         joined = b"\n".join([*texts, b"\n" * GRAM])
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         hashes = gram_hashes(np.frombuffer(joined, dtype=np.uint8))
         places = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.hashes, hashes[places], side="left")
         found = np.searchsorted(self.hashes, hashes[places], side="right") - low
-        entry = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
-        owner = self.owner[entry]
-        diagonal = np.repeat(places, found) - self.offset[entry] + len(joined)
-        width = self.budgets[owner] + 1
-        bands = np.concatenate([diagonal // width, diagonal // width - 1])
-        keys, counts = np.unique(np.stack([np.tile(owner, 2), bands]), axis=1, return_counts=True)
+        owners, bands, counts = self._bands(places, low, found, len(joined))
+        enough = counts >= self.bounds[owners]
+        owners, bands = owners[enough], bands[enough]
+        begins = bands * (self.budgets[owners] + 1) - len(joined)
+        inside = np.searchsorted(starts, begins + self.lengths[owners] // 2, side="right") - 1
+        # Neighbouring bands of a passage in one text are aligned as one region.
+        first = np.ones(len(owners), dtype=bool)
+        first[1:] = (np.diff(owners) != 0) | (np.diff(bands) > 1) | (np.diff(inside) != 0)
+        runs = np.flatnonzero(first)
+        lasts = begins[np.append(runs[1:], len(owners))[: len(runs)] - 1]
         best: dict[tuple[int, int], int] = {}
-        for passage, band in keys[:, counts >= self.bounds[keys[0]]].T.tolist():
-            budget, length = int(self.budgets[passage]), len(self.passages[passage])
-            begin = band * (budget + 1) - len(joined)
-            text = int(np.searchsorted(starts, begin + length // 2, side="right")) - 1
+        for passage, text, begin, end in zip(owners[runs].tolist(), inside[runs].tolist(), begins[runs].tolist(), lasts.tolist(), strict=True):
             if best.get((text, passage)) == 0 or not 0 <= text < len(texts):
                 continue
-            region = joined[max(begin - budget, starts[text]) : min(begin + 2 * (budget + 1) + length + budget, starts[text + 1] - 1)]
+            budget, length = int(self.budgets[passage]), len(self.passages[passage])
+            region = joined[max(begin - budget, starts[text]) : min(end + 2 * (budget + 1) + length + budget, starts[text + 1] - 1)]
+            # Every letter that the region lacks takes an edit.
+            if np.maximum(self.letters[passage] - np.bincount(np.frombuffer(region, dtype=np.uint8), minlength=256), 0).sum() > budget:
+                continue
             edits = edits_within(self.passages[passage], region, budget)
             if edits is not None:
                 best[text, passage] = min(edits, best.get((text, passage), edits))
         return [(text, self.ids[passage], edits) for (text, passage), edits in best.items()]
 
 
+    def _bands(self, places: np.ndarray, low: np.ndarray, found: np.ndarray, shift: int) -> tuple[np.ndarray, ...]:
+        """Passage, diagonal band and number of shared q-grams.
+
+        Pairs of equal q-grams are listed for PAIR_BLOCK of them at a time, or for one place.
+        """
+        span = 2 * shift + 4
+        keys, counts, start, ends = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), 0, np.cumsum(found)
+        while start < len(places):
+            done = int(ends[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + PAIR_BLOCK, side="right")))
+            own = found[start:stop]
+            entry = np.repeat(low[start:stop] - np.cumsum(own) + own, own) + np.arange(own.sum())
+            owner = self.owner[entry]
+            band = (np.repeat(places[start:stop], own) - self.offset[entry] + shift) // (self.budgets[owner] + 1)
+            new, n = np.unique(np.concatenate([owner * span + band + 1, owner * span + band]), return_counts=True)
+            keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, n]), minlength=len(keys)).astype(np.int64)
+            start = stop
+        return keys // span, keys % span - 1, counts
+
+
 class WordIndex:
     """Passages too short for a q-gram, by their number of characters."""
 
@@ -146,45 +201,73 @@ class WordIndex:
         return [(text, item, 0) for text, item in sorted(found)]
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id and edits for every benchmark item found in a document.
+@dataclass
+class PassageSearch:
+    """Benchmark passages with their ids; each task builds its indexes once, when it first searches."""
 
-    Case and white space are ignored, and about one edit in EDIT_SHARE characters is
-    allowed. Items shorter than a q-gram must occur as whole words without an edit. Null and
-    empty texts match nothing. The benchmark is indexed in blocks of BLOCK_BYTES, one pass over the documents
-    each, so that what travels to the executors is bounded however large it grows.
-    """
+    ids: list[int]
+    passages: list[bytes]
+
+    @cached_property
+    def indexes(self) -> list[PassageIndex | WordIndex]:
+        result = []
+        for index, short in ((PassageIndex, False), (WordIndex, True)):
+            own = [(item, passage) for item, passage in zip(self.ids, self.passages, strict=True) if (len(passage) < GRAM) == short]
+            if own:
+                result.append(index(*map(list, zip(*own, strict=True))))
+        return result
+
+    def matches(self, texts: list[str]) -> list[tuple[int, int, int]]:
+        """Text number, passage id and edits of every passage found in a text."""
+        texts = [plain(text) for text in texts]
+        return [match for index in self.indexes for match in index.matches(texts)]
+
+    def absent(self, texts: list[str]) -> np.ndarray:
+        """Whether each text is free of all passages."""
+        free = np.ones(len(texts), dtype=bool)
+        free[[text for text, _, _ in self.matches(texts)]] = False
+        return free
+
+
+def passage_searches(benchmark: DataFrame) -> Iterator[PassageSearch]:
+    """The benchmark in blocks of BLOCK_BYTES, so that what travels to the executors is bounded however large it grows."""
     items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    schema, results = "doc_id long, item_id long, edits int", []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         kept = sorted((row["item_id"] or 0, text) for row in own if (text := plain(row["text"])))
         if kept:
-            results.append(_search(documents, [k[0] for k in kept], [k[1] for k in kept], schema))
-    if not results:
-        return documents.sparkSession.createDataFrame([], schema)
-    found = results[0]
-    for more in results[1:]:
-        found = found.unionByName(more)
-    return found
-
-
-def _search(documents: DataFrame, ids: list[int], passages: list[bytes], schema: str) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = []
-        for index, short in ((PassageIndex, False), (WordIndex, True)):
-            own = [(item, passage) for item, passage in zip(ids, passages, strict=True) if (len(passage) < GRAM) == short]
-            if own:
-                indexes.append(index(*map(list, zip(*own, strict=True))))
-        for batch in text_slices(batches, "text", 2 << 20):
-            texts = [plain(text) for text in texts_of(batch)]
-            found = [match for index in indexes for match in index.matches(texts)]
-            rows, items, edits = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(edits, pa.int32())],
-                names=["doc_id", "item_id", "edits"],
-            )
-
-    return bounded(documents.select("doc_id", "text")).mapInArrow(search, schema)
+            yield PassageSearch(*map(list, zip(*kept, strict=True)))
+
+
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """doc_id, item_id and edits for every benchmark item found in a document.
+
+    Case and white space are ignored, and about one edit in EDIT_SHARE characters is
+    allowed. Items shorter than a q-gram must occur as whole words without an edit. Null and
+    empty texts match nothing. Each block of the benchmark takes one pass over the documents.
+    """
+    schema = "doc_id long, item_id long, edits int"
+
+    def searched(known: PassageSearch) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, "text", SLICE_BYTES):
+                found = known.matches(texts_of(batch))
+                rows, items, edits = zip(*found, strict=True) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(edits, pa.int32())],
+                    names=["doc_id", "item_id", "edits"],
+                )
+
+        return bounded(documents.select("doc_id", "text")).mapInArrow(search, schema)
+
+    results = [searched(known) for known in passage_searches(benchmark)]
+    return reduce(DataFrame.unionByName, results) if results else documents.sparkSession.createDataFrame([], schema)
+
+
+def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, with all their columns, in which no benchmark item is found."""
+    for known in passage_searches(benchmark):
+        documents = keep_where(documents, known.absent, SLICE_BYTES)
+    return documents

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about max_bytes of text, or of a list's numbers.
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds about max_bytes of text, or of a list's numbers, in at most max_rows.
 
     Working arrays are several times the size of the text, so this bounds a task's
     memory whatever the row count of a batch. A longer single text is a slice alone.
@@ -24,7 +24,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
         start = 0
         while start < batch.num_rows:
             done = int(ends[start - 1]) if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
+            stop = min(start + max_rows, max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -43,7 +43,7 @@ def bounded(frame: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
     return frame
 
 
-def keep_where(documents: DataFrame, keep: Callable[[list[str]], np.ndarray]) -> DataFrame:
+def keep_where(documents: DataFrame, keep: Callable[[list[str]], np.ndarray], max_bytes: int = 4 << 20) -> DataFrame:
     """The documents whose text passes `keep`, with all their columns.
 
     `keep` maps texts (null as empty) to one boolean each. Rows are filtered where they
@@ -51,7 +51,7 @@ def keep_where(documents: DataFrame, keep: Callable[[list[str]], np.ndarray]) ->
     """
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", max_bytes):
             yield batch.filter(pa.array(keep(texts_of(batch)), pa.bool_()))
 
     return bounded(documents).mapInArrow(filtered, documents.schema)
