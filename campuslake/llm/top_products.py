@@ -24,11 +24,11 @@ from campuslake.session import work_dir
 BLOCK_ROWS = 4_096
 QUERY_ROWS = 128
 ROUNDING = 1e-6
-PACKED = "block int, ids binary, data binary"
+PACKED = "block int, longest double, ids binary, data binary"
 
 
-def _whole_vectors(vectors: DataFrame, query: Column, scale: float) -> DataFrame:
-    """Usable vectors as floor(scale * x), with their squared length and width."""
+def _whole_vectors(vectors: DataFrame, query: Column, scale: float, folder: str) -> DataFrame:
+    """Usable vectors as floor(scale * x), with their squared length and width; exact copies once."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,9 +45,12 @@ def _whole_vectors(vectors: DataFrame, query: Column, scale: float) -> DataFrame
                 names=["vec_id", "query", "square", "width", "whole"],
             )
 
-    return bounded(vectors.select("vec_id", query.alias("query"), "embedding")).mapInArrow(
-        convert, "vec_id long, query boolean, square double, width int, whole array<double>"
-    )
+    known = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", F.coalesce(query, F.lit(False)).alias("query"), "embedding")
+    # Only rows whose vec_id repeats are compared with each other; all others stay in place.
+    known.groupBy("vec_id").count().where("count > 1").select("vec_id").write.parquet(folder)
+    repeated = vectors.sparkSession.read.parquet(folder)
+    rows = known.join(repeated, "vec_id", "left_anti").unionByName(known.join(repeated, "vec_id", "left_semi").distinct())
+    return bounded(rows).mapInArrow(convert, "vec_id long, query boolean, square double, width int, whole array<double>")
 
 
 def _blocks(rows: DataFrame, count: int, width: int) -> DataFrame:
@@ -70,9 +73,9 @@ def _blocks(rows: DataFrame, count: int, width: int) -> DataFrame:
                 target[: len(whole[i])] = whole[i]
             kind = np.float32 if np.abs(matrix).max(initial=0) < 1 << 24 else np.float64
             yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([np.array(ids, dtype=np.int64)[order].tobytes()]),
-                 pa.array([matrix.astype(kind).tobytes()])],
-                names=["block", "ids", "data"],
+                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([float(np.sqrt(max(squares)))]),
+                 pa.array([np.array(ids, dtype=np.int64)[order].tobytes()]), pa.array([matrix.astype(kind).tobytes()])],
+                names=["block", "longest", "ids", "data"],
             )
 
     parts = max(1, -(-count // BLOCK_ROWS))
@@ -147,12 +150,14 @@ def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float =
 
     `query` marks the rows that ask; every other usable row may answer. Components become
     floor(scale * x), and scores are exact while they stay below 2**53. Vectors that are
-    null or hold a null or non-finite component take no part. The set of queries meets
-    all rows block by block; each block pair is one row of the plan.
+    null or hold a null or non-finite component take no part, nor do rows without a vec_id. Exact
+    copies of a row count once. Rows that share a vec_id with different vectors answer and
+    ask each by itself, but never find each other. Queries meet all rows block by block,
+    except blocks whose longest vector can't reach any query's floor.
     """
     spark = vectors.sparkSession
     folder = work_dir(spark, "top-products")
-    _whole_vectors(vectors, query, scale).write.parquet(f"{folder}/whole")
+    _whole_vectors(vectors, query, scale, f"{folder}/repeated").write.parquet(f"{folder}/whole")
     whole = spark.read.parquet(f"{folder}/whole")
     count, asked, width = whole.agg(F.count(F.lit(1)), F.count_if("query"), F.max("width")).first()
     schema = "query_id long, vec_id long, score long"
@@ -163,23 +168,29 @@ def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float =
     blocks = spark.read.parquet(f"{folder}/rows")
     directions = _directions(blocks, width)
     first = blocks.orderBy("block").first()
+    # Two numbers per block, in descending length.
+    numbers, longest = map(np.array, zip(*blocks.select("block", "longest").orderBy("block").collect(), strict=True))
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give every query the k-th best score among the longest vectors."""
-        longest = _unpack(first["ids"], first["data"], width)
+        head = _unpack(first["ids"], first["data"], width)
         for batch in batches:
-            floors = []
+            floors, reached = [], []
             for ids, data in zip(batch.column("ids").to_pylist(), batch.column("data").to_pylist(), strict=True):
                 queries = _unpack(ids, data, width)
-                i, _, scores = best_products(queries, longest, np.full(len(queries[0]), -np.inf), k, directions)
+                i, _, scores = best_products(queries, head, np.full(len(queries[0]), -np.inf), k, directions)
                 floor = np.full(len(queries[0]), -np.inf)
                 full = np.bincount(i, minlength=len(floor)) == k
                 np.minimum.at(least := np.full(len(floor), np.inf), i, scores)
                 floor[full] = least[full]
                 floors.append(floor.tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(floors, pa.binary())], names=[*batch.schema.names, "floors"])
+                own = np.linalg.norm(queries[1], axis=1).max()
+                reached.append(numbers[: (longest * own * (1 + ROUNDING) + ROUNDING >= floor.min()).sum()].tolist())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(floors, pa.binary()), pa.array(reached, pa.list_(pa.int32()))], names=[*batch.schema.names, "floors", "reached"]
+            )
 
-    _blocks(whole.where("query"), asked, width).mapInArrow(with_floors, f"{PACKED}, floors binary").write.parquet(f"{folder}/queries")
+    _blocks(whole.where("query"), asked, width).mapInArrow(with_floors, f"{PACKED}, floors binary, reached array<int>").write.parquet(f"{folder}/queries")
     queries = spark.read.parquet(f"{folder}/queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,17 +200,13 @@ def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float =
                 rows = _unpack(pair["row_ids"], pair["row_data"], width)
                 i, ids, scores = best_products(asking, rows, np.frombuffer(pair["floors"]), k, directions)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(asking[0][i]), pa.array(ids), pa.array(scores.astype(np.int64))], names=["query_id", "vec_id", "score"]
+                    [pa.array(i + (pair["block"] << 32)), pa.array(asking[0][i]), pa.array(ids), pa.array(scores.astype(np.int64))],
+                    names=["query_row", "query_id", "vec_id", "score"],
                 )
 
-    last_query, last_row = (frame.agg(F.max("block")).first()[0] for frame in (queries, blocks))
-    pairs = queries.withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(last_row)))).join(
-        blocks.select(
-            F.col("block").alias("row_block"), F.col("ids").alias("row_ids"), F.col("data").alias("row_data"),
-            F.explode(F.sequence(F.lit(0), F.lit(last_query))).alias("block"),
-        ),
-        ["block", "row_block"],
+    pairs = queries.withColumn("row_block", F.explode("reached")).join(
+        blocks.select(F.col("block").alias("row_block"), F.col("ids").alias("row_ids"), F.col("data").alias("row_data")), "row_block"
     )
-    found = bounded(pairs.select("ids", "data", "floors", "row_ids", "row_data")).mapInArrow(search, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = bounded(pairs.select("block", "ids", "data", "floors", "row_ids", "row_data")).mapInArrow(search, f"query_row long, {schema}")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
