@@ -54,14 +54,17 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and its fingerprint as a long holding the 64 bits."""
+    """doc_id, a hash of the text (content), and its fingerprint as a long holding the 64 bits."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             bits = np.array([fingerprint(text, shingle_words) for text in texts_of(batch)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("content"), pa.array(bits.view(np.int64))], names=["doc_id", "content", "bits"]
+            )
 
-    return bounded(documents.select("doc_id", "text")).mapInArrow(compute, "doc_id long, bits long")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("content"), "text")
+    return bounded(texts).mapInArrow(compute, "doc_id long, content long, bits long")
 
 
 def _merge(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -105,10 +108,8 @@ def _tiles(classes: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
         cell.join(F.broadcast(sizes), ["high", "low"])
         .withColumn("part", F.pmod(F.xxhash64("bits"), "parts"))
         .groupBy("high", "low", "part")
-        .agg(F.collect_list(F.struct("bits", "first_doc")).alias("rows"))
-        .select(
-            F.struct("high", "low", "part").alias("tile"), F.col("rows.bits").alias("bits"), F.col("rows.first_doc").alias("docs")
-        )
+        .agg(F.collect_list("bits").alias("bits"))
+        .select(F.struct("high", "low", "part").alias("tile"), "bits")
     )
     names = sizes.select("high", "low", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     steps = F.array(*[
@@ -124,11 +125,13 @@ def _tiles(classes: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id of every row.
+    """doc_id, fingerprint (16 hex digits), component_id, content and group of every row.
 
     Fingerprints link at `radius` or fewer differing bits; component_id is the smallest
     doc_id reachable over links. Null and empty texts have fingerprint 0 and link like
-    any other. An empty table gives an empty result.
+    any other. Rows without a doc_id are grouped like all others; a group without any has a
+    null component_id. `group` tells groups apart in any case, and `content` (a hash of the text) rows that
+    share a doc_id. An empty table gives an empty result.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "simhash")
@@ -140,21 +143,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                bits, docs, bits2, docs2 = (batch.column(c)[i].values.to_numpy() for c in ("bits", "docs", "bits2", "docs2"))
-                a, b = spanning_links(bits.view(np.uint64), bits2.view(np.uint64), radius)
-                both = np.concatenate([docs, docs2])
+                bits, others = (batch.column(c)[i].values.to_numpy() for c in ("bits", "others"))
+                a, b = spanning_links(bits.view(np.uint64), others.view(np.uint64), radius)
+                both = np.concatenate([bits, others])
                 apart = both[a] != both[b]
                 yield pa.RecordBatch.from_arrays([pa.array(both[a][apart]), pa.array(both[b][apart])], names=["a", "b"])
 
     tiles, pairs = _tiles(classes, radius)
     compared = pairs.join(tiles, "tile").join(
-        tiles.select(F.col("tile").alias("other"), F.col("bits").alias("bits2"), F.col("docs").alias("docs2")), "other"
+        tiles.select(F.col("tile").alias("other"), F.col("bits").alias("others")), "other"
     )
-    links = bounded(compared.select("bits", "docs", "bits2", "docs2")).mapInArrow(compare, "a long, b long")
-    joined = smallest_reachable(links)
-    labelled = classes.join(joined.withColumnRenamed("node", "first_doc"), "first_doc", "left").select(
-        "bits", "copies", F.coalesce("component", "first_doc").alias("component_id")
+    links = bounded(compared.select("bits", "others")).mapInArrow(compare, "a long, b long")
+    grouped = classes.join(smallest_reachable(links).withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "copies", "first_doc", F.coalesce("component", "bits").alias("group")
     )
+    labelled = grouped.drop("first_doc").join(grouped.groupBy("group").agg(F.min("first_doc").alias("component_id")), "group")
     labelled.write.parquet(f"{folder}/labelled")
     labelled = spark.read.parquet(f"{folder}/labelled")
     # A fingerprint with over 1/HOT_SHARE of all rows would crowd one task of the join;
@@ -163,4 +166,4 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     hot = F.broadcast(labelled.where(F.col("copies") * HOT_SHARE > total).drop("copies"))
     cold = labelled.where(F.col("copies") * HOT_SHARE <= total).drop("copies")
     found = marked.join(hot, "bits").unionByName(marked.join(hot.select("bits"), "bits", "left_anti").join(cold, "bits"))
-    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "content", "group")
