@@ -20,6 +20,8 @@ from campuslake.llm.text_batches import bounded, text_slices, texts_of
 
 BUCKET_BITS = 12
 UNDETERMINED = "und"
+# A text's profile has 2**BUCKET_BITS numbers, however short the text is.
+PROFILE_ROWS = 512
 
 # ISO 639-1 codes by family; a code not listed is a family of its own.
 FAMILIES = {
@@ -126,7 +128,7 @@ def identify_language(documents: DataFrame, model: LanguageTree) -> DataFrame:
     """doc_id, lang_pred and score of every row; a null text is undetermined."""
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 2 << 20):
+        for batch in text_slices(batches, "text", 2 << 20, PROFILE_ROWS):
             languages, scores = model.predict(texts_of(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"]

@@ -21,6 +21,7 @@ from campuslake.llm.text_batches import bounded, text_slices, texts_of
 # Byte classes counted in every line; bytes above 127 belong to letters.
 UPPER, LOWER, DIGIT, SPACE, STOP, MARK, BAR, SYMBOL = range(8)
 ODDS_LIMIT = 30.0
+LINE_BLOCK = 1 << 16
 
 
 def _byte_classes() -> np.ndarray:
@@ -37,22 +38,22 @@ def _byte_classes() -> np.ndarray:
 BYTE_CLASSES = _byte_classes()
 
 
-def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of every line of every text, line lengths, and lines per text.
+def lines_of(texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """The lines of all texts, and how many each text has; an empty text is one empty line."""
+    lines = [text.encode().split(b"\n") for text in texts]
+    return [line for own in lines for line in own], np.array([len(own) for own in lines], dtype=np.int64)
 
-    An empty text is one empty line. Features are the line's own followed by those of
-    its neighbours in the same text (zeros at the ends) and a constant.
-    """
-    raw = [text.encode() for text in texts]
-    counts = np.array([text.count(b"\n") + 1 for text in raw], dtype=np.int64)
-    data = np.frombuffer(b"\n".join(raw) + b"\n", dtype=np.uint8)
+
+def own_features(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What each line shows by itself, and its length."""
+    data = np.frombuffer(b"\n".join(lines) + b"\n", dtype=np.uint8)
     ends = np.flatnonzero(data == 10)
     lengths = np.diff(ends, prepend=-1) - 1
     line_of_byte = np.repeat(np.arange(len(ends)), lengths + 1)
     shares = np.bincount(line_of_byte * 8 + BYTE_CLASSES[data], minlength=8 * len(ends)).reshape(-1, 8).astype(float)
     shares[:, SPACE] -= 1
     words = np.empty((len(ends), 2))
-    for i, line in enumerate(line for text in raw for line in text.split(b"\n")):
+    for i, line in enumerate(lines):
         found = line.split()
         words[i] = len(found), len(set(found))
     total = np.maximum(lengths, 1)[:, None]
@@ -62,12 +63,26 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         np.log1p(words[:, 0]) / 5,
         (lengths == 0).astype(float),
     ])
+    return own, lengths
+
+
+def neighbours(own: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the lines before and after each line in its text, zeros at the ends."""
     first = np.zeros(len(own), dtype=bool)
     first[np.cumsum(counts) - counts] = True
     last = np.append(first[1:], True)
-    before = np.where(first[:, None], 0.0, np.roll(own, 1, axis=0))
-    after = np.where(last[:, None], 0.0, np.roll(own, -1, axis=0))
-    return np.column_stack([own, before, after, np.ones(len(own))]), lengths, counts
+    return np.where(first[:, None], 0.0, np.roll(own, 1, axis=0)), np.where(last[:, None], 0.0, np.roll(own, -1, axis=0))
+
+
+def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of every line of every text, line lengths, and lines per text.
+
+    Features are the line's own followed by those of its neighbours in the same text
+    and a constant.
+    """
+    lines, counts = lines_of(texts)
+    own, lengths = own_features(lines)
+    return np.column_stack([own, *neighbours(own, counts), np.ones(len(own))]), lengths, counts
 
 
 @dataclass
@@ -106,10 +121,25 @@ class LineChain:
         mean = np.clip(self.mean_marginals(texts), 1e-9, 1 - 1e-9)
         return 1 / (1 + np.exp(-(self.slope * np.log(mean / (1 - mean)) + self.shift)))
 
+    def line_evidence(self, lines: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, list[float]]:
+        """Length of every line and the odds of "good" from its features.
+
+        The sum over all features is that of three dot products, one for the line and one
+        for each neighbour. So features exist for LINE_BLOCK lines at a time only.
+        """
+        sides = self.weights[:-1].reshape(3, -1).T
+        lengths, pulls = np.empty(len(lines), dtype=np.int64), np.empty((len(lines), 3))
+        for at in range(0, len(lines), LINE_BLOCK):
+            own, lengths[at : at + LINE_BLOCK] = own_features(lines[at : at + LINE_BLOCK])
+            pulls[at : at + LINE_BLOCK] = own @ sides
+        before, after = neighbours(pulls, counts)
+        total = pulls[:, 0] + before[:, 1] + after[:, 2] + self.weights[-1]
+        return lengths, np.exp(np.clip(total, -ODDS_LIMIT, ODDS_LIMIT)).tolist()
+
     def mean_marginals(self, texts: list[str]) -> np.ndarray:
         """Length-weighted mean over the lines of every text."""
-        features, lengths, counts = line_features(texts)
-        evidence = np.exp(np.clip(features @ self.weights, -ODDS_LIMIT, ODDS_LIMIT)).tolist()
+        lines, counts = lines_of(texts)
+        lengths, evidence = self.line_evidence(lines, counts)
         scores, start = np.empty(len(texts)), 0
         for i, count in enumerate(counts.tolist()):
             weight = lengths[start : start + count] + 1e-6

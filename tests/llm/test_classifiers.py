@@ -1,12 +1,14 @@
 """Quality, toxicity and language models: held-out accuracy and odd texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from campuslake.llm import language, quality, queries, toxicity
-from campuslake.llm.text_batches import keep_where
+from campuslake.llm.text_batches import keep_where, text_slices
 
 WORDS = "the river runs past old houses and people walk along it every evening with their dogs".split()
 SCHEMA = "doc_id long, text string"
@@ -106,3 +108,20 @@ def test_held_out_scores_on_the_corpus(spark, sf001):
     languages = queries.document_language(spark, sf001).toPandas().set_index("doc_id").join(documents)
     held = languages[languages["held_out"]]
     assert (held["lang_pred"] == held["lang"]).mean() > 0.97
+
+
+@pytest.mark.parametrize("model", ["quality", "language"])
+def test_many_short_texts_or_lines_need_little_memory(model):
+    """Peak memory of numpy and Python while scoring stays far below what one row per text and feature would take."""
+    if model == "quality":
+        score, texts = quality.fit_line_chain([prose(random.Random(1)), debris(random.Random(1))], np.array([1, 0])).score, ["12\n" * 1_000_000]
+    else:
+        tree = language.fit_language_tree(["the and of", "der die das"], np.array(["en", "de"], dtype=object))
+        batch = pa.RecordBatch.from_arrays([pa.array(["abcde"] * 10_000)], names=["text"])
+        texts = list(text_slices([batch], "text", 2 << 20, language.PROFILE_ROWS))
+        score = lambda slices: [tree.predict(part.column("text").to_pylist()) for part in slices]
+    tracemalloc.start()
+    score(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250 << 20

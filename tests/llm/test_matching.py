@@ -1,6 +1,7 @@
 """Near-duplicates, benchmark passages and vector search against brute force."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -60,6 +61,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_grouped(spark):
+    rows = [(None, "red green blue grey"), (7, "red green blue grey"), (None, "one two three four"), (None, "one two three four"), (9, None), (8, "")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 0), (0, 7), (7, 7), (8, 8), (9, 8)]
+    assert len({r["group"] for r in found}) == 3
+
+
 def test_spanning_links_connect_a_large_group():
     bits = np.array([(1 << 40) | (1 << i) for i in range(40)] * 60, dtype=np.uint64)
     low, high = simhash.spanning_links(bits, bits, 4)
@@ -98,6 +106,31 @@ def test_passages_match_full_alignment(spark):
     assert decontaminate.find_benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_repeated_characters_stay_cheap_and_exact(spark):
+    # Made-up items that share a line of dashes, and texts full of them.
+    rng = random.Random(14)
+    rule = "-" * 40
+    items = [f"{' '.join(rng.choices(WORDS, k=6))} {rule} {' '.join(rng.choices(WORDS, k=6))}" for _ in range(100)]
+    search = decontaminate.PassageSearch(list(range(100)), [decontaminate.plain(item) for item in items])
+    start = time.process_time()
+    assert search.matches(["-" * 1_000_000, "=-" * 200_000 + "x"]) == []
+    found = search.matches(["-" * 300_000 + items[3][20:] + "-" * 300_000 + items[7] + "=-" * 100_000, f"a {rule}\n" * 500])
+    assert time.process_time() - start < 40 and found == [(0, 7, 0)]
+    for _ in range(200):
+        text = "".join(rng.choice([rule, "-", "-" * rng.randrange(200), "=-" * rng.randrange(90), "ab", items[0][:60], items[0][60:]]) for _ in range(6))
+        edits = edits_to_part(search.passages[0].decode(), text)
+        wanted = [(0, 0, edits)] if edits <= decontaminate.edit_budget(len(items[0])) else []
+        assert [match for match in search.matches([text]) if match[1] == 0] == wanted
+
+
+def test_parts_of_a_shortened_text_are_those_of_the_whole():
+    rng = random.Random(15)
+    for _ in range(300):
+        text = b"".join(rng.choice([b"a", b"ab", b"abc", b"abcd", b"x"]) * rng.randrange(60) for _ in range(5))
+        short, reach = decontaminate.shortened(text, 12), 12
+        assert {text[i : i + reach] for i in range(len(text) - reach + 1)} == {short[i : i + reach] for i in range(len(short) - reach + 1)}
+
+
 def test_short_passages_are_found_as_whole_words(spark):
     # Made-up items of under 12 characters.
     items = ["什么是引力波", "Who am  I?", "cat", "猫", "été", "cat", " "]
@@ -125,3 +158,32 @@ def test_top_products_match_all_products(spark):
     assert list(map(tuple, found)) == wanted
     assert top_products(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     assert top_products(frame.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+
+
+def test_repeated_and_nameless_rows_in_vector_search(spark):
+    rng = np.random.default_rng(16)
+    vectors = {i: rng.normal(size=4).tolist() for i in range(60)}
+    rows = [*vectors.items(), (0, vectors[0]), (0, vectors[0]), (5, vectors[5]), (None, [9.0] * 4), (20, [1.0, 2.0, 3.0, 4.0])]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=5).collect()
+    whole = [(i, np.floor(64 * np.array(v, dtype=np.float32).astype(float))) for i, v in [*vectors.items(), rows[-1]]]
+    wanted = []
+    for query, own in [row for row in whole if row[0] % 20 == 0]:
+        best = sorted((-int(v @ own), i) for i, v in whole if i != query)[:5]
+        wanted += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == sorted(wanted)
+
+
+def test_blocks_out_of_reach_are_left_out(spark, monkeypatch):
+    from campuslake.llm import top_products as search
+
+    monkeypatch.setattr(search, "BLOCK_ROWS", 50)
+    rng = np.random.default_rng(17)
+    vectors = rng.normal(size=(600, 6)) * np.geomspace(1, 1e-3, 600)[:, None] * 100
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, top_products(frame, F.col("vec_id") % 100 == 0, k=4).collect()))
+    whole = np.floor(64 * vectors).astype(int)
+    wanted = []
+    for query in range(0, 600, 100):
+        best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[query]) if i != query)[:4]
+        wanted += [(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert found == wanted

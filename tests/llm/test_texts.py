@@ -126,7 +126,17 @@ def test_pieces_equal_the_library_and_decode(spark, sf001):
     assert (found[-1]["piece_ids"], found[-1]["text"]) == ([], "")
 
 
-@pytest.mark.parametrize(("budget", "history"), [(60, 20), (4_096, 512)])
+@pytest.mark.parametrize("exact", [False, True])
+def test_windows_of_several_turns_keep_to_the_budget(spark, data_root, exact):
+    model = token_counts.sentencepiece_model(queries.tokenizer_path())
+    turns = queries.table(spark, f"{data_root}/sf0.1", "conversations").toPandas()
+    turns["tokens"] = [len(model.encode(f"<|turn|>{role}<|text|>{text}<|end|>")) for role, text in zip(turns["role"], turns["text"], strict=True)]
+    windows = chat.chat_windows(spark.createDataFrame(turns), 900, 150, "tokens" if exact else None).select("text").collect()
+    several = [len(model.encode(r["text"])) for r in windows if r["text"].count("<|end|>") > 1 + r["text"].startswith("<|turn|>system")]
+    assert max(several) <= 900 and len(several) > 500 and (not exact or max(several) > 800)
+
+
+@pytest.mark.parametrize(("budget", "history"), [(240, 80), (4_096, 512)])
 def test_chat_windows_read_back(spark, budget, history):
     # Made-up turns, some of which contain the template's own control strings.
     rng = random.Random(10)
@@ -147,6 +157,6 @@ def test_chat_windows_read_back(spark, budget, history):
         assert (got["n_turns"], got["loss_chars"]) == (len(turns), len(learned))
         assert got["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
         assert got["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
-    if budget < 100:
+    if budget < 300:
         assert windows.where("repeated > 0").count() > 20
     assert chat.chat_windows(frame.limit(0)).count() == 0
