@@ -7,11 +7,11 @@ Parquet table that the one before it wrote, so a lost executor repeats one stage
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.llm import queries
-from campuslake.llm.decontaminate import find_benchmark_passages
+from campuslake.llm.decontaminate import without_benchmark_passages
 from campuslake.llm.simhash import near_duplicates
 from campuslake.llm.subword_pieces import decode_pieces, encode_pieces
 from campuslake.llm.text_batches import keep_where
@@ -19,23 +19,6 @@ from campuslake.operators.dedup import first_per_key
 from campuslake.session import configure, work_dir
 
 
-def document_key() -> Column:
-    """doc_id, or where it is null a number from the text, larger than any id in use."""
-    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
-
-
-def without(documents: DataFrame, removed: DataFrame) -> DataFrame:
-    """Documents whose key is not among the doc_ids of the removed ones.
-
-    The ids are written first: from the size of the file Spark decides whether they can be
-    sent to every task or both sides have to be shuffled.
-    """
-    spark = documents.sparkSession
-    folder = work_dir(spark, "removed")
-    removed.select(F.col("doc_id").alias("_removed")).distinct().write.parquet(folder)
-    return documents.join(spark.read.parquet(folder), document_key() == F.col("_removed"), "left_anti")
-
-
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the toxicity threshold."""
     model = queries.toxicity_model(docs, queries.table(spark, sf_dir, "labels"))
@@ -49,24 +32,31 @@ def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, in one row.
+    """One row of each near-duplicate group: that with the smallest doc_id, a null one only if there is no other.
 
-    Only rows whose doc_id repeats are compared with each other; all others stay in place.
+    Rows are told apart by doc_id and text, so unlike documents that share a doc_id stay.
+    Documents whose doc_id loses no row stay in place; only the others are looked up by their text too.
     """
     folder = work_dir(spark, "groups")
-    near_duplicates(docs.withColumn("doc_id", document_key())).groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies")
-    ).where("copies > 1 or doc_id <> component_id").write.parquet(folder)
-    found = spark.read.parquet(folder)
-    repeated = found.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    copies = docs.withColumn("_key", document_key()).join(repeated, "_key", "left_semi")
-    once = first_per_key(copies, ["_key"], docs.columns).select(*docs.columns)
-    return without(docs, found).unionByName(once)
+    rows = near_duplicates(docs).groupBy("group", "doc_id", "content").agg(F.count(F.lit(1)).alias("copies"))
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content")).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("content") == F.col("first.content"))
+    # A struct of a null equals another, so rows without a doc_id pass the joins.
+    marked = rows.join(first, "group").select(F.struct("doc_id").alias("_id"), F.struct("doc_id", "content").alias("_row"), "copies", stays.alias("stays"))
+    marked.groupBy("_id").agg(F.sum("copies").alias("rows"), F.count_if("stays").alias("kept")).where("kept < rows").write.parquet(f"{folder}/changed")
+    changed = spark.read.parquet(f"{folder}/changed")
+    marked.where("stays").join(changed.where("kept > 0"), "_id", "left_semi").select("_row").write.parquet(f"{folder}/kept")
+    named = docs.withColumn("_id", F.struct("doc_id"))
+    some = named.join(changed.where("kept > 0"), "_id", "left_semi").withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("content")))
+    once = first_per_key(some.join(spark.read.parquet(f"{folder}/kept"), "_row", "left_semi").drop("_id"), ["_row"], docs.columns)
+    return named.join(changed, "_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    return without(docs, find_benchmark_passages(docs.withColumn("doc_id", document_key()), queries.table(spark, sf_dir, "benchmark")))
+    return without_benchmark_passages(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
