@@ -73,3 +73,33 @@ def test_calls_days_late_count_in_their_window(spark, deliver, tmp_path):
     assert alerts(late) == [(at(10, 5), 3, 900), (at(9, 0, 18), 1, 900)]
     after = store.release_folders("latency")
     assert {name for name in after if after[name] != before[name]} == {"latency_calls/2026-06-16", "latency_windows/2026-06-16"}
+
+
+def test_hourly_counts_take_in_late_and_repeated_rows(spark, deliver, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def counts(inbox):
+        streams.hourly_command_counts(spark, inbox, store, str(tmp_path / "progress"))
+        latest = streams.latest_by_key(store.read_parts("hourly_versions"), ["window_start", "command_name"], ["count"])
+        return sorted((r["window_start"], r["count"]) for r in latest.collect())
+
+    assert counts(deliver(("COMMAND", at(9, 59), None), ("COMMAND", at(10, 0), None), ("ERROR", at(10, 1), None))) == [(at(9, 0), 1), (at(10, 0), 1)]
+    # A day later, a command two days late and one delivered twice.
+    late = deliver(("COMMAND", at(9, 5, 17), None), ("COMMAND", at(10, 30), None), ("COMMAND", at(10, 30), None), ("COMMAND", at(8, 0, 15), None))
+    assert counts(late) == [(at(8, 0, 15), 1), (at(9, 0), 1), (at(10, 0), 3), (at(9, 0, 17), 1)]
+
+
+def test_watermark_drops_repeats_and_rows_too_late(spark, deliver, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def kept(inbox):
+        streams.dedup_with_watermark(spark, inbox, store, str(tmp_path / "progress"))
+        return sorted(r["timestamp"] for r in store.read_parts("deduplicated_actions").collect())
+
+    first = [at(9, 0), at(10, 0)]
+    assert kept(deliver(*(("COMMAND", time, None) for time in [*first, at(10, 0)]))) == first
+    # Far ahead of the watermark: from now on rows of the first day are too late.
+    assert kept(deliver(("COMMAND", at(10, 0), None), ("COMMAND", at(12, 0, 20), None))) == [*first, at(12, 0, 20)]
+    assert kept(deliver(("COMMAND", at(11, 0), None), ("COMMAND", at(12, 0, 20), None), ("COMMAND", at(12, 1, 20), None))) == [
+        *first, at(12, 0, 20), at(12, 1, 20)
+    ]
