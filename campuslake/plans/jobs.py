@@ -114,36 +114,82 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
     return _counts({name: star_table(store, name) for name in STAR_ORDER})
 
 
-# Facts are stored with a folder per date_key, so that a report on one month reads that month only.
-# Given here is what spreads a busy date over several tasks, and the schema for a fact without rows.
-DATED_FACTS = {
+# Tables that grow with time are stored in slices, a folder per date, week or month, so that a
+# report on one month reads that month only and a change replaces only the slices it touches.
+# Given here are the slice's column, what spreads a busy slice over several tasks, and the
+# schema, for a table without rows.
+SLICED = {
     "fact_lessons": (
-        "lesson_key", "lesson_key long, date_key int, subject_key long, auditorium_key long, lesson_time_key long, lesson_type string,"
+        "date_key", "lesson_key", "lesson_key long, date_key int, subject_key long, auditorium_key long, lesson_time_key long, lesson_type string,"
         " total_groups long, total_students long, is_online boolean, load_date timestamp_ntz",
     ),
+    "bridge_group_lesson": ("date_key", "bridge_key", "bridge_key long, lesson_key long, group_key long"),
     "fact_user_actions": (
-        "action_key", "action_key long, date_key int, user_key long, group_key long, action_type string, total_actions long,"
+        "date_key", "action_key", "action_key long, date_key int, user_key long, group_key long, action_type string, total_actions long,"
         " total_commands long, total_api_calls long, unique_commands_used long, session_duration_minutes int, load_date timestamp_ntz",
     ),
+    "agg_weekly_group_metrics": (
+        "week_key", "group_key", "week_key int, group_key long, total_lessons long, total_lectures long, total_practices long, total_labs long,"
+        " total_seminars long, unique_subjects long, unique_auditoriums long, avg_students_per_lesson decimal(10,2), active_users long,"
+        " total_user_actions long, load_date timestamp_ntz",
+    ),
+    "agg_monthly_subject_metrics": (
+        "month_key", "subject_key", "month_key int, subject_key long, total_lessons long, total_groups long, total_students long,"
+        " unique_auditoriums long, load_date timestamp_ntz",
+    ),
 }
 
 
 def write_folder(store: TableStore, name: str, df: DataFrame) -> str:
     """Write the next snapshot of a warehouse table and return its folder."""
-    return store.write_by_day(name, df, "date_key", [DATED_FACTS[name][0]]) if name in DATED_FACTS else store.write(name, df)
+    return store.write_by_day(name, df, SLICED[name][0], [SLICED[name][1]]) if name in SLICED else store.write(name, df)
+
 
+def read_folder(store: TableStore, name: str, folder: str, slices: list[str] | None = None, dated: bool = False) -> DataFrame:
+    """A warehouse table, or some of its slices, from one snapshot's folder, columns in their declared order.
 
-def read_folder(store: TableStore, name: str, folder: str) -> DataFrame:
-    """A warehouse table from one snapshot's folder, columns in their declared order."""
-    if name not in DATED_FACTS:
+    `dated` adds the slice's column to a table that doesn't declare it.
+    """
+    if name not in SLICED:
         return store.spark.read.parquet(folder)
-    schema = T.StructType.fromDDL(DATED_FACTS[name][1])
-    return store.spark.read.schema(schema).parquet(folder).select(*schema.names)
+    by, _, ddl = SLICED[name]
+    declared = T.StructType.fromDDL(ddl)
+    schema = declared if by in declared.names else T.StructType([*declared.fields, T.StructField(by, T.IntegerType())])
+    paths = [folder] if slices is None else [f"{folder}/{s}" for s in slices]
+    rows = store.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return rows.select(*(schema if dated else declared).names)
+
+
+def read_stored(store: TableStore, name: str, folders: dict[str, str], dated: bool = False) -> DataFrame:
+    """A warehouse table of a release, whose slices may come from several snapshots."""
+    if name in folders:
+        return read_folder(store, name, folders[name], dated=dated)
+    snapshots: dict[str, list[str]] = {}
+    for entry, folder in folders.items():
+        if entry.startswith(f"{name}/"):
+            snapshots.setdefault(folder, []).append(entry.split("/")[1])
+    if not snapshots:
+        raise KeyError(f"the release holds no table {name}")
+    return union_all([read_folder(store, name, folder, slices, dated) for folder, slices in sorted(snapshots.items())])
+
+
+def replace_slices(store: TableStore, folders: dict[str, str], name: str, values: list[int], df: DataFrame) -> dict[str, str]:
+    """Write df and return the release's folders with it in place of the slices of these values.
+
+    A table left without any slice keeps the new, empty snapshot as its folder.
+    """
+    gone = {f"{name}/{SLICED[name][0]}={v}" for v in values}
+    whole = folders.get(name)
+    kept = {f"{name}/{s}": whole for s in store.slices(whole)} if whole else {k: v for k, v in folders.items() if k.startswith(f"{name}/")}
+    written = write_folder(store, name, df)
+    slices = {k: v for k, v in kept.items() if k not in gone} | {f"{name}/{s}": written for s in store.slices(written)}
+    others = {k: v for k, v in folders.items() if k.split("/")[0] != name}
+    return others | (slices or {name: written})
 
 
 def star_table(store: TableStore, name: str) -> DataFrame:
     """A table of the newest complete star."""
-    return read_folder(store, name, store.release_folders("star")[name])
+    return read_stored(store, name, store.release_folders("star"))
 
 
 def _store_star(norm: Normalised, put: Callable[[str, DataFrame], DataFrame], as_of: dt.date, load_ts: dt.datetime, corrected: bool) -> None:
@@ -154,7 +200,7 @@ def _store_star(norm: Normalised, put: Callable[[str, DataFrame], DataFrame], as
     for name in ["dim_date", "dim_group", "dim_subject", "dim_auditorium", "dim_lesson_time", "dim_user", "fact_lessons_by_source"]:
         setattr(star, name, put(name, getattr(star, name)))
     facts = put("fact_lessons", star.fact_lessons)
-    bridge = put("bridge_group_lesson", star.bridge_group_lesson)
+    bridge = put("bridge_group_lesson", star.dated_bridge)
     activity = put("fact_user_actions", star.fact_user_actions)
     put("agg_weekly_group_metrics", agg_weekly_group_metrics(bridge, facts, star.dim_user, activity, load_ts, corrected))
     put("agg_monthly_subject_metrics", agg_monthly_subject_metrics(facts, bridge, load_ts, corrected))

@@ -80,6 +80,10 @@ class TableStore:
         """
         return self.write(name, df.repartitionByRange(day, *within), partition_by=[day])
 
+    def slices(self, folder: str) -> list[str]:
+        """The subfolders that hold one value each of the column a snapshot is partitioned by."""
+        return sorted(c for c in self._fs.children(folder) if "=" in c)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest committed snapshot of the table; give the schema if it may hold no file."""
         versions = self.committed_versions(name)
