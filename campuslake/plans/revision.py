@@ -148,30 +148,31 @@ def load_revised_timetable(
         facts, bridge = revised_facts(compared, sorted(days), load_ts)
         folders = jobs.replace_slices(store, folders, "fact_lessons", days, facts)
         folders = jobs.replace_slices(store, folders, "bridge_group_lesson", days, bridge)
-        folders = renew_rollups(store, folders, weeks, months, load_ts, corrected)
+        weekly, monthly = rollups(store, folders, weeks, months, load_ts, corrected)
+        folders = jobs.replace_slices(store, folders, "agg_weekly_group_metrics", weeks, weekly)
+        folders = jobs.replace_slices(store, folders, "agg_monthly_subject_metrics", months, monthly)
         folders = folders | {"star_orphans": store.write("star_orphans", _orphans(store, folders))}
     if folders != before:
         store.publish("star", folders)
     return changed.select(key_date("date_key").alias("lesson_date"), "kept", "added", "removed")
 
 
-def renew_rollups(
+def rollups(
     store: TableStore, folders: dict[str, str], weeks: set[int], months: set[int], load_ts: dt.datetime, corrected: bool
-) -> dict[str, str]:
-    """Compute the rollups of some weeks and months again, reading the facts of those only."""
+) -> tuple[DataFrame, DataFrame]:
+    """The weekly and the monthly rollup of some weeks and months, reading the facts of those only."""
     def within(name: str, period: Column, values: set[int]) -> DataFrame:
         return jobs.read_stored(store, name, folders, dated=True).where(period.isin(sorted(values)))
 
     bridge = within("bridge_group_lesson", week_key(), weeks).drop("date_key")
     weekly = agg_weekly_group_metrics(
-        bridge, within("fact_lessons", week_key(), weeks), jobs.read_stored(store, "dim_user", folders), within("fact_user_actions", week_key(), weeks),
-        load_ts, corrected,
+        bridge, within("fact_lessons", week_key(), weeks), jobs.read_stored(store, "dim_user", folders),
+        within("fact_user_actions", week_key(), weeks), load_ts, corrected,
     )
     monthly = agg_monthly_subject_metrics(
         within("fact_lessons", month_key(), months), within("bridge_group_lesson", month_key(), months).drop("date_key"), load_ts, corrected
     )
-    folders = jobs.replace_slices(store, folders, "agg_weekly_group_metrics", weeks, weekly)
-    return jobs.replace_slices(store, folders, "agg_monthly_subject_metrics", months, monthly)
+    return weekly, monthly
 
 
 def _orphans(store: TableStore, folders: dict[str, str]) -> DataFrame:

@@ -36,6 +36,9 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(p) if s.isDirectory()]
 
+    def delete(self, path: str) -> bool:
+        return self.fs.delete(self.Path(path), True)
+
 
 class TableStore:
     """Snapshots and append-only parts of named tables under one root folder."""
@@ -44,6 +47,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _FS(spark, self.root)
+        self._written: set[str] = set()
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -63,6 +67,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write df as the next snapshot of the table and return its folder."""
         path = f"{self._table_dir(name)}/v{self._next_version(name)}"
+        self._written.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -80,6 +85,17 @@ class TableStore:
         """
         return self.write(name, df.repartitionByRange(day, *within), partition_by=[day])
 
+    def snapshots(self, name: str) -> list[str]:
+        """The folders of all the table's snapshots, unfinished ones included."""
+        return sorted(f"{self._table_dir(name)}/{c}" for c in self._fs.children(self._table_dir(name)) if _VERSION.match(c))
+
+    def discard(self, folder: str) -> bool:
+        """Delete a snapshot, or a slice of one, if this object wrote it; any other stays, and False is returned."""
+        return any(f"{folder}/".startswith(f"{path}/") for path in self._written) and self._fs.delete(folder)
+
+    def releases(self) -> list[str]:
+        return sorted(self._fs.children(f"{self.root}/releases"))
+
     def slices(self, folder: str) -> list[str]:
         """The subfolders that hold one value each of the column a snapshot is partitioned by."""
         return sorted(c for c in self._fs.children(folder) if "=" in c)
