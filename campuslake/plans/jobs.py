@@ -70,20 +70,22 @@ def ingest_normalised_tables(feeds, store: TableStore, load_ts: dt.datetime, str
     store.write("feed_breaches", validation.check_types(feeds))
     norm = Normalised(feeds, load_ts)
     written = {name: store.write(name, norm.table(name)) for name in TABLE_ORDER}
-    loaded = Normalised.from_tables(feeds, {name: store.spark.read.parquet(path) for name, path in written.items()}, load_ts)
+    tables = {name: store.spark.read.parquet(path) for name, path in written.items()}
+    loaded = Normalised.from_tables(feeds, tables, load_ts)
     written["quarantine"] = store.write("quarantine", validation.quarantine(store.read("feed_breaches"), loaded))
     store.publish("normalised", written)
-    ok = store.read_release("normalised", "quarantine").isEmpty()
+    ok = store.spark.read.parquet(written["quarantine"]).isEmpty()
     if not ok:
         message = f"load finished with rule breaches; see the quarantine table under {store.root}"
         if strict:
             raise LoadBreaches(message)
         log.warning(message)
-    return _counts({name: store.read_release("normalised", name) for name in TABLE_ORDER}), ok
+    return _counts(tables), ok
 
 
 def normalised_from_store(feeds, store: TableStore, load_ts: dt.datetime) -> Normalised:
-    return Normalised.from_tables(feeds, {name: store.read_release("normalised", name) for name in TABLE_ORDER}, load_ts)
+    folders = store.release_folders("normalised")
+    return Normalised.from_tables(feeds, {name: store.spark.read.parquet(folders[name]) for name in TABLE_ORDER}, load_ts)
 
 
 STAR_ORDER = [
@@ -109,9 +111,10 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
         return read_folder(store, name, folders[name])
 
     _store_star(norm, put, as_of, load_ts, corrected)
-    folders["star_orphans"] = store.write("star_orphans", star_orphans({name: read_folder(store, name, folders[name]) for name in STAR_ORDER}))
+    tables = {name: read_folder(store, name, folders[name]) for name in STAR_ORDER}
+    folders["star_orphans"] = store.write("star_orphans", star_orphans(tables))
     store.publish("star", folders)
-    return _counts({name: star_table(store, name) for name in STAR_ORDER})
+    return _counts(tables)
 
 
 # Tables that grow with time are stored in slices, a folder per date, week or month, so that a
