@@ -22,6 +22,8 @@ from campuslake.llm.text_batches import bounded
 from campuslake.session import work_dir
 
 BLOCK_ROWS = 4_096
+QUERY_BLOCK_BYTES = 8 << 20
+BANDS = 24
 QUERY_ROWS = 128
 ROUNDING = 1e-6
 PACKED = "block int, longest double, ids binary, data binary"
@@ -53,8 +55,8 @@ def _whole_vectors(vectors: DataFrame, query: Column, scale: float, folder: str)
     return bounded(rows).mapInArrow(convert, "vec_id long, query boolean, square double, width int, whole array<double>")
 
 
-def _blocks(rows: DataFrame, count: int, width: int) -> DataFrame:
-    """About BLOCK_ROWS vectors a row, in ranges of descending length.
+def _blocks(rows: DataFrame, count: int, width: int, block_rows: int) -> DataFrame:
+    """About block_rows vectors a row, in ranges of descending length.
 
     Shorter vectors are filled up with zeros. Single precision holds whole numbers below
     2**24 exactly and halves what is sent.
@@ -78,7 +80,7 @@ def _blocks(rows: DataFrame, count: int, width: int) -> DataFrame:
                 names=["block", "longest", "ids", "data"],
             )
 
-    parts = max(1, -(-count // BLOCK_ROWS))
+    parts = max(1, -(-count // block_rows))
     return rows.repartitionByRange(parts, F.desc("square"), "vec_id").select("vec_id", "square", "whole").mapInArrow(pack, PACKED)
 
 
@@ -121,30 +123,53 @@ def best_products(
     lead = max(1, matrix.shape[1] // 4)
     turned, lengths = matrix @ directions, np.linalg.norm(matrix, axis=1)
     rest = np.linalg.norm(turned[:, lead:], axis=1)
+    # No partial sum of a product exceeds the product of the lengths, so single precision is exact here.
+    kind = np.float32 if lengths.max(initial=0) * np.linalg.norm(wanted, axis=1).max(initial=0) < 1 << 24 else np.float64
+    rounding = max(ROUNDING, 8 * (lead + 8) * np.finfo(kind).eps)
+    answers, ahead = matrix.astype(kind).T, np.column_stack([turned[:, :lead], rest]).astype(kind).T
     found = []
     for at in range(0, len(wanted), QUERY_ROWS):
         part, floor = wanted[at : at + QUERY_ROWS], floors[at : at + QUERY_ROWS]
         own = np.linalg.norm(part, axis=1)
         long_enough = (lengths * own.max() * (1 + ROUNDING) + ROUNDING >= floor.min()).sum()
         aimed = part @ directions
-        bound = aimed[:, :lead] @ turned[:long_enough, :lead].T
-        bound += np.outer(np.linalg.norm(aimed[:, lead:], axis=1), rest[:long_enough])
-        margin = ROUNDING * (1 + own * lengths.max(initial=0))
-        hopeful = (bound + margin[:, None] >= floor[:, None]) & (query_ids[at : at + QUERY_ROWS, None] != row_ids[:long_enough])
-        i, j = np.nonzero(hopeful)
-        if len(i) * 8 < hopeful.size:
+        aimed = np.column_stack([aimed[:, :lead], np.linalg.norm(aimed[:, lead:], axis=1)]).astype(kind)
+        margin = rounding * (1 + own * lengths.max(initial=0))
+        hopeful = aimed @ ahead[:, :long_enough] >= (floor - margin).astype(kind)[:, None]
+        if np.count_nonzero(hopeful) * 8 < hopeful.size:
+            i, j = np.divmod(np.flatnonzero(hopeful), long_enough)
             scores = np.einsum("nd,nd->n", part[i], matrix[j])
+            kept = scores >= floor[i]
+            i, j, scores = i[kept], j[kept], scores[kept]
         else:
-            scores = (part @ matrix[:long_enough].T)[i, j]
-        kept = scores >= floor[i]
-        i, j, scores = i[kept], j[kept], scores[kept]
-        order = np.lexsort((row_ids[j], -scores, i))
-        i, j, scores = i[order], j[order], scores[order]
-        best = np.arange(len(i)) - np.searchsorted(i, i) < k
-        found.append((i[best] + at, row_ids[j[best]], scores[best]))
+            products = part.astype(kind) @ answers[:, :long_enough]
+            kept = products >= floor.astype(kind)[:, None]
+            if np.count_nonzero(kept) > 4 * k * len(part) and long_enough > k:
+                products[query_ids[at : at + QUERY_ROWS, None] == row_ids[:long_enough]] = -np.inf
+                kept = products >= np.maximum(floor, np.partition(products, -k, axis=1)[:, -k])[:, None]
+            i, j = np.divmod(np.flatnonzero(kept), long_enough)
+            scores = products[i, j].astype(np.float64)
+        other = query_ids[at + i] != row_ids[j]
+        i, j, scores = i[other], j[other], scores[other]
+        found.append(_first_k(i + at, row_ids[j], scores, k))
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
+def _first_k(i: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k highest scores of each query number i, ties to the smaller vec_id."""
+    order = np.lexsort((ids, -scores, i))
+    i, ids, scores = i[order], ids[order], scores[order]
+    best = np.arange(len(i)) - np.searchsorted(i, i) < k
+    return i[best], ids[best], scores[best]
+
+
+def _raised(floors: np.ndarray, i: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The floors, raised to the lowest score of each query that has k of them."""
+    least = np.full(len(floors), np.inf)
+    np.minimum.at(least, i, scores)
+    return np.where(np.bincount(i, minlength=len(floors)) == k, np.maximum(floors, least), floors)
+
+
 def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float = 64.0) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the k largest inner products per query.
 
@@ -153,7 +178,8 @@ def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float =
     null or hold a null or non-finite component take no part, nor do rows without a vec_id. Exact
     copies of a row count once. Rows that share a vec_id with different vectors answer and
     ask each by itself, but never find each other. Queries meet all rows block by block,
-    except blocks whose longest vector can't reach any query's floor.
+    except blocks whose longest vector can't reach any query's floor. A task keeps the best
+    answers of one block of queries, so its memory does not grow with the rows.
     """
     spark = vectors.sparkSession
     folder = work_dir(spark, "top-products")
@@ -164,12 +190,12 @@ def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float =
     if not asked or not width:
         none = spark.createDataFrame([], schema)
         return none.select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
-    _blocks(whole, count, width).write.parquet(f"{folder}/rows")
+    _blocks(whole, count, width, BLOCK_ROWS).write.parquet(f"{folder}/rows")
     blocks = spark.read.parquet(f"{folder}/rows")
     directions = _directions(blocks, width)
-    first = blocks.orderBy("block").first()
     # Two numbers per block, in descending length.
     numbers, longest = map(np.array, zip(*blocks.select("block", "longest").orderBy("block").collect(), strict=True))
+    first = blocks.where(F.col("block") == int(numbers[0])).first()
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give every query the k-th best score among the longest vectors."""
@@ -179,10 +205,7 @@ def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float =
             for ids, data in zip(batch.column("ids").to_pylist(), batch.column("data").to_pylist(), strict=True):
                 queries = _unpack(ids, data, width)
                 i, _, scores = best_products(queries, head, np.full(len(queries[0]), -np.inf), k, directions)
-                floor = np.full(len(queries[0]), -np.inf)
-                full = np.bincount(i, minlength=len(floor)) == k
-                np.minimum.at(least := np.full(len(floor), np.inf), i, scores)
-                floor[full] = least[full]
+                floor = _raised(np.full(len(queries[0]), -np.inf), i, scores, k)
                 floors.append(floor.tobytes())
                 own = np.linalg.norm(queries[1], axis=1).max()
                 reached.append(numbers[: (longest * own * (1 + ROUNDING) + ROUNDING >= floor.min()).sum()].tolist())
@@ -190,23 +213,50 @@ def top_products(vectors: DataFrame, query: Column, k: int = 20, scale: float =
                 [*batch.columns, pa.array(floors, pa.binary()), pa.array(reached, pa.list_(pa.int32()))], names=[*batch.schema.names, "floors", "reached"]
             )
 
-    _blocks(whole.where("query"), asked, width).mapInArrow(with_floors, f"{PACKED}, floors binary, reached array<int>").write.parquet(f"{folder}/queries")
+    asking_rows = max(BLOCK_ROWS, QUERY_BLOCK_BYTES // (4 * width))
+    _blocks(whole.where("query"), asked, width, asking_rows).mapInArrow(
+        with_floors, f"{PACKED}, floors binary, reached array<int>"
+    ).write.parquet(f"{folder}/queries")
     queries = spark.read.parquet(f"{folder}/queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block of queries is followed by the blocks of rows it has to meet."""
+
+        def answer() -> pa.RecordBatch:
+            i, ids, scores = _first_k(*map(np.concatenate, zip(*found, strict=True)), k)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(i + (block << 32)), pa.array(asking[0][i]), pa.array(ids), pa.array(scores.astype(np.int64))],
+                names=["query_row", "query_id", "vec_id", "score"],
+            )
+
+        found = []
         for batch in batches:
-            for pair in batch.to_pylist():
-                asking = _unpack(pair["ids"], pair["data"], width)
-                rows = _unpack(pair["row_ids"], pair["row_data"], width)
-                i, ids, scores = best_products(asking, rows, np.frombuffer(pair["floors"]), k, directions)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(i + (pair["block"] << 32)), pa.array(asking[0][i]), pa.array(ids), pa.array(scores.astype(np.int64))],
-                    names=["query_row", "query_id", "vec_id", "score"],
-                )
-
-    pairs = queries.withColumn("row_block", F.explode("reached")).join(
-        blocks.select(F.col("block").alias("row_block"), F.col("ids").alias("row_ids"), F.col("data").alias("row_data")), "row_block"
+            for part in batch.to_pylist():
+                vectors = _unpack(part["ids"], part["data"], width)
+                if part["floors"] is not None:
+                    if found:
+                        yield answer()
+                    block, asking, floors, found = part["block"], vectors, np.frombuffer(part["floors"]), []
+                    continue
+                found.append(best_products(asking, vectors, floors, k, directions))
+                # The best so far are merged whenever as many new ones have come.
+                if len(found) == 1 or sum(len(i) for i, _, _ in found[1:]) >= len(found[0][0]):
+                    found = [_first_k(*map(np.concatenate, zip(*found, strict=True)), k)]
+                    floors = _raised(floors, found[0][0], found[0][2], k)
+        if found:
+            yield answer()
+
+    # A block of queries goes once to each band of row blocks, and every row block once to each block of queries that reaches it.
+    reached = queries.select("block", F.explode("reached").alias("row_block")).withColumn("band", F.col("row_block") % BANDS)
+    asking = queries.join(F.broadcast(reached.select("block", "band").distinct()), "block").select(
+        "block", "band", F.lit(-1).alias("row_block"), "ids", "data", "floors"
+    )
+    answering = blocks.select(F.col("block").alias("row_block"), "ids", "data").join(F.broadcast(reached), "row_block").select(
+        "block", "band", "row_block", "ids", "data", F.lit(None).cast("binary").alias("floors")
     )
-    found = bounded(pairs.select("block", "ids", "data", "floors", "row_ids", "row_data")).mapInArrow(search, f"query_row long, {schema}")
+    # Four partitions for each pair of block and band, so that few tasks get two of them.
+    parts = 4 * BANDS * -(-asked // asking_rows)
+    ordered = asking.unionByName(answering).repartition(parts, "block", "band").sortWithinPartitions("block", "band", "row_block")
+    found = bounded(ordered.select("block", "ids", "data", "floors")).mapInArrow(search, f"query_row long, {schema}")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

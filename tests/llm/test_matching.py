@@ -1,6 +1,8 @@
 """Near-duplicates, benchmark passages and vector search against brute force."""
 
+import itertools
 import random
+import re
 import time
 
 import numpy as np
@@ -187,3 +189,15 @@ def test_blocks_out_of_reach_are_left_out(spark, monkeypatch):
         best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[query]) if i != query)[:4]
         wanted += [(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert found == wanted
+
+
+def test_vectors_are_never_broadcast(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(200)]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=3)
+    lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    for at, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = re.search(r"\w", line).start()
+            below = itertools.takewhile(lambda other: re.search(r"\w", other).start() > depth, filter(str.strip, lines[at + 1 :]))
+            assert not any("data#" in other for other in below)
+    assert found.count() == 30
