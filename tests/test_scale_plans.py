@@ -6,7 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from campuslake import configure
 from campuslake import entrypoints as q
+from campuslake.operators.dedup import first_per_key
 from campuslake.operators.keys import assign_ids
 
 
@@ -129,3 +131,15 @@ def test_next_event_pairs_match_a_walk_over_each_key(spark, within):
     ]
     got = [tuple(r) for r in next_event_pairs(events, "k", "t", "v", "v", within).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_deduplicating_tasks_stay_small(spark):
+    """Partitions of a shuffled log are not merged into a few large ones."""
+    configure(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    try:
+        log = spark.range(3_000_000).select(F.xxhash64("id").alias("tg_id"), F.xxhash64("id", F.lit(1)).alias("at"), F.lit("/now").alias("command"))
+        kept = first_per_key(log, ["tg_id", "at"], ["command"], small_groups=True).select("tg_id", "at")
+        assert kept.select(F.spark_partition_id()).distinct().count() > 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
