@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20, max_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about max_bytes of text, or of a list's numbers, in at most max_rows.
 
     Working arrays are several times the size of the text, so this bounds a task's
@@ -34,7 +34,7 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
-def bounded(frame: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
+def bounded(frame: DataFrame, max_bytes: int = 4 << 20) -> DataFrame:
     """The frame, with its session set to hand Arrow functions batches of bounded size.
 
     Spark's own bound is a number of rows, which says little where texts may be long.
@@ -43,7 +43,7 @@ def bounded(frame: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
     return frame
 
 
-def keep_where(documents: DataFrame, keep: Callable[[list[str]], np.ndarray], max_bytes: int = 4 << 20) -> DataFrame:
+def keep_where(documents: DataFrame, keep: Callable[[list[str]], np.ndarray], max_bytes: int = 1 << 20) -> DataFrame:
     """The documents whose text passes `keep`, with all their columns.
 
     `keep` maps texts (null as empty) to one boolean each. Rows are filtered where they

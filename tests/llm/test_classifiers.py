@@ -125,3 +125,9 @@ def test_many_short_texts_or_lines_need_little_memory(model):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 250 << 20
+
+
+def test_slices_of_text_stay_small():
+    """Scoring takes many times the memory of its slice."""
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 500_000] * 8})
+    assert [part.num_rows for part in text_slices([batch], "text")] == [2] * 4
