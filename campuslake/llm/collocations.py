@@ -33,6 +33,7 @@ from campuslake.session import work_dir
 LONGEST = 5
 UNKNOWN = "und"
 SLICE_BYTES = 4 << 20
+HELD_PHRASES = 1 << 18
 # The tables have 2**PAIR_BITS and 2**TRIPLE_BITS bits and are put together from parts of 2**PART_BITS.
 PAIR_BITS = 26
 TRIPLE_BITS = 24
@@ -189,23 +190,33 @@ def edges_of(near: Neighbours, triples: np.ndarray) -> Iterator[tuple[int, np.nd
 
 
 def count_edges(texts: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
-    """lang, phrase and n of every edge, counted per slice; a null phrase counts all words."""
+    """lang, phrase and n of every edge; a null phrase counts all words.
+
+    A task adds up its slices before it hands over the counts, and does so early only where
+    it would hold over HELD_PHRASES of them.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[str, defaultdict[bytes | None, int]] = defaultdict(lambda: defaultdict(int))
         for lang, own in by_language(batches):
-            near = Neighbours(lang, own, pairs)
-            phrases, counts = [None], [np.array([np.count_nonzero(near.ids)])]
+            near, counts = Neighbours(lang, own, pairs), held[lang]
+            counts[None] += np.count_nonzero(near.ids)
             for length, places, n in edges_of(near, triples):
-                phrases += [b" ".join(near.words[p : p + length]) for p in places.tolist()]
-                counts.append(n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts), pa.int64())],
-                names=["lang", "phrase", "n"],
-            )
+                for place, times in zip(places.tolist(), n.tolist(), strict=True):
+                    counts[b" ".join(near.words[place : place + length])] += times
+            if sum(map(len, held.values())) > HELD_PHRASES:
+                yield from map(_counted, held, held.values())
+                held.clear()
+        yield from map(_counted, held, held.values())
 
     return bounded(texts).mapInArrow(find, "lang string, phrase string, n long")
 
 
+def _counted(lang: str, counts: dict[bytes | None, int]) -> pa.RecordBatch:
+    phrases = pa.array(list(counts), pa.binary()).cast(pa.string())
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), phrases, pa.array(list(counts.values()), pa.int64())], names=["lang", "phrase", "n"])
+
+
 def mine_collocations(documents: DataFrame, min_count: int = 100, keep: int = 2_000) -> DataFrame:
     """The `keep` strongest phrases of each language: lang, rank, phrase, a, l, r, n and score.
 

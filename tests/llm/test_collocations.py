@@ -79,6 +79,19 @@ def test_full_tables_change_nothing(spark):
     assert every == frequent and fewer < most
 
 
+def test_a_task_hands_over_each_phrase_once(spark):
+    """Counts are added up over all slices that a task reads."""
+    frame = spark.createDataFrame(made_up_rows(), SCHEMA).coalesce(1)
+    pairs = collocations.frequent_pairs(frame, 9)
+    triples = collocations.frequent_triples(frame, pairs, 9)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        rows = collocations.count_edges(frame, pairs, triples).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) == len({(r["lang"], r["phrase"]) for r in rows}) > 60
+
+
 def test_scores_beyond_64_bits(spark):
     huge = spark.sql("SELECT CAST(9000000000000000 AS DECIMAL(19,0)) AS a, CAST(3 AS DECIMAL(19,0)) AS b")
     product = F.col("a") * F.col("a") * F.lit(1000).cast("decimal(4,0)")
