@@ -143,3 +143,20 @@ def test_deduplicating_tasks_stay_small(spark):
         assert kept.select(F.spark_partition_id()).distinct().count() > 2
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+
+
+@pytest.fixture
+def two_shuffle_partitions(spark):
+    configure(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield spark.range(4_000_000).select(F.xxhash64("id").alias("tg_id"), F.xxhash64("id", F.lit(1)).alias("at"), F.lit("/now").alias("command"))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+
+
+def test_deduplicating_tasks_do_not_grow_with_the_log(two_shuffle_partitions):
+    """The log is spread by its size, whatever number of shuffle partitions the session names."""
+    kept = first_per_key(two_shuffle_partitions, ["tg_id", "at"], ["command"], small_groups=True).select("tg_id", "at")
+    assert kept.select(F.spark_partition_id()).distinct().count() > 4
