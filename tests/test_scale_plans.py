@@ -160,3 +160,12 @@ def test_deduplicating_tasks_do_not_grow_with_the_log(two_shuffle_partitions):
     """The log is spread by its size, whatever number of shuffle partitions the session names."""
     kept = first_per_key(two_shuffle_partitions, ["tg_id", "at"], ["command"], small_groups=True).select("tg_id", "at")
     assert kept.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_numbering_spreads_rows_by_their_size(two_shuffle_partitions, spark):
+    """A large table is numbered in many ranges and a small one in few."""
+    assert assign_ids(two_shuffle_partitions, ["tg_id", "at"]).rdd.getNumPartitions() > 4
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    few = assign_ids(spark.range(1_000).withColumnRenamed("id", "at"), ["at"])
+    assert few.rdd.getNumPartitions() < 5
+    assert few.where("id = at + 1").count() == 1_000
