@@ -169,3 +169,14 @@ def test_numbering_spreads_rows_by_their_size(two_shuffle_partitions, spark):
     few = assign_ids(spark.range(1_000).withColumnRenamed("id", "at"), ["at"])
     assert few.rdd.getNumPartitions() < 5
     assert few.where("id = at + 1").count() == 1_000
+
+
+def test_tasks_read_small_shares_of_a_file(spark, tmp_path):
+    """What a task reads does not grow with the table."""
+    configure(spark)
+    spark.range(5_000_000).select(F.xxhash64("id").alias("v")).coalesce(1).write.option("parquet.block.size", 4 << 20).parquet(str(tmp_path / "log"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(str(tmp_path / "log")).rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
