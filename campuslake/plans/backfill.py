@@ -97,8 +97,8 @@ def backfill_activity_facts(
     if touched:
         days = _days(rewritten)
         dated = facts.withColumn(DAY, key_date("date_key")).where(F.col(DAY).isin(days))
-        new_actions = store.write_by_day(ACTIONS, actions, DAY, ["tg_id", "timestamp"])
-        new_facts = store.write_by_day(FACTS, dated, DAY, ["user_key"])
+        new_actions = store.write_by_day(ACTIONS, actions, DAY)
+        new_facts = store.write_by_day(FACTS, dated, DAY)
         folders |= {f"{ACTIONS}/{d}": f"{new_actions}/{DAY}={d}" for d in touched}
         folders |= {f"{FACTS}/{d}": f"{new_facts}/{DAY}={d}" for d in days}
         store.publish(RELEASE, folders)

@@ -119,25 +119,24 @@ def build_star_schema(norm: Normalised, store: TableStore, as_of: dt.date, load_
 
 # Tables that grow with time are stored in slices, a folder per date, week or month, so that a
 # report on one month reads that month only and a change replaces only the slices it touches.
-# Given here are the slice's column, what spreads a busy slice over several tasks, and the
-# schema, for a table without rows.
+# Given here are the slice's column and the schema, for a table without rows.
 SLICED = {
     "fact_lessons": (
-        "date_key", "lesson_key", "lesson_key long, date_key int, subject_key long, auditorium_key long, lesson_time_key long, lesson_type string,"
+        "date_key", "lesson_key long, date_key int, subject_key long, auditorium_key long, lesson_time_key long, lesson_type string,"
         " total_groups long, total_students long, is_online boolean, load_date timestamp_ntz",
     ),
-    "bridge_group_lesson": ("date_key", "bridge_key", "bridge_key long, lesson_key long, group_key long"),
+    "bridge_group_lesson": ("date_key", "bridge_key long, lesson_key long, group_key long"),
     "fact_user_actions": (
-        "date_key", "action_key", "action_key long, date_key int, user_key long, group_key long, action_type string, total_actions long,"
+        "date_key", "action_key long, date_key int, user_key long, group_key long, action_type string, total_actions long,"
         " total_commands long, total_api_calls long, unique_commands_used long, session_duration_minutes int, load_date timestamp_ntz",
     ),
     "agg_weekly_group_metrics": (
-        "week_key", "group_key", "week_key int, group_key long, total_lessons long, total_lectures long, total_practices long, total_labs long,"
+        "week_key", "week_key int, group_key long, total_lessons long, total_lectures long, total_practices long, total_labs long,"
         " total_seminars long, unique_subjects long, unique_auditoriums long, avg_students_per_lesson decimal(10,2), active_users long,"
         " total_user_actions long, load_date timestamp_ntz",
     ),
     "agg_monthly_subject_metrics": (
-        "month_key", "subject_key", "month_key int, subject_key long, total_lessons long, total_groups long, total_students long,"
+        "month_key", "month_key int, subject_key long, total_lessons long, total_groups long, total_students long,"
         " unique_auditoriums long, load_date timestamp_ntz",
     ),
 }
@@ -145,7 +144,7 @@ SLICED = {
 
 def write_folder(store: TableStore, name: str, df: DataFrame) -> str:
     """Write the next snapshot of a warehouse table and return its folder."""
-    return store.write_by_day(name, df, SLICED[name][0], [SLICED[name][1]]) if name in SLICED else store.write(name, df)
+    return store.write_by_day(name, df, SLICED[name][0]) if name in SLICED else store.write(name, df)
 
 
 def read_folder(store: TableStore, name: str, folder: str, slices: list[str] | None = None, dated: bool = False) -> DataFrame:
@@ -155,7 +154,7 @@ def read_folder(store: TableStore, name: str, folder: str, slices: list[str] | N
     """
     if name not in SLICED:
         return store.spark.read.parquet(folder)
-    by, _, ddl = SLICED[name]
+    by, ddl = SLICED[name]
     declared = T.StructType.fromDDL(ddl)
     schema = declared if by in declared.names else T.StructType([*declared.fields, T.StructField(by, T.IntegerType())])
     paths = [folder] if slices is None else [f"{folder}/{s}" for s in slices]
@@ -263,7 +262,7 @@ def load_partial_exports(store: TableStore, users: DataFrame, rooms: DataFrame,
 
 def publish_timetables(store: TableStore, timetables: DataFrame) -> DataFrame:
     """Store the groups' daily timetables by date, so that a day's answers are read alone."""
-    store.write_by_day("group_day_timetable", timetables, "lesson_date", ["group_name"])
+    store.write_by_day("group_day_timetable", timetables, "lesson_date")
     return store.read("group_day_timetable", timetables.schema).select(*timetables.columns)
 
 

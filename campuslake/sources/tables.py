@@ -77,13 +77,14 @@ class TableStore:
     def has(self, name: str) -> bool:
         return bool(self.committed_versions(name))
 
-    def write_by_day(self, name: str, df: DataFrame, day: str, within: list[str]) -> str:
+    def write_by_day(self, name: str, df: DataFrame, day: str) -> str:
         """Write a snapshot with one folder per date of column `day`.
 
-        Rows are ranged by date and then by `within`, so that a date has few files and a
-        busy one is written by several tasks.
+        Rows are brought together by date, so that a date has few files, and a busy date is
+        divided by size among several tasks. Unlike ranges, this needs no sample of the
+        rows, for which everything behind them would be computed twice.
         """
-        return self.write(name, df.repartitionByRange(day, *within), partition_by=[day])
+        return self.write(name, df.hint("rebalance", F.col(day)), partition_by=[day])
 
     def snapshots(self, name: str) -> list[str]:
         """The folders of all the table's snapshots, unfinished ones included."""

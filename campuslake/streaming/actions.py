@@ -139,13 +139,13 @@ def user_sessions(spark: SparkSession, source_dir: str, users: DataFrame, store:
             return
         folders = store.release_folders("sessions")
         events = store.read_days(folders, "session_events", days, SESSION_EVENTS).unionByName(known).distinct()
-        written = store.write_by_day("session_events", events.withColumn("day", F.to_date("timestamp")), "day", ["user_id", "timestamp"])
+        written = store.write_by_day("session_events", events.withColumn("day", F.to_date("timestamp")), "day")
         stored = spark.read.parquet(written).withColumn("user_day", F.struct("user_id", "day"))
         pieces = gap_sessions(
             stored, "user_day", "timestamp", gap_minutes * 60,
             {"commands": F.when(F.col("action_type") == "COMMAND", 1).otherwise(0).cast("long")},
         ).select("user_day.*", "session_start", "session_end", F.col("events").alias("actions"), "commands")
-        cut = store.write_by_day("session_pieces", pieces, "day", ["user_id"])
+        cut = store.write_by_day("session_pieces", pieces, "day")
         folders |= {f"session_events/{d}": f"{written}/day={d}" for d in days}
         folders |= {f"session_pieces/{d}": f"{cut}/day={d}" for d in days}
         store.publish("sessions", folders)
@@ -209,30 +209,34 @@ def latency_by_window(spark: SparkSession, source_dir: str, store: TableStore, c
 
     Calls and medians are stored by the date their window starts on. A batch merges its calls
     into those dates and computes only their windows again, so an alert neither waits for a
-    window to close nor misses the last ones. A repeated batch replaces its own calls.
+    window to close nor misses the last ones. A repeated batch replaces its own calls. The
+    batch's latencies are stored before anything else, so that its JSON is parsed only once.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = (
+        found = (
             batch.where((F.col("action_type") == "API_CALL") & F.col("timestamp").isNotNull())
             .select(F.window("timestamp", window).alias("w"), int_field("metadata", "latency_ms").alias("latency_ms"))
             .where(F.col("latency_ms").isNotNull())
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "latency_ms", F.lit(batch_id).cast("long").alias("batch"))
         )
+        arrived = store.write("latency_arrivals", found)
+        new = spark.read.schema(LATENCY_CALLS).parquet(arrived)
         days = [r.day for r in new.select(F.to_date("window_start").alias("day")).distinct().collect()]
         if not days:
             return
         folders = store.release_folders("latency")
         before = store.read_days(folders, "latency_calls", days, LATENCY_CALLS).where(F.col("batch") != batch_id)
         calls = before.unionByName(new).withColumn("day", F.to_date("window_start"))
-        written = store.write_by_day("latency_calls", calls, "day", ["window_start", "latency_ms"])
+        written = store.write_by_day("latency_calls", calls, "day")
         medians = spark.read.parquet(written).groupBy("day", "window_start", "window_end").agg(
             F.count(F.lit(1)).alias("calls"), F.percentile_approx("latency_ms", 0.5, 1000).cast("long").alias("median_ms")
         )
-        computed = store.write_by_day("latency_windows", medians, "day", ["window_start"])
+        computed = store.write_by_day("latency_windows", medians, "day")
         folders |= {f"latency_calls/{d}": f"{written}/day={d}" for d in days}
         folders |= {f"latency_windows/{d}": f"{computed}/day={d}" for d in days}
         store.publish("latency", folders)
+        store.discard(arrived)
 
     _run(action_stream(spark, source_dir).writeStream.foreachBatch(write_batch), checkpoint)
 

@@ -10,6 +10,7 @@ from campuslake import configure
 from campuslake import entrypoints as q
 from campuslake.operators.dedup import first_per_key
 from campuslake.operators.keys import assign_ids
+from campuslake.sources.tables import TableStore
 
 
 def _plan(df) -> str:
@@ -180,3 +181,18 @@ def test_tasks_read_small_shares_of_a_file(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "log")).rdd.getNumPartitions() > 2
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_rows_written_by_day_are_computed_once(spark, tmp_path):
+    configure(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def day(number):
+        computed.add(1)
+        return number % 3
+
+    rows = spark.range(1_000).select("id", day("id").alias("day"))
+    written = TableStore(spark, str(tmp_path)).write_by_day("log", rows, "day")
+    assert computed.value == 1_000
+    assert spark.read.parquet(written).where("id % 3 = day").count() == 1_000
