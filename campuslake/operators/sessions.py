@@ -1,7 +1,7 @@
 """Gap-based sessions and next-event pairs that stay balanced under a hot key.
 
 A window over all of one user's events puts a user holding a third of the rows in a
-single task. Both operators here first work inside (user, hour) slices, which split a
+single task. Both operators here first work inside slices of a user's time, which split a
 busy user over many tasks, and then stitch neighbouring slices together using only a
 few summary rows per slice.
 """
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 _SLICE = "_slice"
 
 
-def _slice_of(ts: str) -> Column:
-    return F.date_trunc("hour", F.col(ts))
+def _micros(ts: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
 
 
 def gap_sessions(
@@ -25,16 +25,13 @@ def gap_sessions(
     gap_seconds (equal timestamps stay together).
 
     Returns key, session_start, session_end, events and one column per entry of
-    `sums` (a Column evaluated per event and summed over the session).
+    `sums` (a Column evaluated per event and summed over the session). Slices are as long as
+    the gap, so the events of one always belong to one session and are summed up unsorted.
     """
     sums = sums or {}
     gap_us = gap_seconds * 1_000_000
-    ev = events.select(key, ts, *[c.alias(n) for n, c in sums.items()]).withColumn(_SLICE, _slice_of(ts))
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(ts)
-    ev = ev.withColumn("_prev", F.lag(ts).over(in_slice)).withColumn(
-        "_brk", (F.col("_prev").isNull() | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(ts)) > gap_us)).cast("int")
-    ).withColumn("_frag", F.sum("_brk").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-    frags = ev.groupBy(key, _SLICE, "_frag").agg(
+    ev = events.select(key, ts, *[c.alias(n) for n, c in sums.items()]).withColumn(_SLICE, F.floor(_micros(ts) / max(gap_us, 1)))
+    frags = ev.groupBy(key, _SLICE).agg(
         F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("events"),
         *[F.sum(n).alias(n) for n in sums],
     )
@@ -61,9 +58,8 @@ def next_event_pairs(
     """
     limit_us = within_seconds * 1_000_000
     slice_us = max(limit_us, 3_600_000_000)
-    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
     ties = [tiebreak] if tiebreak else []
-    ev = events.select(key, ts, *ties, value).withColumn(_SLICE, F.floor(since / slice_us))
+    ev = events.select(key, ts, *ties, value).withColumn(_SLICE, F.floor(_micros(ts) / slice_us))
     in_slice = Window.partitionBy(key, _SLICE).orderBy(ts, *ties)
     inner = (
         ev.withColumn("_to", F.lead(value).over(in_slice))

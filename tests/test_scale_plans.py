@@ -10,6 +10,7 @@ from campuslake import configure
 from campuslake import entrypoints as q
 from campuslake.operators.dedup import first_per_key
 from campuslake.operators.keys import assign_ids
+from campuslake.operators.sessions import gap_sessions
 from campuslake.sources.tables import TableStore
 
 
@@ -196,3 +197,21 @@ def test_rows_written_by_day_are_computed_once(spark, tmp_path):
     written = TableStore(spark, str(tmp_path)).write_by_day("log", rows, "day")
     assert computed.value == 1_000
     assert spark.read.parquet(written).where("id % 3 = day").count() == 1_000
+
+
+@pytest.mark.parametrize("gap", [0, 60, 1_800])
+def test_gap_sessions_sort_slices_only(spark, gap):
+    # Made-up events: three keys, some at the same instant and some exactly one gap apart.
+    events = spark.range(0, 900).select(
+        (F.col("id") % 3).alias("k"),
+        F.timestamp_seconds(F.lit(1_780_000_000) + F.floor(F.col("id") * F.col("id") / 7) * 60 % 900_001).cast("timestamp_ntz").alias("t"),
+    )
+    sessions = gap_sessions(events, "k", "t", gap)
+    want = []
+    for key, time in sorted((r.k, r.t) for r in events.collect()):
+        if want and want[-1][0] == key and (time - want[-1][2]).total_seconds() <= gap:
+            want[-1] = (key, want[-1][1], time, want[-1][3] + 1)
+        else:
+            want.append((key, time, time, 1))
+    assert sorted(tuple(r) for r in sessions.collect()) == want
+    assert _plan(gap_sessions(events, "k", "t", gap)).count("Window [lag") == 1
