@@ -33,6 +33,10 @@ def test_json_validity_is_strict(spark):
     assert got == [True, False, False, False, True, True, False, None]
     last = df.select(int_field("m", "a")).collect()
     assert last[4][0] == 2
+    # Made-up texts in which a brace closes a nested object, stands in a string or comes too often.
+    braces = {'{"a": {"b": 1}}': True, '{"a": "}"}': True, '{"a": "}': False, '{"a": 1}}': False, '{"a": 1}, {"b": 2}': False, "{}": True, '{"a": 1}\n': True}
+    rows = spark.createDataFrame([(t,) for t in braces], "m string").select("m", json_valid("m")).collect()
+    assert dict(map(tuple, rows)) == braces
 
 
 @pytest.fixture(scope="module")
