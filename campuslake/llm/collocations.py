@@ -189,11 +189,20 @@ def edges_of(near: Neighbours, triples: np.ndarray) -> Iterator[tuple[int, np.nd
         node = np.unique(node[on] * (near.ids.max(initial=0) + 1) + near.ids[at + length], return_inverse=True)[1]
 
 
-def count_edges(texts: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
+def in_few_tasks(texts: DataFrame) -> DataFrame:
+    """The texts in at most two partitions per core.
+
+    Every task hands over each common phrase once. Tasks by file size grow in number with the
+    corpus, as the frequent phrases do, and the rows handed over with the product of both.
+    """
+    return texts.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def count_edges(texts: DataFrame, pairs: np.ndarray, triples: np.ndarray, most_held: int = HELD_PHRASES) -> DataFrame:
     """lang, phrase and n of every edge; a null phrase counts all words.
 
-    A task adds up its slices before it hands over the counts, and does so early only where
-    it would hold over HELD_PHRASES of them.
+    A task adds up its slices before it hands over the counts. Where it would hold over
+    most_held of them, it hands over the smaller half early and keeps adding to the others.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,9 +213,11 @@ def count_edges(texts: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> Dat
             for length, places, n in edges_of(near, triples):
                 for place, times in zip(places.tolist(), n.tolist(), strict=True):
                     counts[b" ".join(near.words[place : place + length])] += times
-            if sum(map(len, held.values())) > HELD_PHRASES:
-                yield from map(_counted, held, held.values())
-                held.clear()
+            if sum(map(len, held.values())) > most_held:
+                few = np.median([n for counts in held.values() for n in counts.values()])
+                for name, counts in held.items():
+                    yield _counted(name, {phrase: n for phrase, n in counts.items() if n <= few})
+                    held[name] = defaultdict(int, {phrase: n for phrase, n in counts.items() if n > few})
         yield from map(_counted, held, held.values())
 
     return bounded(texts).mapInArrow(find, "lang string, phrase string, n long")
@@ -236,7 +247,7 @@ def mine_collocations(documents: DataFrame, min_count: int = 100, keep: int = 2_
         return spark.read.parquet(f"{folder}/{name}")
 
     pairs = frequent_pairs(texts, min_count)
-    found = count_edges(texts, pairs, frequent_triples(texts, pairs, min_count))
+    found = count_edges(in_few_tasks(texts), pairs, frequent_triples(texts, pairs, min_count))
     edges = written(found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "edges")
     totals = written(edges.where("phrase is null").select("lang", "n"), "totals")
     words = F.size(F.split("phrase", " "))

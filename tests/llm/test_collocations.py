@@ -92,6 +92,34 @@ def test_a_task_hands_over_each_phrase_once(spark):
     assert len(rows) == len({(r["lang"], r["phrase"]) for r in rows}) > 60
 
 
+def test_handed_over_phrases_do_not_grow_with_the_files(spark):
+    """A common phrase comes once per task, and tasks are not more than twice the cores."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    frame = spark.createDataFrame([(i, "over and over", "en") for i in range(8 * tasks)], SCHEMA).repartition(4 * tasks)
+    pairs = collocations.frequent_pairs(frame, 9)
+    triples = collocations.frequent_triples(frame, pairs, 9)
+    rows = collocations.count_edges(collocations.in_few_tasks(frame), pairs, triples).where("phrase = 'over and over'").collect()
+    assert sum(r["n"] for r in rows) == 8 * tasks and len(rows) <= tasks
+
+
+def test_full_tasks_hand_over_rare_phrases_only(spark):
+    """Counts stay exact when a task hands over early, and the largest count waits for the end."""
+    frame = spark.sql("SELECT concat('the w', id % 60) AS text, 'en' AS lang FROM range(0, 35000, 1, 1)")
+    pairs = collocations.frequent_pairs(frame, 9)
+    triples = collocations.frequent_triples(frame, pairs, 9)
+
+    def counted(most_held):
+        found = defaultdict(list)
+        for r in collocations.count_edges(frame, pairs, triples, most_held).collect():
+            found[r["phrase"]].append(r["n"])
+        return found
+
+    whole, early = counted(1_000), counted(40)
+    assert {p: sum(n) for p, n in early.items()} == {p: sum(n) for p, n in whole.items()}
+    assert max(map(len, whole.values())) == 1 < max(map(len, early.values()))
+    assert early[None] == [70_000]
+
+
 def test_scores_beyond_64_bits(spark):
     huge = spark.sql("SELECT CAST(9000000000000000 AS DECIMAL(19,0)) AS a, CAST(3 AS DECIMAL(19,0)) AS b")
     product = F.col("a") * F.col("a") * F.lit(1000).cast("decimal(4,0)")
