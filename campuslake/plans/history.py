@@ -59,8 +59,9 @@ def check_scd2_history(history: DataFrame) -> DataFrame:
 def actions_by_historical_group(user_actions: DataFrame, history: DataFrame, user: str = "user_id") -> DataFrame:
     """Daily actions and active users per group, by the group held on the action's day.
 
-    Actions are first counted per (user, day), so the join to the user's few versions
-    runs on at most one row per user and day, however busy the user is. `user` names
+    Actions are first counted per (user, day). Each such row meets its user once, with all
+    the user's versions in a list, so rows are neither multiplied nor sorted to find the
+    version held, and a day's active users are its rows. `user` names
     the actor column shared with the history rows (user_id, or tg_id for account-keyed
     actions, which then need no user ids at all).
     """
@@ -69,20 +70,10 @@ def actions_by_historical_group(user_actions: DataFrame, history: DataFrame, use
         .groupBy(user, F.to_date("timestamp").alias("activity_date"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    versions = history.select(user, "user_key", "group_key", "valid_from")
-    v = F.struct("valid_from", "user_key", "group_key")
-    chosen = (
-        daily.join(versions, user)
-        .groupBy(user, "activity_date", "n")
-        .agg(
-            F.max(F.when(F.col("valid_from") <= F.col("activity_date"), v)).alias("_held"),
-            F.min(v).alias("_earliest"),
-        )
-        .select(
-            user, "activity_date", "n",
-            F.when(F.col("_held").isNotNull(), F.col("_held.group_key")).otherwise(F.col("_earliest.group_key")).alias("group_key"),
-        )
-    )
-    return chosen.groupBy("activity_date", "group_key").agg(
-        F.sum("n").alias("actions"), F.countDistinct(user).alias("active_users")
+    versions = history.groupBy(user).agg(F.collect_list(F.struct("valid_from", "user_key", "group_key")).alias("versions"))
+    held = F.array_max(F.filter("versions", lambda v: v["valid_from"] <= F.col("activity_date")))
+    version = F.coalesce(held, F.array_min("versions"))
+    credited = daily.join(versions, user).select("activity_date", "n", version["group_key"].alias("group_key"))
+    return credited.groupBy("activity_date", "group_key").agg(
+        F.sum("n").alias("actions"), F.count(F.lit(1)).alias("active_users")
     )

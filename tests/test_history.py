@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from campuslake.operators.scd2 import HISTORY_COLUMNS, history_violations
-from campuslake.plans.history import apply_group_changes, last_applied_seq
+from campuslake.plans.history import actions_by_historical_group, apply_group_changes, last_applied_seq
 
 D = dt.date
 
@@ -97,6 +97,20 @@ def test_actions_credit_the_group_held_on_the_day(spark, odd_dir):
     assert got == {k: (n, len(members[k])) for k, n in actions.items()}
 
 
+def test_crediting_actions_does_not_multiply_them_by_versions(spark):
+    # Made-up accounts: one has 40 versions, one per day, the other joins after its first action.
+    history = [(1, k, k % 3, D(2026, 6, 1) + dt.timedelta(k)) for k in range(40)] + [(2, 90, None, D(2026, 6, 5)), (2, 91, 7, D(2026, 6, 5)), (2, 92, 8, None)]
+    actions = spark.sql(
+        "SELECT user_id, timestamp_ntz'2026-06-04 10:00:00' + make_dt_interval(day) AS timestamp"
+        " FROM VALUES (1L), (1L), (2L), (3L) AS u(user_id), (SELECT explode(sequence(0, 2)) AS day)"
+    )
+    found = actions_by_historical_group(actions, spark.createDataFrame(history, "user_id long, user_key long, group_key long, valid_from date"))
+    assert sorted((r.activity_date.day, r.group_key, r.actions, r.active_users) for r in found.collect()) == [
+        (4, 0, 2, 1), (4, 8, 1, 1), (5, 1, 2, 1), (5, 7, 1, 1), (6, 2, 2, 1), (6, 7, 1, 1),
+    ]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_gap_is_a_day_no_version_covers(spark):
     day = "date'2026-06-{:02}'".format
     versions = {
