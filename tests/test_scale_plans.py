@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from campuslake import configure
 from campuslake import entrypoints as q
-from campuslake.operators.dedup import first_per_key
+from campuslake.operators.dedup import first_of_gathered, first_per_key
 from campuslake.operators.keys import assign_ids
 from campuslake.operators.sessions import gap_sessions
 from campuslake.sources.tables import TableStore
@@ -74,6 +74,33 @@ def test_first_per_key_under_a_hot_key(spark):
     assert got == want
 
 
+def test_first_of_gathered_rows_needs_no_further_shuffle(spark):
+    # Made-up rows: keys with a null, and payloads that tie, differ or are null.
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 700 > 0, F.col("id") % 700).alias("k"), F.when(F.col("id") % 5 > 0, F.col("id") % 3).cast("string").alias("p"),
+        F.when(F.col("id") % 11 > 0, F.col("id")).cast("string").alias("q"),
+    )
+    found = first_of_gathered(rows.repartitionByRange("k"), ["k"], ["p", "q"])
+    assert _plan(found).count("Exchange") == 1 and "SortAggregate" not in _plan(found)
+    assert sorted(map(str, found.collect())) == sorted(map(str, first_per_key(rows, ["k"], ["p", "q"]).collect()))
+
+
+def test_numbered_actions_are_deduplicated_without_structs(spark):
+    """The log is reduced by one sort of its rows, whatever columns they carry."""
+    from campuslake.plans import normalise
+
+    reduced = []
+    numbered = normalise.assign_ids
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(normalise, "assign_ids", lambda df, order, reduce: numbered(df, order, reduce=lambda ranged: reduced.append(reduce(ranged)) or reduced[0]))
+        actions = spark.sql(
+            "SELECT id % 2 AS tg_id, 'COMMAND' AS action_type, concat('/', id) AS command_name, timestamp_ntz'2026-06-01 10:00:00' AS timestamp, '{}' AS metadata FROM range(9)"
+        )
+        loaded = normalise.load_user_actions(actions, spark.sql("SELECT id AS tg_id, id + 1 AS id FROM range(2)"))
+    assert [(r.id, r.user_id, r.command_name) for r in loaded.orderBy("id").collect()] == [(1, 1, "/0"), (2, 2, "/1")]
+    assert "SortAggregate" not in _plan(reduced[0])
+
+
 def test_components_match_union_find_on_a_long_chain(spark):
     from campuslake.operators.components import min_label_components
 
